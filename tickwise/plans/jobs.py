@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import analytics, arrival, history, quality, results, trades, windows
 from tickwise.session import run_folder
 from tickwise.sources.topic import read_topic, write_topic
+from tickwise.streaming import history_loader, vwap_stream
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -370,3 +371,88 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def relay_reconnect_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.relay_reconnect_repeats(table(spark, tables_dir, "relay_frames"))
+
+
+# --- streams ------------------------------------------------------------------------------
+
+STREAM_SLICES = 4          # arrival-time slices fed to a stream, as a live topic fills up
+RECORDS_PER_LOAD_FILE = 2000  # result messages per topic file, so per history-load micro-batch
+
+
+def _vwap_stream_run(spark: SparkSession, tables_dir: str, name: str, slices: int,
+                     with_history: bool = False) -> tuple[str, str]:
+    work = run_folder(spark, name)
+    raw_topic, result_topic = f"{work}/raw_topic", f"{work}/result_topic"
+    records = table(spark, tables_dir, "trade_frames")
+    for _ in vwap_stream.replay_in_arrival_order(records, raw_topic, slices):
+        vwap_stream.run_exact_vwap(spark, raw_topic, f"{work}/vwap", result_topic=result_topic)
+        if with_history:
+            history_loader.run_history_loader(spark, result_topic, f"{work}/vwap_history",
+                                              f"{work}/history_checkpoint", run="stream")
+    return work, result_topic
+
+
+def sliding_vwap_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The streaming VWAP job over the raw topic, publishing final windows to a result topic."""
+    work, _ = _vwap_stream_run(spark, tables_dir, "vwap_stream", STREAM_SLICES)
+    return vwap_stream.emitted_results(spark, f"{work}/vwap")
+
+
+def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop the streaming job after half of the input and restart it from its checkpoint.
+
+    Every run is a new query on the same checkpoint: it resumes after the
+    last committed offsets with the open windows of the last committed batch.
+    The output is every row emitted by both runs.
+    """
+    work, _ = _vwap_stream_run(spark, tables_dir, "vwap_restart", 2)
+    return vwap_stream.emitted_results(spark, f"{work}/vwap")
+
+
+def trades_to_history_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trades to the result topic, and from the topic into a history table, both streaming."""
+    work, _ = _vwap_stream_run(spark, tables_dir, "vwap_to_history", STREAM_SLICES, with_history=True)
+    return history_loader.loaded_history(spark, f"{work}/vwap_history")
+
+
+def _result_topic_files(spark: SparkSession, tables_dir: str, topic: str) -> int:
+    records = table(spark, tables_dir, "result_records")
+    files = max(1, -(-records.count() // RECORDS_PER_LOAD_FILE))
+    (records.repartitionByRange(files, "timestamp", "partition", "offset")
+     .sortWithinPartitions("timestamp", "partition", "offset").write.mode("append").parquet(topic))
+    return files
+
+
+def history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consume the result topic into the day-partitioned history table."""
+    work = run_folder(spark, "history_load")
+    topic = f"{work}/result_topic"
+    _result_topic_files(spark, tables_dir, topic)
+    history_loader.run_history_loader(spark, topic, f"{work}/vwap_history", f"{work}/checkpoint")
+    return history_loader.loaded_history(spark, f"{work}/vwap_history")
+
+
+def history_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load part of the result topic, stop, restart from the checkpoint and finish.
+
+    The loader first runs with a small per-run budget of files; the second
+    run resumes from the checkpoint. Each batch owns its history files, so a
+    batch that runs again replaces them instead of adding rows.
+    """
+    work = run_folder(spark, "history_load_restart")
+    topic = f"{work}/result_topic"
+    files = _result_topic_files(spark, tables_dir, topic)
+    table_path, checkpoint = f"{work}/vwap_history", f"{work}/checkpoint"
+    first = (read_topic(spark, topic, stream=True, options={"maxFilesPerTrigger": "1"}).writeStream
+             .foreachBatch(history_loader.HistoryLoadBatch(table_path, "restart"))
+             .option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start())
+    first.processAllAvailable() if files <= 1 else _stop_after(first, max(1, files // 2))
+    first.stop()
+    history_loader.run_history_loader(spark, topic, table_path, checkpoint, run="restart")
+    return history_loader.loaded_history(spark, table_path)
+
+
+def _stop_after(query, batches: int) -> None:
+    import time
+    while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] < batches - 1):
+        time.sleep(0.2)
