@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import analytics, arrival, history, quality, results, trades, windows
+from tickwise.operators import analytics, arrival, history, models, quality, results, trades, windows
 from tickwise.session import run_folder
 from tickwise.sources.topic import read_topic, write_topic
 from tickwise.streaming import history_loader, vwap_stream
@@ -456,3 +456,21 @@ def _stop_after(query, batches: int) -> None:
     import time
     while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] < batches - 1):
         time.sleep(0.2)
+
+
+# --- models -------------------------------------------------------------------------------
+
+def symbol_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monitoring tiers of symbols by trading profile."""
+    return models.symbol_clusters(parsed_trades(spark, tables_dir))
+
+
+def vwap_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-window VWAP move predictions with a time-based hold-out."""
+    t = parsed_trades(spark, tables_dir)
+    return models.vwap_forecast(windows.sliding_vwap(t), t)
+
+
+def trade_side_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aggressor-side predictions for every priced trade with a time-based hold-out."""
+    return models.trade_side_classifier(parsed_trades(spark, tables_dir))

@@ -31,6 +31,21 @@ def utf8_text(binary: Column) -> Column:
     return F.make_valid_utf8(binary.cast("string"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch read over the cluster when its scan yields too few splits.
+
+    A capture stored as one large Parquet row group is read by a single
+    task, which would then parse every frame alone. Only in that case are
+    the records dealt round-robin over the default parallelism; a scan that
+    already has enough splits is left as it is, so large inputs never pay an
+    extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_topic(spark: SparkSession, location: str, start: str = "earliest", stream: bool = False,
                max_records_per_batch: int | None = None, options: dict | None = None) -> DataFrame:
     """Records of a topic with the message schema plus ``value_text``.
@@ -62,7 +77,7 @@ def read_topic(spark: SparkSession, location: str, start: str = "earliest", stre
             reader = reader.option(k, v)
         df = reader.load(location)
     else:
-        df = spark.read.parquet(location)
+        df = spread(spark.read.parquet(location))
         if start == "latest":
             df = df.where(F.lit(False))
     return df.select("key", "value", "topic", "partition", "offset", "timestamp",
