@@ -105,11 +105,12 @@ def price_outliers(trades: DataFrame, vwap_rows: DataFrame, threshold: str = "0.
     priced = trades.where(F.col("price").isNotNull()).select(
         "partition", "offset", "symbol", "ts_ms", "price", ref_end)
     ref = vwap_rows.where(F.col("vwap") > 0).select("symbol", "window_end_ms", "vwap")
+    diff = F.col("price").cast("decimal(30,8)") - F.col("vwap").cast("decimal(30,8)")
     joined = priced.join(ref, ["symbol", "window_end_ms"])
-    far = F.abs(F.col("price") - F.col("vwap")) > F.lit(Decimal(threshold)) * F.col("vwap")
+    far = F.abs(diff) > F.lit(Decimal(threshold)) * F.col("vwap")
     return joined.where(far).select(
         "partition", "offset", "symbol", "ts_ms", "price", "vwap",
-        ((F.col("price") - F.col("vwap")).cast("double") / F.col("vwap").cast("double")).alias("deviation"))
+        (diff.cast("double") / F.col("vwap").cast("double")).alias("deviation"))
 
 
 def buy_sell_imbalance(trades: DataFrame) -> DataFrame:
@@ -160,13 +161,19 @@ def vwap_bands(trades: DataFrame, size_s: int = 10, slide_s: int = 1, width: flo
         F.sum(q * d).alias("a"), F.sum(q * d * d).alias("b"))
     exploded = moments.withColumn("start_s", F.explode(window_starts(F.col("sec"), size_s, slide_s)))
     win = Window.partitionBy("symbol", "start_s")
-    centred = exploded.withColumn("_v", (F.sum("sp").over(win) / F.sum("w").over(win)))
-    delta = (F.col("m") - F.col("_v")).cast("double")
-    term = F.col("b") + 2 * delta * F.col("a") + delta * delta * F.col("w").cast("double")
+    # Centre r: the window VWAP rounded to 8 places (an exact decimal).
+    centred = exploded.withColumn("_r", (F.sum("sp").over(win) / F.sum("w").over(win)).cast("decimal(38,8)"))
+    delta = (F.col("m").cast("decimal(30,8)") - F.col("_r").cast("decimal(30,8)")).cast("double")
+    wd = F.col("w").cast("double")
+    term = F.col("b") + 2 * delta * F.col("a") + delta * delta * wd
+    first_moment = F.col("a") + delta * wd
     agg = centred.groupBy("symbol", "start_s").agg(
-        F.sum("n").alias("trades"), F.first("_v").cast("double").alias("vwap"),
-        F.sum(term).alias("_ss"), F.sum("w").cast("double").alias("_w"))
-    stdev = F.sqrt(F.greatest(F.col("_ss") / F.col("_w"), F.lit(0.0)))
+        F.sum("n").alias("trades"),
+        (F.sum("sp").cast("double") / F.sum("w").cast("double")).alias("vwap"),
+        F.sum(term).alias("_ss"), F.sum(first_moment).alias("_s1"), F.sum("w").cast("double").alias("_w"))
+    # Parallel-axis step from the rounded centre to the exact mean.
+    variance = (F.col("_ss") - F.col("_s1") * F.col("_s1") / F.col("_w")) / F.col("_w")
+    stdev = F.sqrt(F.greatest(variance, F.lit(0.0)))
     return agg.select(
         "symbol", (F.col("start_s") * 1000).alias("window_start_ms"),
         ((F.col("start_s") + size_s) * 1000).alias("window_end_ms"), "trades", "vwap",
@@ -180,7 +187,8 @@ def vwap_changes(vwap_rows: DataFrame) -> DataFrame:
     w = Window.partitionBy("symbol").orderBy("window_end_ms")
     prev = rows.select("symbol", "window_end_ms", "vwap", F.lag("window_end_ms").over(w).alias("prev_end_ms"),
                        F.lag("vwap").over(w).alias("_pv"))
-    change = (F.col("vwap") - F.col("_pv")).cast("decimal(38,8)")
+    # decimal(37,8) operands keep the difference exact at 8 places.
+    change = (F.col("vwap").cast("decimal(37,8)") - F.col("_pv").cast("decimal(37,8)")).cast("decimal(38,8)")
     return prev.where(F.col("prev_end_ms").isNotNull()).select(
         "symbol", "window_end_ms", "prev_end_ms", change.alias("change"),
         F.when(F.col("_pv") != 0, change.cast("double") / F.col("_pv").cast("double")).alias("ret"),
@@ -190,7 +198,7 @@ def vwap_changes(vwap_rows: DataFrame) -> DataFrame:
 def _second_vwap(trades: DataFrame) -> DataFrame:
     valid = trades.where((F.col("price") > 0) & (F.col("quantity") > 0))
     return valid.groupBy("symbol", epoch_second(F.col("ts_ms")).alias("sec")).agg(
-        (F.sum(F.col("price") * F.col("quantity")) / F.sum("quantity")).cast("double").alias("v"))
+        (F.sum(F.col("price") * F.col("quantity")).cast("double") / F.sum("quantity").cast("double")).alias("v"))
 
 
 def realized_volatility(trades: DataFrame) -> DataFrame:
@@ -217,7 +225,7 @@ def ewma_vwap(trades: DataFrame, tau_s: float = 60.0, block_s: int = 36_000) ->
     horizon = int(40 * tau_s)
     valid = trades.where(F.col("price").isNotNull() & (F.col("quantity") > 0))
     secs = valid.groupBy("symbol", epoch_second(F.col("ts_ms")).alias("second")).agg(
-        (F.sum(F.col("price") * F.col("quantity")) / F.sum("quantity")).cast("double").alias("v"))
+        (F.sum(F.col("price") * F.col("quantity")).cast("double") / F.sum("quantity").cast("double")).alias("v"))
     blk = F.floor(F.col("second") / block_s).cast("bigint")
     in_tail = F.pmod(F.col("second"), F.lit(block_s)) >= block_s - horizon
     copies = F.when(in_tail, F.array(blk, blk + 1)).otherwise(F.array(blk))
@@ -272,7 +280,7 @@ def approx_price_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFra
         F.col("_q")[1].cast("decimal(18,8)").alias("p50"), F.col("_q")[2].cast("decimal(18,8)").alias("p99"))
 
 
-def approx_distinct_trades(trades: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_trades(trades: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct trade ids per symbol and UTC hour (HyperLogLog++)."""
     return trades.where(F.col("trade_id") > 0).groupBy("symbol", utc_hour(F.col("ts_ms")).alias("hour")).agg(
         F.count(F.lit(1)).alias("trades"), F.approx_count_distinct("trade_id", rsd).alias("_d")).select(
