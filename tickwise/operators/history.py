@@ -200,17 +200,22 @@ def latency_report(history: DataFrame) -> DataFrame:
 
 
 def revision_report(history: DataFrame) -> DataFrame:
-    """Per window stored more than once: rows, distinct rows, count range and VWAP change."""
-    latest = latest_per_window(history).select(
-        "symbol", "window_start", F.col("vwap").alias("_last_vwap"))
-    first = history.groupBy("symbol", "window_start").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(*[F.col(c) for c in HISTORY_COLUMNS]).alias("distinct_rows"),
+    """Per window stored more than once: rows, distinct rows, count range and VWAP change.
+
+    Identical rows are first counted per distinct row; a second aggregate
+    per window then sums them and picks the first and the latest revision,
+    so no step ever holds a window's rows together.
+    """
+    distinct = history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    per_window = distinct.groupBy("symbol", "window_start").agg(
+        F.sum("_n").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
         F.min("rawDataCount").alias("first_count"),
         F.max("rawDataCount").alias("last_count"),
         F.min(F.struct("rawDataCount", "emitTime", "vwap"))["vwap"].alias("_first_vwap"),
+        F.max(F.struct(*_LATEST_ORDER))["vwap"].alias("_last_vwap"),
     ).where(F.col("rows") > 1)
-    return first.join(latest, ["symbol", "window_start"]).select(
+    return per_window.select(
         "symbol", "window_start", "rows", "distinct_rows", "first_count", "last_count",
         (F.col("_last_vwap") - F.col("_first_vwap")).cast("decimal(19,6)").alias("vwap_change"))
 

@@ -345,4 +345,22 @@ def queries() -> dict[str, str]:
         "relay_reconnect_repeats": RELAY_RECONNECT_REPEATS,
         "out_of_order_report": OUT_OF_ORDER_REPORT,
         "trade_bursts": TRADE_BURSTS,
+        "revision_report": REVISION_REPORT,
     }
+
+
+REVISION_REPORT = "WITH latest AS (" + HISTORY_LATEST + """),
+firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY rawDataCount ASC, emitTime ASC, vwap ASC)
+      AS rn FROM vwap_history) WHERE rn = 1
+),
+counts AS (
+  SELECT symbol, window_start, count(*) AS rows, min(rawDataCount) AS first_count, max(rawDataCount) AS last_count
+  FROM vwap_history GROUP BY ALL HAVING count(*) > 1
+),
+dist AS (SELECT symbol, window_start, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM vwap_history) GROUP BY ALL)
+SELECT c.symbol, c.window_start, c.rows, d.distinct_rows, c.first_count, c.last_count,
+       CAST(l.vwap - f.vwap AS DECIMAL(19,6)) AS vwap_change
+FROM counts c JOIN dist d USING (symbol, window_start) JOIN latest l USING (symbol, window_start)
+JOIN firsts f USING (symbol, window_start)"""

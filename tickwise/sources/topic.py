@@ -40,10 +40,12 @@ def spread(df: DataFrame) -> DataFrame:
     already has enough splits is left as it is, so large inputs never pay an
     extra shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_topic(spark: SparkSession, location: str, start: str = "earliest", stream: bool = False,
