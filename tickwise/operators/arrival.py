@@ -28,35 +28,60 @@ SIZE_S = 10
 ARRIVAL = ["ingest_ms", "partition", "offset"]
 
 
+def arrival_cuts(arrivals: DataFrame, column: str = "ingest_ms", buckets: int | None = None) -> list[float]:
+    """Cut points splitting arrival times into buckets of about equal row counts.
+
+    ``arrivals`` only needs the arrival-time column, so cuts can come from the
+    raw topic's record timestamps without decoding a single frame.
+    """
+    spark = arrivals.sparkSession
+    n = buckets or max(2, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    probs = [i / n for i in range(1, n)]
+    cuts = arrivals.select(F.col(column).cast("double").alias("_k")).approxQuantile("_k", probs, 0.001)
+    return sorted({c for c in cuts if c is not None})
+
+
 def with_prior_max(trades: DataFrame, order: list[str] | None = None, value: str = "ts_ms",
-                   buckets: int | None = None, out: str = "prior_max_ms") -> DataFrame:
+                   buckets: int | None = None, out: str = "prior_max_ms",
+                   cuts: list[float] | None = None) -> DataFrame:
     """Add ``out``: the largest ``value`` over rows strictly earlier in ``order``.
 
     NULL for the first row. ``order[0]`` must be numeric; ties on it are
     broken by the remaining columns. Rows with equal ``order[0]`` always share
-    a bucket, so bucket order agrees with arrival order.
+    a bucket, so bucket order agrees with arrival order. ``cuts`` (see
+    :func:`arrival_cuts`) are computed from ``trades`` when not given.
     """
     order = order or ARRIVAL
-    spark = trades.sparkSession
-    n = buckets or max(2, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     lead = order[0]
-    probs = [i / n for i in range(1, n)]
-    cuts = trades.select(F.col(lead).cast("double").alias("_k")).approxQuantile("_k", probs, 0.001)
-    splits = [float("-inf")] + sorted({c for c in cuts if c is not None}) + [float("inf")]
+    if cuts is None:
+        cuts = arrival_cuts(trades, lead, buckets)
+    splits = [float("-inf")] + list(cuts) + [float("inf")]
     keyed = trades.withColumn("_k", F.col(lead).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_k", outputCol="_bucket",
-                          handleInvalid="keep").transform(keyed)
+    bucketed = Bucketizer(splits=splits, inputCol="_k", outputCol="_b",
+                          handleInvalid="keep").transform(keyed).withColumn("_bucket", F.col("_b").cast("int"))
     in_bucket = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    whole_bucket = Window.partitionBy("_bucket")
-    ranked = bucketed.select(
-        "*", F.max(value).over(in_bucket).alias("_prior_in"), F.max(value).over(whole_bucket).alias("_bmax"))
-    per_bucket = ranked.groupBy("_bucket").agg(F.max("_bmax").alias("_bmax"))
+    ranked = bucketed.withColumn("_prior_in", F.max(value).over(in_bucket))
+    per_bucket = bucketed.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_carry"))
     # One row per bucket: the broadcast side is bounded by the bucket count.
     joined = ranked.join(F.broadcast(carry), "_bucket", "left")
-    return joined.withColumn(out, F.greatest("_prior_in", "_carry")).drop(
-        "_k", "_bucket", "_prior_in", "_bmax", "_carry")
+    return joined.withColumn(out, F.greatest("_prior_in", "_carry")).drop("_k", "_b", "_bucket", "_prior_in", "_carry")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where one marked input feeds several plans (a scalar and the main
+    aggregation), so the frames are decoded and ordered only once. The files
+    live on the cluster's reliable checkpoint storage, so lost executors do
+    not force a recomputation from the raw topic.
+    """
+    from tickwise.session import run_folder
+    spark = df.sparkSession
+    path = f"{run_folder(spark, 'marked')}/trades"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def first_kept_start(prior_max: Column, size_s: int, threshold_ms: int) -> Column:
@@ -82,14 +107,14 @@ def replay_windows(trades: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELA
 
 def streamed_vwap(trades: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELAY_MS,
                   lateness_ms: int = LATENESS_MS, clock: Column | None = None,
-                  prior_max: str | None = None) -> DataFrame:
+                  prior_max: str | None = None, cuts: list[float] | None = None) -> DataFrame:
     """Final results of the streaming VWAP job, replayed from a finite input.
 
     Windows are final once ``end + delay + lateness`` is at most the largest
     event time of the input; later windows are still open and absent.
     """
     if prior_max is None:
-        trades = with_prior_max(trades)
+        trades = materialize(with_prior_max(trades, cuts=cuts))
         prior_max = "prior_max_ms"
     windows = replay_windows(trades, size_s, delay_ms, lateness_ms, prior_max)
     horizon = trades.select(F.max("ts_ms")).scalar()
@@ -110,9 +135,9 @@ def window_phases(prior_max: Column, ts_ms: Column, size_s: int = SIZE_S, delay_
 
 
 def arrival_phases(trades: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELAY_MS,
-                   lateness_ms: int = LATENESS_MS) -> DataFrame:
+                   lateness_ms: int = LATENESS_MS, cuts: list[float] | None = None) -> DataFrame:
     """For each trade: the lag behind the high-water mark and its windows per phase."""
-    marked = with_prior_max(trades)
+    marked = with_prior_max(trades, cuts=cuts)
     phases = window_phases(F.col("prior_max_ms"), F.col("ts_ms"), size_s, delay_ms, lateness_ms)
     return marked.select(
         "partition", "offset", "symbol", "ts_ms",
@@ -140,7 +165,8 @@ REVISION_COLUMNS = [
 
 
 def late_revisions(trades: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELAY_MS,
-                   lateness_ms: int = LATENESS_MS, clock: Column | None = None) -> DataFrame:
+                   lateness_ms: int = LATENESS_MS, clock: Column | None = None,
+                   cuts: list[float] | None = None) -> DataFrame:
     """Each window's on-time firing, then one cumulative revision per late pair.
 
     A window first fires when some trade arrives with ``M >= end + delay``;
@@ -155,7 +181,7 @@ def late_revisions(trades: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELA
     """
     if lateness_ms > 1000:
         raise ValueError("late revisions support a lateness of at most one slide (1 s)")
-    marked = with_prior_max(trades)
+    marked = materialize(with_prior_max(trades, cuts=cuts))
     m = F.col("prior_max_ms")
     keep = first_kept_start(m, size_s, delay_ms)
     per_second = second_partials(marked.withColumn("_keep_from", keep), keys=["_keep_from"])

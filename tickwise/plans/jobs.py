@@ -148,24 +148,30 @@ def normalized_symbol_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- lateness ----------------------------------------------------------------------
 
+def arrival_cuts(spark: SparkSession, tables_dir: str) -> list[float]:
+    """Arrival-time bucket cuts from the raw topic's record timestamps (no decoding)."""
+    return arrival.arrival_cuts(trade_topic(spark, tables_dir).select(F.unix_millis("timestamp").alias("ingest_ms")))
+
+
 def sliding_vwap_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each window's on-time result (2 s watermark, late trades ignored)."""
-    return arrival.streamed_vwap(parsed_trades(spark, tables_dir), lateness_ms=0)
+    return arrival.streamed_vwap(parsed_trades(spark, tables_dir), lateness_ms=0,
+                                 cuts=arrival_cuts(spark, tables_dir))
 
 
 def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-time firing plus one cumulative revision per late trade."""
-    return arrival.late_revisions(parsed_trades(spark, tables_dir))
+    return arrival.late_revisions(parsed_trades(spark, tables_dir), cuts=arrival_cuts(spark, tables_dir))
 
 
 def arrival_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trade: lag behind the high-water mark and windows per phase."""
-    return arrival.arrival_phases(parsed_trades(spark, tables_dir))
+    return arrival.arrival_phases(parsed_trades(spark, tables_dir), cuts=arrival_cuts(spark, tables_dir))
 
 
 def dropped_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late and dropped (trade, window) pairs per symbol and minute."""
-    return arrival.dropped_trades(arrival.arrival_phases(parsed_trades(spark, tables_dir)))
+    return arrival.dropped_trades(arrival_phases(spark, tables_dir))
 
 
 # --- wire and topics -----------------------------------------------------------------
