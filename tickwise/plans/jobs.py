@@ -381,7 +381,7 @@ def relay_reconnect_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- streams ------------------------------------------------------------------------------
 
-STREAM_SLICES = 4          # arrival-time slices fed to a stream, as a live topic fills up
+STREAM_SLICES = 2          # arrival-time slices fed to a stream, as a live topic fills up
 RECORDS_PER_LOAD_FILE = 2000  # result messages per topic file, so per history-load micro-batch
 
 

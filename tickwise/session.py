@@ -40,13 +40,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     directory). Only when neither is set, as in local tests, a fresh folder is
     created and registered as the checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickwise-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="tickwise-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

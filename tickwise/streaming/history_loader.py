@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import history, results
-from tickwise.sources.topic import read_topic
+from tickwise.sources.topic import read_topic, spread
 
 
 class TooManyBrokenMessages(RuntimeError):
@@ -32,7 +32,7 @@ class HistoryLoadBatch:
         self.tz = tz
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = results.decode_results(batch.select("key", "value", "partition", "offset", "timestamp"))
+        decoded = results.decode_results(spread(batch.select("key", "value", "partition", "offset", "timestamp")))
         path = f"{self.table_path}/_staging/batch={batch_id}"
         decoded.write.mode("overwrite").parquet(path)
         staged = batch.sparkSession.read.parquet(path)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.decimals import NOTIONAL, VOLUME
 from tickwise.operators import arrival, results, trades, windows
-from tickwise.sources.topic import read_topic, write_topic
+from tickwise.sources.topic import read_topic, spread, write_topic
 
 PARTIAL_SCHEMA = (
     "symbol string, window_start_ms bigint, window_end_ms bigint, notional_sum decimal(38,16), "
@@ -78,19 +78,39 @@ class ExactVwapBatch:
         if batch_id < 0:
             return empty, None
         try:
-            state = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{self.work_dir}/state/batch={batch_id}")
             mark = spark.read.parquet(f"{self.work_dir}/mark/batch={batch_id}").first()
         except Exception:
             return empty, None
+        open_path = f"{self.work_dir}/state/batch={batch_id}/closed=false"
+        state = spark.read.schema(PARTIAL_SCHEMA).parquet(open_path) if _exists(spark, open_path) else empty
         return state, (mark["high_water_ms"] if mark else None)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = trades.decode_records(batch.select("partition", "offset", "timestamp", "value"))
-        self.bad_counts[batch_id] = decoded.where(F.col("reason").isNotNull()).count()
-        parsed = trades.parse_trades(batch)
+        # Decode the micro-batch once; the bad count, the arrival cuts, the
+        # batch's largest event time and the windows all read this copy.
+        records = spread(batch.select("partition", "offset", "timestamp", "value"))
+        decoded = trades.decode_records(records).select(
+            "partition", "offset", "reason", *trades.trade_columns(F.col("_frame")),
+            F.unix_millis("timestamp").alias("ingest_ms")).persist()
+        try:
+            self._process(spark, decoded, batch_id)
+        finally:
+            decoded.unpersist()
+
+    def _process(self, spark: SparkSession, decoded: DataFrame, batch_id: int) -> None:
+        buckets = max(2, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        good = F.col("reason").isNull()
+        stats = decoded.agg(
+            F.count(F.when(~good, True)).alias("bad"),
+            F.max(F.when(good, F.col("ts_ms"))).alias("batch_max"),
+            F.percentile_approx(F.when(good, F.col("ingest_ms")), [i / buckets for i in range(1, buckets)], 1000)
+            .alias("cuts")).first()
+        self.bad_counts[batch_id] = stats["bad"]
+        parsed = decoded.where(good).drop("reason")
         carried, high_water = self._state(spark, batch_id - 1)
-        marked = arrival.with_prior_max(parsed)
+        cuts = sorted({float(c) for c in (stats["cuts"] or [])})
+        marked = arrival.with_prior_max(parsed, cuts=cuts)
         if high_water is not None:
             marked = marked.withColumn("prior_max_ms", F.greatest("prior_max_ms", F.lit(high_water)))
         keep = arrival.first_kept_start(F.col("prior_max_ms"), self.size_s, self.delay_ms + self.lateness_ms)
@@ -104,27 +124,35 @@ class ExactVwapBatch:
             F.min("event_min_ms").alias("event_min_ms"), F.max("event_max_ms").alias("event_max_ms"),
             F.min("ingest_min_ms").alias("ingest_min_ms"), F.max("ingest_max_ms").alias("ingest_max_ms"),
             F.bit_or("sec_mask").alias("sec_mask"))
-        batch_max = parsed.agg(F.max("ts_ms")).first()[0]
+        batch_max = stats["batch_max"]
         marks = [m for m in (high_water, batch_max) if m is not None]
         new_mark = max(marks) if marks else None
-        # Materialise the merged windows once; both outputs below read them.
-        merged_path = f"{self.work_dir}/merged/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(merged_path)
-        merged = spark.read.schema(PARTIAL_SCHEMA).parquet(merged_path)
+        # One write splits the merged windows: open ones are the next state,
+        # closed ones are finalised and emitted below.
         horizon = F.lit(new_mark if new_mark is not None else -(2 ** 62)).cast("bigint")
         closed_cond = F.col("window_end_ms") + F.lit(self.delay_ms + self.lateness_ms) <= horizon
-        closed = merged.where(closed_cond).withColumn("sec_filled", F.bit_count("sec_mask").cast("int"))
+        state_path = f"{self.work_dir}/state/batch={batch_id}"
+        merged.withColumn("closed", closed_cond).write.mode("overwrite").partitionBy("closed").parquet(state_path)
+        closed = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{state_path}/closed=true") if _exists(
+            spark, f"{state_path}/closed=true") else spark.createDataFrame([], PARTIAL_SCHEMA)
+        closed = closed.withColumn("sec_filled", F.bit_count("sec_mask").cast("int"))
         final = windows.finalize(windows.gate(closed), ma=self.size_s)
         final.write.mode("overwrite").parquet(f"{self.work_dir}/results/batch={batch_id}")
         if self.topic:
             emitted = spark.read.parquet(f"{self.work_dir}/results/batch={batch_id}")
             write_topic(results.encode_results(emitted), self.topic, "vwap.results", key=F.col("key"),
                         order_by=["window_end_ms"])
-        merged.where(~closed_cond).write.mode("overwrite").parquet(f"{self.work_dir}/state/batch={batch_id}")
         spark.createDataFrame([(new_mark,)], "high_water_ms bigint").write.mode("overwrite").parquet(
             f"{self.work_dir}/mark/batch={batch_id}")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the session's file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def run_exact_vwap(spark: SparkSession, topic_location: str, work_dir: str, result_topic: str | None = None,
                    lateness_ms: int = arrival.LATENESS_MS, max_files_per_batch: int | None = None) -> ExactVwapBatch:
     """Process everything available on the raw topic, then stop (restartable)."""
