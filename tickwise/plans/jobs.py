@@ -394,7 +394,8 @@ def _vwap_stream_run(spark: SparkSession, tables_dir: str, name: str, slices: in
         vwap_stream.run_exact_vwap(spark, raw_topic, f"{work}/vwap", result_topic=result_topic)
         if with_history:
             history_loader.run_history_loader(spark, result_topic, f"{work}/vwap_history",
-                                              f"{work}/history_checkpoint", run="stream")
+                                              f"{work}/history_checkpoint", run="stream",
+                                              max_files_per_batch=None)
     return work, result_topic
 
 

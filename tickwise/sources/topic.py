@@ -99,7 +99,7 @@ def write_topic(messages: DataFrame, location: str, topic: str, key: Column | No
     """
     order_by = order_by or []
     spark = messages.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or spark.sparkContext.defaultParallelism
     keyed = key is not None
     df = messages.withColumn("key", key) if keyed else messages.withColumn("key", F.lit(None).cast("binary"))
     if keyed:
