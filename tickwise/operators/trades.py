@@ -71,15 +71,30 @@ def trade_columns(frame: Column) -> list[Column]:
     ]
 
 
-def decode_records(records: DataFrame, text_col: str = "value_text") -> DataFrame:
-    """Add ``_frame`` (decoded fields) and ``reason`` (NULL when good) to topic records."""
-    if text_col not in records.columns:
-        records = records.withColumn(text_col, utf8_text(F.col("value")))
-    # A one-element generator fences the decode: filters on the decoded
-    # fields cannot be pushed below it, so each frame is parsed exactly once.
-    frame = F.inline(F.array(F.struct(decode_frame(F.col(text_col)).alias("_frame"))))
-    return records.select("*", frame).withColumn(
-        "reason", bad_reason(F.col(text_col), F.col("_frame")))
+def decode_records(records: DataFrame) -> DataFrame:
+    """Add ``_frame`` (decoded fields), the typed trade columns and ``reason`` (NULL when good).
+
+    Frames are parsed from their raw bytes as UTF-8; invalid UTF-8 makes a
+    frame malformed, as a strict JSON reader would. The parse sits behind a
+    one-row generator, so filters on its results cannot be pushed below it
+    and the frame is parsed once. The typed columns sit behind a second one,
+    and the reason reads those typed columns, so each field is converted once.
+    """
+    derived = set(TRADE_COLUMNS[2:-1]) | {"reason", "_frame"}
+    existing = [c for c in records.columns if c not in derived]
+    value = F.col("value")
+    fenced = records.select(*existing, F.inline(F.array(F.struct(
+        decode_frame(value.cast("string")).alias("_frame")))))
+    typed = fenced.select("*", F.inline(F.array(F.struct(*trade_columns(F.col("_frame"))))))
+    frame = F.col("_frame")
+    reason = (
+        F.when(value.isNull(), F.lit("null_value"))
+        .when(frame.isNull() | frame["corrupt"].isNotNull(), F.lit("json"))
+        .when((frame["price"].isNotNull() & F.col("price").isNull())
+              | (frame["quantity"].isNotNull() & F.col("quantity").isNull()), F.lit("decimal"))
+        .when(frame["symbol"].isNull(), F.lit("no_symbol"))
+    )
+    return typed.withColumn("reason", reason)
 
 
 def parse_trades(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -90,17 +105,15 @@ def parse_trades(records: DataFrame, keep: list[str] | None = None) -> DataFrame
     """
     keep = keep or []
     decoded = decode_records(records.select("partition", "offset", "timestamp", "value", *keep))
-    return decoded.where(F.col("reason").isNull()).select(
-        "partition", "offset", *trade_columns(F.col("_frame")),
-        F.unix_millis("timestamp").alias("ingest_ms"), *keep,
-    ).select(*TRADE_COLUMNS, *keep)
+    return decoded.where(F.col("reason").isNull()).withColumn(
+        "ingest_ms", F.unix_millis("timestamp")).select(*TRADE_COLUMNS, *keep)
 
 
 def bad_trade_frames(records: DataFrame) -> DataFrame:
     """Records that cannot become trades, with the first reason that applies."""
     decoded = decode_records(records.select("partition", "offset", "timestamp", "value"))
     return decoded.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "timestamp", "reason", "value_text")
+        "partition", "offset", "timestamp", "reason", utf8_text(F.col("value")).alias("value_text"))
 
 
 def count_bad(records: DataFrame) -> DataFrame:

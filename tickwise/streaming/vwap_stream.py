@@ -91,7 +91,7 @@ class ExactVwapBatch:
         # batch's largest event time and the windows all read this copy.
         records = spread(batch.select("partition", "offset", "timestamp", "value"))
         decoded = trades.decode_records(records).select(
-            "partition", "offset", "reason", *trades.trade_columns(F.col("_frame")),
+            "partition", "offset", "reason", *trades.TRADE_COLUMNS[2:-1],
             F.unix_millis("timestamp").alias("ingest_ms")).persist()
         try:
             self._process(spark, decoded, batch_id)
