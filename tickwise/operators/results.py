@@ -75,10 +75,13 @@ def result_json(results: DataFrame) -> Column:
     return text
 
 
-def encode_results(results: DataFrame) -> DataFrame:
-    """Messages for the result topic: ``symbol, window_start_ms, window_end_ms, key, value``."""
+def encode_results(results: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Messages for the result topic: ``symbol, window_start_ms, window_end_ms, key, value``.
+
+    ``keep`` names further columns to carry along (for ordering the sends).
+    """
     return results.select(
-        "symbol", "window_start_ms", "window_end_ms",
+        "symbol", "window_start_ms", "window_end_ms", *(keep or []),
         result_key(F.col("symbol"), F.col("ma")).alias("key"),
         result_json(results).cast("binary").alias("value"))
 

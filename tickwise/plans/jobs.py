@@ -160,8 +160,18 @@ def sliding_vwap_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """On-time firing plus one cumulative revision per late trade."""
-    return arrival.late_revisions(parsed_trades(spark, tables_dir), cuts=arrival_cuts(spark, tables_dir))
+    """On-time firing plus one cumulative revision per late trade, published append-only.
+
+    Every revision is a new message on the result topic; earlier rows of a
+    window are never retracted, so consumers keep the latest by count.
+    """
+    work = run_folder(spark, "revisions")
+    revisions = arrival.late_revisions(parsed_trades(spark, tables_dir), cuts=arrival_cuts(spark, tables_dir))
+    revisions.write.mode("overwrite").parquet(f"{work}/revisions")
+    rows = spark.read.parquet(f"{work}/revisions")
+    write_topic(results.encode_results(rows, keep=["revision"]), f"{work}/result_topic", "vwap.results",
+                key=F.col("key"), order_by=["window_end_ms", "revision"])
+    return rows
 
 
 def arrival_phases(spark: SparkSession, tables_dir: str) -> DataFrame:

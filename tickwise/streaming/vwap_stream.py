@@ -142,8 +142,10 @@ class ExactVwapBatch:
             emitted = spark.read.parquet(f"{self.work_dir}/results/batch={batch_id}")
             write_topic(results.encode_results(emitted), self.topic, "vwap.results", key=F.col("key"),
                         order_by=["window_end_ms"])
-        spark.createDataFrame([(new_mark,)], "high_water_ms bigint").write.mode("overwrite").parquet(
-            f"{self.work_dir}/mark/batch={batch_id}")
+        # The high-water mark carried to the next batch, and how many records
+        # this batch skipped as bad.
+        spark.createDataFrame([(new_mark, stats["bad"])], "high_water_ms bigint, bad_records bigint").write.mode(
+            "overwrite").parquet(f"{self.work_dir}/mark/batch={batch_id}")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -166,6 +168,11 @@ def run_exact_vwap(spark: SparkSession, topic_location: str, work_dir: str, resu
     return handler
 
 
+def skipped_bad_records(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Bad records skipped per micro-batch (``batch``, ``bad_records``)."""
+    return spark.read.parquet(f"{work_dir.rstrip('/')}/mark").select("batch", "bad_records")
+
+
 def emitted_results(spark: SparkSession, work_dir: str) -> DataFrame:
     """All result rows the exact job has emitted so far."""
     try:
