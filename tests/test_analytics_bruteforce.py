@@ -215,3 +215,48 @@ def test_side_classifier_reports_held_out_accuracy(trades):
     acc = models.held_out_accuracy(scored).first()
     assert acc["rows"] > 0 and 0.0 <= acc["accuracy"] <= 1.0
     assert scored.where("split = 'train'").count() > scored.where("split = 'test'").count()
+
+
+def test_price_outliers_against_reference_windows(trades, rows):
+    vw = {(r["symbol"], r["window_end_ms"]): r["vwap"] for r in windows.sliding_vwap(trades).collect()}
+    want = set()
+    for r in rows:
+        if r["price"] is None:
+            continue
+        v = vw.get((r["symbol"], r["ts_ms"] // 1000 * 1000 + 1000))
+        if v is not None and v > 0 and abs(r["price"] - v) > Decimal("0.05") * v:
+            want.add((r["partition"], r["offset"]))
+    got = {(r["partition"], r["offset"]) for r in analytics.price_outliers(trades, windows.sliding_vwap(trades)).collect()}
+    assert got == want
+
+
+def test_volume_profile_buckets_and_point_of_control(trades, rows):
+    acc = defaultdict(lambda: [0, Decimal(0)])
+    for r in rows:
+        if r["price"] is None or r["price"] <= 0 or r["quantity"] is None:
+            continue
+        b = math.floor(math.log(float(r["price"])) / math.log(1.001))
+        a = acc[(r["symbol"], r["ts_ms"] // 3600000 * 3600000, b)]
+        a[0] += 1
+        a[1] += r["quantity"]
+    best = defaultdict(lambda: None)
+    for (s, h, b), (_, q) in acc.items():
+        best[(s, h)] = q if best[(s, h)] is None else max(best[(s, h)], q)
+    got = {(r["symbol"], int(r["hour"].timestamp() * 1000), r["bucket"]): (r["trades"], r["qty"], r["poc"])
+           for r in analytics.volume_profile(trades).collect()}
+    want = {k: (n, q, q == best[(k[0], k[1])]) for k, (n, q) in acc.items()}
+    assert got == want
+
+
+def test_price_quantiles_within_rank_bounds(trades, rows):
+    prices = defaultdict(list)
+    for r in rows:
+        if r["price"] is not None:
+            prices[(r["symbol"], r["ts_ms"] // 60000 * 60000)].append(r["price"])
+    for r in analytics.approx_price_quantiles(trades).collect():
+        vals = sorted(prices[(r["symbol"], r["minute_ms"])])
+        n = len(vals)
+        assert r["n"] == n
+        for q, col in ((0.01, "p01"), (0.5, "p50"), (0.99, "p99")):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == r[col]]
+            assert any(abs(k - math.ceil(q * n)) <= max(1, 0.01 * n) for k in ranks)

@@ -32,19 +32,22 @@ class HistoryLoadBatch:
         self.tz = tz
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = results.decode_results(spread(batch.select("key", "value", "partition", "offset", "timestamp")))
-        path = f"{self.table_path}/_staging/batch={batch_id}"
-        decoded.write.mode("overwrite").parquet(path)
-        staged = batch.sparkSession.read.parquet(path)
-        broken = staged.where("broken").count()
-        if broken > self.max_broken:
-            raise TooManyBrokenMessages(
-                f"batch {batch_id} holds {broken} broken messages (limit {self.max_broken})")
-        parsed = staged.where(~F.col("broken")).select(
-            "partition", "offset", *results.parsed_result_columns())
-        rows = history.history_rows(parsed, self.tz).withColumn("batch", F.lit(f"{self.run}-{batch_id}"))
-        (history.store_order(rows).write.partitionBy("window_date", "batch").mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(self.table_path))
+        # Decoded once and kept for the broken count and the write; a lost
+        # block is recomputed from the micro-batch's own input.
+        decoded = results.decode_results(
+            spread(batch.select("key", "value", "partition", "offset", "timestamp"))).persist()
+        try:
+            broken = decoded.where("broken").count()
+            if broken > self.max_broken:
+                raise TooManyBrokenMessages(
+                    f"batch {batch_id} holds {broken} broken messages (limit {self.max_broken})")
+            parsed = decoded.where(~F.col("broken")).select(
+                "partition", "offset", *results.parsed_result_columns())
+            rows = history.history_rows(parsed, self.tz).withColumn("batch", F.lit(f"{self.run}-{batch_id}"))
+            (history.store_order(rows).write.partitionBy("window_date", "batch").mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").parquet(self.table_path))
+        finally:
+            decoded.unpersist()
 
 
 def run_history_loader(spark: SparkSession, topic_location: str, table_path: str, checkpoint: str,
