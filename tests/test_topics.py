@@ -46,3 +46,21 @@ def test_result_keys_stay_in_one_partition_in_window_order(spark, tmp_path):
     ordered = parsed.withColumn("prev_key", F.lag("key_text").over(w)).withColumn(
         "prev_end", F.lag("windowEnd").over(w))
     assert ordered.where((F.col("prev_key") == F.col("key_text")) & (F.col("prev_end") > F.col("windowEnd"))).count() == 0
+
+
+def test_latest_stream_reads_only_new_records(spark, tmp_path):
+    topic = str(tmp_path / "live")
+    old = spark.createDataFrame([(i, f"old{i}".encode()) for i in range(5)], "n int, value binary")
+    write_topic(old.withColumn("timestamp", F.timestamp_millis(F.lit(1_000_000_000_000))), topic, "x",
+                order_by=["n"], partitions=1)
+    query = (read_topic(spark, topic, start="latest", stream=True).writeStream.format("memory")
+             .queryName("latest_only").start())
+    try:
+        query.processAllAvailable()
+        new = spark.createDataFrame([(i, f"new{i}".encode()) for i in range(3)], "n int, value binary")
+        write_topic(new, topic, "x", order_by=["n"], partitions=1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(bytes(r["value"]).decode() for r in spark.table("latest_only").collect())
+    assert got == ["new0", "new1", "new2"]

@@ -9,6 +9,8 @@ same way, in batch or as a stream.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,18 +72,19 @@ def read_topic(spark: SparkSession, location: str, start: str = "earliest", stre
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         df = reader.load()
-    elif stream:
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
-        if start == "latest":
-            # Files already present are skipped; only new files are read.
-            reader = reader.option("latestFirst", "true").option("maxFileAge", "1ms")
-        for k, v in (options or {}).items():
-            reader = reader.option(k, v)
-        df = reader.load(location)
     else:
-        df = spread(spark.read.parquet(location))
+        if stream:
+            reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
+            for k, v in (options or {}).items():
+                reader = reader.option(k, v)
+            df = reader.load(location)
+        else:
+            df = spread(spark.read.parquet(location))
         if start == "latest":
-            df = df.where(F.lit(False))
+            # A Parquet topic has no broker offsets: records appended after the
+            # job starts are those whose topic timestamp is not earlier.
+            started = datetime.datetime.now(datetime.timezone.utc)
+            df = df.where(F.col("timestamp") >= F.lit(started))
     return df.select("key", "value", "topic", "partition", "offset", "timestamp",
                      utf8_text(F.col("value")).alias("value_text"))
 
