@@ -66,3 +66,13 @@ def test_dedup_keeps_first_arrival(spark):
 def test_canonical_symbols(spark):
     t = trades.parse_trades(records_df(spark, ['{"s":" aaa ","T":1}', '{"s":"AAA","T":1}', '{"s":"  ","T":1}']))
     assert sorted(r["symbol"] for r in trades.normalize_symbols(t).collect()) == ["AAA", "AAA"]
+
+
+def test_bad_records_are_counted_while_parsing(spark):
+    from pyspark.sql import Observation
+    obs = Observation("bad_frames")
+    recs = records_df(spark, FRAMES)
+    assert trades.parse_trades(recs, observe=obs).count() == 5
+    got = obs.get
+    assert got["records"] == len(FRAMES)
+    assert (got["bad_null_value"], got["bad_json"], got["bad_decimal"], got["bad_no_symbol"]) == (1, 3, 3, 1)

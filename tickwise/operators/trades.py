@@ -97,14 +97,26 @@ def decode_records(records: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def parse_trades(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def bad_record_metrics() -> list[Column]:
+    """Counts of all records and of bad records per reason, as aggregate expressions."""
+    reason = F.col("reason")
+    return [F.count(F.lit(1)).alias("records")] + [
+        F.count(F.when(reason == F.lit(r), True)).alias(f"bad_{r}") for r in BAD_REASONS]
+
+
+def parse_trades(records: DataFrame, keep: list[str] | None = None, observe=None) -> DataFrame:
     """Typed trades from raw topic records; bad records are left out.
 
     ``records`` has the message schema. The result has :data:`TRADE_COLUMNS`
     (plus any ``keep`` columns); ``ingest_ms`` is the record timestamp.
+    ``observe`` (a name or a ``pyspark.sql.Observation``) counts the records
+    left out per reason while the query runs, without an extra pass; the
+    counts reach the observation, query listeners and streaming progress.
     """
     keep = keep or []
     decoded = decode_records(records.select("partition", "offset", "timestamp", "value", *keep))
+    if observe is not None:
+        decoded = decoded.observe(observe, *bad_record_metrics())
     return decoded.where(F.col("reason").isNull()).withColumn(
         "ingest_ms", F.unix_millis("timestamp")).select(*TRADE_COLUMNS, *keep)
 
