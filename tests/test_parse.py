@@ -75,4 +75,4 @@ def test_bad_records_are_counted_while_parsing(spark):
     assert trades.parse_trades(recs, observe=obs).count() == 5
     got = obs.get
     assert got["records"] == len(FRAMES)
-    assert (got["bad_null_value"], got["bad_json"], got["bad_decimal"], got["bad_no_symbol"]) == (1, 3, 3, 1)
+    assert got["bad"] == len(FRAMES) - 5

@@ -98,10 +98,8 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 
 def bad_record_metrics() -> list[Column]:
-    """Counts of all records and of bad records per reason, as aggregate expressions."""
-    reason = F.col("reason")
-    return [F.count(F.lit(1)).alias("records")] + [
-        F.count(F.when(reason == F.lit(r), True)).alias(f"bad_{r}") for r in BAD_REASONS]
+    """Counts of all records and of bad ones (reasons per record: :func:`bad_trade_frames`)."""
+    return [F.count(F.lit(1)).alias("records"), F.count(F.col("reason")).alias("bad")]
 
 
 def parse_trades(records: DataFrame, keep: list[str] | None = None, observe=None) -> DataFrame:
@@ -110,7 +108,7 @@ def parse_trades(records: DataFrame, keep: list[str] | None = None, observe=None
     ``records`` has the message schema. The result has :data:`TRADE_COLUMNS`
     (plus any ``keep`` columns); ``ingest_ms`` is the record timestamp.
     ``observe`` (a name or a ``pyspark.sql.Observation``) counts the records
-    left out per reason while the query runs, without an extra pass; the
+    read and left out while the query runs, without an extra pass; the
     counts reach the observation, query listeners and streaming progress.
     """
     keep = keep or []

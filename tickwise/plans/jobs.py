@@ -82,8 +82,8 @@ def broken_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sliding_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch replay of the raw topic into 10 s / 1 s VWAP rows per symbol.
 
-    Bad records are left out and counted per reason as the query runs
-    (observed metrics named ``bad_trade_records``).
+    Bad records are left out and counted as the query runs (observed
+    metrics named ``bad_trade_records``).
     """
     parsed = trades.parse_trades(trade_topic(spark, tables_dir), observe="bad_trade_records")
     return windows.sliding_vwap(parsed)
