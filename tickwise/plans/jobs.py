@@ -19,26 +19,32 @@ from tickwise.streaming import history_loader, vwap_stream
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A captured input table of ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def trade_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw trade topic captured in ``tables_dir``."""
     return read_topic(spark, f"{tables_dir.rstrip('/')}/trade_frames.parquet")
 
 
 def result_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The result topic captured in ``tables_dir``."""
     return read_topic(spark, f"{tables_dir.rstrip('/')}/result_records.parquet")
 
 
 def parsed_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trades decoded from the raw trade topic."""
     return trades.parse_trades(trade_topic(spark, tables_dir))
 
 
 def stored_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exported history table."""
     return table(spark, tables_dir, "vwap_history").select(*history.HISTORY_COLUMNS)
 
 
 def topic_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows derived from the result topic, as the loader stores them."""
     return history.history_rows(results.parse_results(result_topic(spark, tables_dir)))
 
 
@@ -245,18 +251,22 @@ def vwap_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and UTC hour: how full the stored windows are (full, thin, zero-volume)."""
     return history.coverage_report(history.latest_per_window(stored_history(spark, tables_dir)))
 
 
 def latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and UTC hour: emit latencies from stored history, unsigned values read back as signed."""
     return history.latency_report(stored_history(spark, tables_dir))
 
 
 def revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows stored more than once: revisions and replays, and how much the VWAP moved."""
     return history.revision_report(stored_history(spark, tables_dir))
 
 
 def history_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and stored day: window count, VWAP range, volume-weighted VWAP and coverage."""
     return history.daily_summary(history.latest_per_window(stored_history(spark, tables_dir)))
 
 
@@ -304,93 +314,115 @@ def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- trade analytics ----------------------------------------------------------------
 
 def symbol_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol totals over the replay: trades, volume, notional, price range, maker share, time span."""
     return analytics.symbol_activity(parsed_trades(spark, tables_dir))
 
 
 def top_symbols_by_notional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five symbols with most traded notional in each UTC hour."""
     return analytics.top_symbols_by_notional(parsed_trades(spark, tables_dir))
 
 
 def trade_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silent stretches of more than ten seconds between a symbol's trades."""
     return analytics.trade_gaps(parsed_trades(spark, tables_dir))
 
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades priced more than 5% away from the VWAP of the window ending just after them."""
     t = parsed_trades(spark, tables_dir)
     return analytics.price_outliers(t, windows.sliding_vwap(t))
 
 
 def buy_sell_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and minute: buyer- against seller-initiated volume from the maker flag."""
     return analytics.buy_sell_imbalance(parsed_trades(spark, tables_dir))
 
 
 def anchored_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running VWAP per symbol from local midnight (Copenhagen) up to each second with trades."""
     return analytics.anchored_vwap(parsed_trades(spark, tables_dir))
 
 
 def vwap_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sliding VWAP with volume-weighted standard-deviation bands."""
     return analytics.vwap_bands(parsed_trades(spark, tables_dir))
 
 
 def vwap_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change between consecutive VWAP windows of each symbol (a return series)."""
     return analytics.vwap_changes(windows.sliding_vwap(parsed_trades(spark, tables_dir)))
 
 
 def realized_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and minute: realized volatility of one-second VWAP log returns."""
     return analytics.realized_volatility(parsed_trades(spark, tables_dir))
 
 
 def ingest_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and minute: delay from trade time to arrival in the topic."""
     return analytics.ingest_lag_report(parsed_trades(spark, tables_dir))
 
 
 def out_of_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: how many trades arrive behind an earlier event time, and how far."""
     return quality.out_of_order_report(parsed_trades(spark, tables_dir))
 
 
 def trade_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of trading per symbol: runs separated by at least five seconds of silence."""
     return analytics.trade_bursts(parsed_trades(spark, tables_dir))
 
 
 def volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume at price per symbol and UTC hour in 0.1% buckets, point of control marked."""
     return analytics.volume_profile(parsed_trades(spark, tables_dir))
 
 
 def ewma_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exponentially smoothed per-second VWAP per symbol (one-minute time constant)."""
     return analytics.ewma_vwap(parsed_trades(spark, tables_dir))
 
 
 def approx_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p95 and p99 of ingest lag per symbol and UTC hour."""
     return analytics.approx_lag_quantiles(parsed_trades(spark, tables_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p1, median and p99 of trade price per symbol and minute."""
     return analytics.approx_price_quantiles(parsed_trades(spark, tables_dir))
 
 
 def approx_distinct_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct trade ids per symbol and UTC hour, to size replays."""
     return analytics.approx_distinct_trades(parsed_trades(spark, tables_dir))
 
 
 def heavy_hitter_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols with more than 5% of a minute's trades, with their counts."""
     return analytics.heavy_hitter_symbols(parsed_trades(spark, tables_dir))
 
 
 def volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes whose volume is far above the symbol's trailing hour (z-score above 4)."""
     return analytics.volume_anomalies(parsed_trades(spark, tables_dir))
 
 
 # --- quality ------------------------------------------------------------------------------
 
 def frame_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol: bad, unpriced, odd-quantity, time-fallback, replayed and non-canonical frames."""
     return quality.frame_quality_report(trade_topic(spark, tables_dir))
 
 
 def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: offset range, record count, missing offsets and gap runs."""
     return quality.offset_gaps(trade_topic(spark, tables_dir))
 
 
 def relay_reconnect_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade frames the relay received again after a reconnect, with the first copy."""
     return quality.relay_reconnect_repeats(table(spark, tables_dir, "relay_frames"))
 
 
