@@ -125,3 +125,20 @@ def test_exact_stream_matches_replay(spark, tmp_path):
     batch = vwap_stream.clock_free(arrival.streamed_vwap(trades.parse_trades(recs)))
     assert sorted(streamed.collect()) == sorted(batch.collect())
     assert streamed.count() > 0
+
+
+def test_replayed_stream_batch_changes_nothing(spark, tmp_path):
+    rows = made_up_stream(seed=9, n=120)
+    order = sorted(rows, key=lambda r: r[4])
+    values = [frame(e="trade", s=r[0], t=i + 1, p=None if r[2] is None else str(r[2]), q=str(r[3]), T=r[1])
+              for i, r in enumerate(order)]
+    recs = records_df(spark, values)
+    first, second = recs.where("offset < 60"), recs.where("offset >= 60")
+    work = str(tmp_path / "w")
+    handler = vwap_stream.ExactVwapBatch(work)
+    handler(first, 0)
+    handler(second, 1)
+    once = sorted(vwap_stream.clock_free(vwap_stream.emitted_results(spark, work)).collect())
+    handler(second, 1)
+    again = sorted(vwap_stream.clock_free(vwap_stream.emitted_results(spark, work)).collect())
+    assert once == again and len(once) > 0
