@@ -142,3 +142,23 @@ def test_replayed_stream_batch_changes_nothing(spark, tmp_path):
     handler(second, 1)
     again = sorted(vwap_stream.clock_free(vwap_stream.emitted_results(spark, work)).collect())
     assert once == again and len(once) > 0
+
+
+def test_revision_stream_matches_batch_revisions(spark, tmp_path):
+    from tickwise.streaming.revisions_stream import RevisionBatch, emitted_revisions
+    rows = made_up_stream(seed=21, n=300)
+    order = sorted(rows, key=lambda r: (r[4], r[5], r[6]))
+    values = [frame(e="trade", s=r[0], t=i + 1, p=None if r[2] is None else str(r[2]), q=str(r[3]), T=r[1])
+              for i, r in enumerate(order)]
+    recs = records_df(spark, values)
+    stamp = F.create_map(*[v for i, r in enumerate(order) for v in (F.lit(i), F.lit(r[4]))])
+    recs = recs.withColumn("timestamp", F.timestamp_millis(stamp[F.col("offset")]))
+    work = str(tmp_path / "rev")
+    handler = RevisionBatch(work)
+    for i, (lo, hi) in enumerate([(0, 90), (90, 200), (200, 300)]):
+        handler(recs.where((F.col("offset") >= lo) & (F.col("offset") < hi)), i)
+    cols = ["symbol", "window_start_ms", "revision", "trade_count", "qty_sum", "vwap", "sec_filled",
+            "event_min_ms", "event_max_ms"]
+    streamed = sorted(emitted_revisions(spark, work).select(*cols).collect())
+    batch = sorted(arrival.late_revisions(trades.parse_trades(recs)).select(*cols).collect())
+    assert streamed == batch and len(batch) > 0

@@ -1,0 +1,169 @@
+"""Streaming late revisions: each window's on-time firing, then one row per late trade.
+
+Per micro-batch, with the high-water mark ``M`` of every arriving trade
+(carried in from earlier batches):
+
+* on-time pairs (``M < end + delay``) add to their window's running sums;
+* a window fires once some trade arrives with ``M >= end + delay``: one row
+  over its on-time pairs (revision 0);
+* each late pair (``end + delay <= M < end + delay + lateness``) emits the
+  window again over everything that arrived up to it, with the next
+  revision number, in arrival order; nothing is retracted;
+* windows past ``end + delay + lateness`` leave the state.
+
+State rows (per symbol and window: sums, seconds mask, fired flag, next
+revision number) and emitted rows are written per batch id, so a replayed
+batch overwrites its own output.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tickwise.functions.decimals import NOTIONAL, VOLUME
+from tickwise.functions.timecols import floor_div
+from tickwise.operators import arrival, trades, windows
+from tickwise.operators.windows import bit
+from tickwise.sources.topic import spread
+
+STATE_SCHEMA = (
+    "symbol string, window_start_ms bigint, window_end_ms bigint, notional_sum decimal(38,16), "
+    "qty_sum decimal(28,8), trade_count bigint, event_min_ms bigint, event_max_ms bigint, "
+    "ingest_min_ms bigint, ingest_max_ms bigint, sec_mask bigint, fired boolean, next_rev int"
+)
+_SUMS = ["notional_sum", "qty_sum", "trade_count", "event_min_ms", "event_max_ms", "ingest_min_ms",
+         "ingest_max_ms", "sec_mask"]
+
+
+def _combine(df: DataFrame, keys: list[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(
+        F.sum("notional_sum").cast(NOTIONAL).alias("notional_sum"),
+        F.sum("qty_sum").cast(VOLUME).alias("qty_sum"),
+        F.sum("trade_count").alias("trade_count"),
+        F.min("event_min_ms").alias("event_min_ms"), F.max("event_max_ms").alias("event_max_ms"),
+        F.min("ingest_min_ms").alias("ingest_min_ms"), F.max("ingest_max_ms").alias("ingest_max_ms"),
+        F.bit_or("sec_mask").alias("sec_mask"),
+        F.max("fired").alias("fired"), F.max("next_rev").alias("next_rev"))
+
+
+class RevisionBatch:
+    """``foreachBatch`` handler emitting on-time firings and late revisions."""
+
+    def __init__(self, work_dir: str, size_s: int = arrival.SIZE_S, delay_ms: int = arrival.DELAY_MS,
+                 lateness_ms: int = arrival.LATENESS_MS):
+        if lateness_ms > 1000:
+            raise ValueError("late revisions support a lateness of at most one slide (1 s)")
+        self.work_dir = work_dir.rstrip("/")
+        self.size_s, self.delay_ms, self.lateness_ms = size_s, delay_ms, lateness_ms
+
+    def _state(self, spark: SparkSession, batch_id: int):
+        empty = spark.createDataFrame([], STATE_SCHEMA)
+        if batch_id < 0:
+            return empty, None
+        try:
+            mark = spark.read.parquet(f"{self.work_dir}/mark/batch={batch_id}").first()
+            state = spark.read.schema(STATE_SCHEMA).parquet(f"{self.work_dir}/state/batch={batch_id}")
+        except Exception:
+            return empty, None
+        return state, mark["high_water_ms"]
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = trades.parse_trades(spread(batch.select("partition", "offset", "timestamp", "value"))).persist()
+        try:
+            self._process(spark, parsed, batch_id)
+        finally:
+            parsed.unpersist()
+
+    def _process(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
+        state, high_water = self._state(spark, batch_id - 1)
+        marked = arrival.with_prior_max(parsed)
+        if high_water is not None:
+            marked = marked.withColumn("prior_max_ms", F.greatest("prior_max_ms", F.lit(high_water)))
+        marked = marked.persist()
+        stats = marked.agg(F.max("prior_max_ms").alias("max_m"), F.max("ts_ms").alias("max_ts")).first()
+        fire_until = stats["max_m"]
+        marks = [m for m in (high_water, stats["max_ts"]) if m is not None]
+        new_mark = max(marks) if marks else None
+        m = F.col("prior_max_ms")
+        # On-time pairs join their windows' running sums.
+        keep = arrival.first_kept_start(m, self.size_s, self.delay_ms)
+        per_second = windows.second_partials(marked.withColumn("_keep_from", keep), keys=["_keep_from"])
+        on_time = windows.window_partials(per_second, self.size_s, 1, keep_from_col="_keep_from",
+                                          unique_seconds=False, with_mask=True).drop("sec_filled")
+        on_time = on_time.withColumn("fired", F.lit(False)).withColumn("next_rev", F.lit(0))
+        keys = ["symbol", "window_start_ms", "window_end_ms"]
+        merged = _combine(state.unionByName(on_time), keys)
+        # Windows whose firing point was reached in this batch fire once.
+        reached = F.lit(fire_until if fire_until is not None else -(2 ** 62)).cast("bigint")
+        firing = ~F.col("fired") & (F.col("window_end_ms") + F.lit(self.delay_ms) <= reached)
+        merged = merged.withColumn("_fire", firing)
+        first = merged.where("_fire").withColumn("revision", F.lit(0)).withColumn(
+            "sec_filled", F.bit_count("sec_mask").cast("int"))
+        merged = merged.withColumn("next_rev", F.when(F.col("_fire"), F.lit(1)).otherwise(F.col("next_rev"))) \
+            .withColumn("fired", F.col("fired") | F.col("_fire")).drop("_fire")
+        # Late pairs: at most one window per trade; cumulative in arrival order.
+        late_end = floor_div(m - F.lit(self.delay_ms), 1000) * 1000
+        late_start = late_end - self.size_s * 1000
+        sec = floor_div(F.col("ts_ms"), 1000)
+        priced = F.col("price").isNotNull() & F.col("quantity").isNotNull()
+        late = marked.where(m.isNotNull() & (late_end > m - F.lit(self.delay_ms + self.lateness_ms))
+                            & (late_start <= sec * 1000) & (sec * 1000 < late_end)).select(
+            "symbol", late_start.alias("window_start_ms"), late_end.alias("window_end_ms"),
+            "ingest_ms", "partition", "offset",
+            F.when(priced, F.col("price") * F.col("quantity")).cast(NOTIONAL).alias("notional_sum"),
+            F.when(priced, F.col("quantity")).cast(VOLUME).alias("qty_sum"),
+            F.lit(1).cast("bigint").alias("trade_count"),
+            F.col("ts_ms").alias("event_min_ms"), F.col("ts_ms").alias("event_max_ms"),
+            F.col("ingest_ms").alias("ingest_min_ms"), F.col("ingest_ms").alias("ingest_max_ms"),
+            bit(sec - late_start / 1000).alias("sec_mask"))
+        base = merged.select(*keys, *[F.col(c).alias("_b_" + c) for c in _SUMS], "fired", "next_rev")
+        w = Window.partitionBy(*keys).orderBy("ingest_ms", "partition", "offset")
+        run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        joined = late.join(base, keys, "left")
+        revisions = joined.select(
+            *keys,
+            (F.coalesce("next_rev", F.lit(0)) + F.row_number().over(w) - 1).cast("int").alias("revision"),
+            (F.coalesce("_b_notional_sum", F.lit(0)) + F.coalesce(F.sum("notional_sum").over(run), F.lit(0)))
+            .cast(NOTIONAL).alias("notional_sum"),
+            (F.coalesce("_b_qty_sum", F.lit(0)) + F.coalesce(F.sum("qty_sum").over(run), F.lit(0)))
+            .cast(VOLUME).alias("qty_sum"),
+            (F.coalesce("_b_trade_count", F.lit(0)) + F.sum("trade_count").over(run)).alias("trade_count"),
+            F.least("_b_event_min_ms", F.min("event_min_ms").over(run)).alias("event_min_ms"),
+            F.greatest("_b_event_max_ms", F.max("event_max_ms").over(run)).alias("event_max_ms"),
+            F.least("_b_ingest_min_ms", F.min("ingest_min_ms").over(run)).alias("ingest_min_ms"),
+            F.greatest("_b_ingest_max_ms", F.max("ingest_max_ms").over(run)).alias("ingest_max_ms"),
+            F.bit_count(F.coalesce("_b_sec_mask", F.lit(0).cast("bigint")).bitwiseOR(F.bit_or("sec_mask").over(run)))
+            .cast("int").alias("sec_filled"))
+        emitted = first.select(*keys, "revision", *_SUMS[:-1], "sec_filled").unionByName(revisions)
+        out = windows.finalize(windows.gate(emitted), ma=self.size_s, extra=["revision"]).select(
+            *arrival.REVISION_COLUMNS)
+        out.write.mode("overwrite").parquet(f"{self.work_dir}/results/batch={batch_id}")
+        # Late pairs join the sums; windows beyond the lateness bound leave the state.
+        late_parts = late.groupBy(*keys).agg(
+            *[F.sum(c).alias(c) for c in ("notional_sum", "qty_sum", "trade_count")],
+            F.min("event_min_ms").alias("event_min_ms"), F.max("event_max_ms").alias("event_max_ms"),
+            F.min("ingest_min_ms").alias("ingest_min_ms"), F.max("ingest_max_ms").alias("ingest_max_ms"),
+            F.bit_or("sec_mask").alias("sec_mask"), F.count(F.lit(1)).cast("int").alias("_n"))
+        late_state = late_parts.select(*keys, *_SUMS, F.lit(True).alias("fired"), F.col("_n").alias("_n"))
+        nxt = merged.select(*keys, *_SUMS, "fired", "next_rev", F.lit(0).alias("_n")).unionByName(
+            late_state.withColumn("next_rev", F.lit(0)))
+        nxt = nxt.groupBy(*keys).agg(
+            F.sum("notional_sum").cast(NOTIONAL).alias("notional_sum"),
+            F.sum("qty_sum").cast(VOLUME).alias("qty_sum"), F.sum("trade_count").alias("trade_count"),
+            F.min("event_min_ms").alias("event_min_ms"), F.max("event_max_ms").alias("event_max_ms"),
+            F.min("ingest_min_ms").alias("ingest_min_ms"), F.max("ingest_max_ms").alias("ingest_max_ms"),
+            F.bit_or("sec_mask").alias("sec_mask"), F.max("fired").alias("fired"),
+            (F.max("next_rev") + F.sum("_n")).cast("int").alias("next_rev"))
+        horizon = F.lit(new_mark if new_mark is not None else -(2 ** 62)).cast("bigint")
+        open_windows = nxt.where(F.col("window_end_ms") + F.lit(self.delay_ms + self.lateness_ms) > horizon)
+        open_windows.write.mode("overwrite").parquet(f"{self.work_dir}/state/batch={batch_id}")
+        spark.createDataFrame([(new_mark,)], "high_water_ms bigint").write.mode("overwrite").parquet(
+            f"{self.work_dir}/mark/batch={batch_id}")
+        marked.unpersist()
+
+
+def emitted_revisions(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Every revision row the stream has emitted so far."""
+    return spark.read.parquet(f"{work_dir.rstrip('/')}/results").select(*arrival.REVISION_COLUMNS)
