@@ -96,3 +96,21 @@ def test_frame_quality_against_python(spark):
     cols = ["frames", "bad", "unpriced", "non_positive_qty", "time_fallback", "replayed", "non_canonical"]
     got = {r["symbol"]: tuple(r[c] for c in cols) for r in quality.frame_quality_report(jobs.trade_topic(spark, tables)).collect()}
     assert got == {s: tuple(c[k] for k in cols) for s, c in want.items()}
+
+
+def _clock_free_history(df):
+    return sorted(df.drop("emitTime", "eventToEmitLatencyMs", "firstIngestToEmitLatencyMs",
+                          "lastIngestToEmitLatencyMs").collect())
+
+
+def test_history_restart_equals_uninterrupted_load(spark):
+    tables = data_dir("sf0.001")
+    assert sorted(jobs.history_load_restart(spark, tables).collect()) == sorted(jobs.history_load(spark, tables).collect())
+
+
+def test_stream_restart_equals_uninterrupted_stream(spark):
+    from tickwise.streaming.vwap_stream import clock_free
+    tables = data_dir("sf0.001")
+    restarted = sorted(clock_free(jobs.stream_restart(spark, tables)).collect())
+    straight = sorted(clock_free(jobs.sliding_vwap_stream(spark, tables)).collect())
+    assert restarted == straight and len(straight) > 0

@@ -452,15 +452,50 @@ def sliding_vwap_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vwap_stream.emitted_results(spark, f"{work}/vwap")
 
 
+class _FailOnceAfter:
+    """Wraps a batch handler so the query dies right after one batch's writes.
+
+    The batch's output is written but its offsets are not committed, so the
+    restarted query runs that batch again with the same id, exactly as after
+    a crash between writing and committing.
+    """
+
+    def __init__(self, handler, batch_id: int):
+        self.handler, self.batch_id, self.failed = handler, batch_id, False
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.handler(batch, batch_id)
+        if batch_id == self.batch_id and not self.failed:
+            self.failed = True
+            raise RuntimeError(f"stopped after writing batch {batch_id}")
+
+
+def _run_until_failure(query) -> None:
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+
+
 def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stop the streaming job after half of the input and restart it from its checkpoint.
+    """Stop the streaming job mid-input and restart it from its checkpoint.
 
-    Every run is a new query on the same checkpoint: it resumes after the
-    last committed offsets with the open windows of the last committed batch.
-    The output is every row emitted by both runs.
+    The first half of the input (in arrival order) is processed; the query
+    then dies right after writing a batch, before committing it. The restart
+    on the same checkpoint runs that batch again (replacing its output),
+    then the rest of the input. The output is every row emitted by both runs.
     """
-    work, _ = _vwap_stream_run(spark, tables_dir, "vwap_restart", 2)
-    return vwap_stream.emitted_results(spark, f"{work}/vwap")
+    work = run_folder(spark, "vwap_restart")
+    raw_topic, vwap_dir = f"{work}/raw_topic", f"{work}/vwap"
+    records = table(spark, tables_dir, "trade_frames")
+    slices = vwap_stream.replay_in_arrival_order(records, raw_topic, 2)
+    next(slices)
+    crashing = _FailOnceAfter(vwap_stream.ExactVwapBatch(vwap_dir), 0)
+    _run_until_failure(read_topic(spark, raw_topic, stream=True).writeStream.foreachBatch(crashing)
+                       .option("checkpointLocation", f"{vwap_dir}/checkpoint").trigger(availableNow=True).start())
+    for _ in slices:
+        vwap_stream.run_exact_vwap(spark, raw_topic, vwap_dir)
+    return vwap_stream.emitted_results(spark, vwap_dir)
 
 
 def trades_to_history_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -487,31 +522,24 @@ def history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load part of the result topic, stop, restart from the checkpoint and finish.
+    """Load the result topic, die right after one batch's writes, restart and finish.
 
-    The loader first runs with a small per-run budget of files; the second
-    run resumes from the checkpoint. Each batch owns its history files, so a
-    batch that runs again replaces them instead of adding rows.
+    The batch that was written but not committed runs again after the
+    restart; it owns its history files, so it replaces them instead of
+    adding rows, and the table equals one uninterrupted load.
     """
     work = run_folder(spark, "history_load_restart")
     topic = f"{work}/result_topic"
     files = _result_topic_files(spark, tables_dir, topic)
     table_path, checkpoint = f"{work}/vwap_history", f"{work}/checkpoint"
-    first = (read_topic(spark, topic, stream=True, options={"maxFilesPerTrigger": "1"}).writeStream
-             .foreachBatch(history_loader.HistoryLoadBatch(table_path, "restart"))
-             .option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start())
-    first.processAllAvailable() if files <= 1 else _stop_after(first, max(1, files // 2))
-    first.stop()
+    crashing = _FailOnceAfter(history_loader.HistoryLoadBatch(table_path, "restart"), max(0, files // 2 - 1))
+    _run_until_failure(read_topic(spark, topic, stream=True, options={"maxFilesPerTrigger": "1"}).writeStream
+                       .foreachBatch(crashing).option("checkpointLocation", checkpoint)
+                       .trigger(availableNow=True).start())
     history_loader.run_history_loader(spark, topic, table_path, checkpoint, run="restart")
     return history_loader.loaded_history(spark, table_path)
 
 
-def _stop_after(query, batches: int) -> None:
-    import time
-    while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] < batches - 1):
-        time.sleep(0.2)
-
-
 # --- models -------------------------------------------------------------------------------
 
 def symbol_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
