@@ -134,14 +134,29 @@ def write_topic(messages: DataFrame, location: str, topic: str, key: Column | No
             "offset", F.coalesce(F.col("next_offset"), F.lit(0)) + F.col("offset_in_batch"))
     else:
         records = records.withColumn("offset", F.col("offset_in_batch"))
-    (records.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
-     .write.mode("append").parquet(location))
+    written = records.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType").persist()
+    try:
+        written.write.mode("append").parquet(location)
+        # The next free offset per partition, kept beside the data in a
+        # hidden folder so the next write never scans the topic itself.
+        marker = written.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+        marker.write.mode("append").parquet(f"{location.rstrip('/')}/{_OFFSETS}")
+    finally:
+        written.unpersist()
+
+
+_OFFSETS = "_offsets"
 
 
 def _next_offsets(spark: SparkSession, location: str) -> DataFrame | None:
-    """Next free offset per partition of an existing Parquet topic (one row per partition)."""
+    """Next free offset per partition of a Parquet topic, from its offset markers.
+
+    One row per topic partition, so the broadcast is bounded by the
+    partition count.
+    """
     try:
-        existing = spark.read.schema(MESSAGE_SCHEMA).parquet(location)
+        markers = spark.read.schema("partition int, next_offset bigint").parquet(
+            f"{location.rstrip('/')}/{_OFFSETS}")
     except Exception:
         return None
-    return existing.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+    return markers.groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
