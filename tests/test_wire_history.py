@@ -43,10 +43,11 @@ def test_json_is_plain_and_round_trips(spark):
 def test_broken_results(spark):
     # Made-up broken messages next to valid ones.
     vals = ['{"symbol":"A","windowEnd":1704150000000,"vwap":1.23456789}', '{}', '{"other":"x"}', None, '[]',
-            'null', 'free text', '{"symbol":"A","rawDataCount":"three"}', '{"symbol":"A","windowStart":{"a":1}}']
+            'null', 'free text', '{"symbol":"A","rawDataCount":"three"}', '{"symbol":"A","windowStart":{"a":1}}',
+            '{"symbol":"A","qtySum":"3.5"}', '{"symbol":"A","vwap":"1.2"}', '{"symbol":"A","ma":"10"}']
     recs = records_df(spark, vals)
     broken = sorted(r["offset"] for r in results.broken_results(recs).collect())
-    assert broken == [3, 4, 5, 6, 7, 8]
+    assert broken == [3, 4, 5, 6, 7, 8, 9, 10, 11]
     good = {r["offset"]: r for r in results.parse_results(recs).collect()}
     assert sorted(good) == [0, 1, 2]
     assert str(good[0]["vwap"]) == "1.234567" and good[1]["symbol"] == ""

@@ -45,6 +45,9 @@ _DECODE_SCHEMA = (
 )
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "allowNonNumericNumbers": "false",
                  "mode": "PERMISSIVE"}
+# Spark's JSON reader accepts numeric text for decimal fields; reading the two
+# decimal keys as doubles once more rejects text there, as the store does.
+_DECIMAL_TYPE_CHECK = "qtySum double, vwap double, _corrupt_record string"
 
 PARSED_COLUMNS = [
     "partition", "offset", "key_text", "symbol", "ma", "windowStart", "windowEnd", "rawDataCount",
@@ -90,14 +93,16 @@ def decode_results(records: DataFrame) -> DataFrame:
     """Add ``_r`` (decoded known keys) and ``broken`` to result-topic records."""
     text = F.col("value").cast("string")
     valid = F.is_valid_utf8(text)
-    fenced = F.inline(F.array(F.struct(F.from_json(text, _DECODE_SCHEMA, _JSON_OPTIONS).alias("_r"))))
+    fenced = F.inline(F.array(F.struct(
+        F.from_json(text, _DECODE_SCHEMA, _JSON_OPTIONS).alias("_r"),
+        F.from_json(text, _DECIMAL_TYPE_CHECK, _JSON_OPTIONS)["_corrupt_record"].isNotNull().alias("_text_decimal"))))
     decoded = records.select("*", utf8_text(F.col("value")).alias("value_text"), valid.alias("_utf8"),
                              fenced)
     r = F.col("_r")
     overflow = (r["vwap"].isNotNull() & truncate_to(r["vwap"], 6, "decimal(18,6)").isNull()) | (
         r["qtySum"].isNotNull() & truncate_to(r["qtySum"], 8, "decimal(18,8)").isNull())
     broken = (F.col("value").isNull() | ~F.coalesce(F.col("_utf8"), F.lit(False)) | r.isNull()
-              | r["_corrupt_record"].isNotNull() | overflow)
+              | r["_corrupt_record"].isNotNull() | F.coalesce(F.col("_text_decimal"), F.lit(False)) | overflow)
     return decoded.withColumn("broken", broken)
 
 
