@@ -260,3 +260,18 @@ def test_price_quantiles_within_rank_bounds(trades, rows):
         for q, col in ((0.01, "p01"), (0.5, "p50"), (0.99, "p99")):
             ranks = [i + 1 for i, x in enumerate(vals) if x == r[col]]
             assert any(abs(k - math.ceil(q * n)) <= max(1, 0.01 * n) for k in ranks)
+
+
+def test_chunked_previous_row_and_running_max_match_plain_windows(spark):
+    from pyspark.sql import Window
+    import random
+    rnd = random.Random(4)
+    rows = [(rnd.choice("AB"), t, rnd.randint(0, 50)) for t in rnd.sample(range(200), 120)]
+    df = spark.createDataFrame(rows, "k string, t bigint, v int")
+    chunk = F.floor(F.col("t") / 7)
+    got = analytics.with_previous(df, ["k"], "t", ["v"], chunk)
+    got = analytics.running_max(got, ["k"], "t", "v", chunk, "vmax")
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", "v", F.lag("t").over(w).alias("prev_t"), F.lag("v").over(w).alias("prev_v"),
+                     F.max("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("vmax"))
+    assert sorted(got.select("k", "t", "v", "prev_t", "prev_v", "vmax").collect()) == sorted(want.collect())

@@ -20,6 +20,43 @@ from tickwise.functions.timecols import (MS_PER_HOUR, MS_PER_MINUTE, epoch_secon
 STORE_TZ = "Europe/Copenhagen"
 
 
+DAY_MS = 86_400_000
+
+
+def with_previous(df: DataFrame, keys: list[str], order: str, cols: list[str], chunk: Column) -> DataFrame:
+    """Add ``prev_<c>`` for ``order`` and each of ``cols``: the previous row per ``keys`` in ``order``.
+
+    Rows are ordered within (keys, chunk) partitions, so no task holds a
+    key's whole history; the first row of a chunk takes the last row of the
+    key's previous non-empty chunk from a table with one row per chunk.
+    """
+    fields = [order, *cols]
+    x = df.withColumn("_chunk", chunk)
+    w = Window.partitionBy(*keys, "_chunk").orderBy(order)
+    x = x.select("*", F.lag(F.struct(*fields)).over(w).alias("_prev"))
+    lasts = x.groupBy(*keys, "_chunk").agg(F.max(F.struct(*fields)).alias("_last"))
+    carry = lasts.select(*keys, "_chunk", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk"))
+                         .alias("_carry"))
+    joined = x.join(carry, [*keys, "_chunk"], "left")
+    prev = F.when(F.col("_prev").isNotNull(), F.col("_prev")).otherwise(F.col("_carry"))
+    return joined.select(*df.columns, *[prev[c].alias(f"prev_{c}") for c in fields])
+
+
+def running_max(df: DataFrame, keys: list[str], order: str, value: str, chunk: Column, out: str) -> DataFrame:
+    """Add ``out``: the running maximum of ``value`` per ``keys`` in ``order`` (current row included).
+
+    Computed within (keys, chunk) partitions plus the maximum of earlier
+    chunks, so no task holds a key's whole history.
+    """
+    x = df.withColumn("_chunk", chunk)
+    inner = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    x = x.withColumn("_in", F.max(value).over(inner))
+    per_chunk = x.groupBy(*keys, "_chunk").agg(F.max(value).alias("_cmax"))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_chunk.select(*keys, "_chunk", F.max("_cmax").over(earlier).alias("_carry"))
+    return x.join(carry, [*keys, "_chunk"], "left").select(*df.columns, F.greatest("_in", "_carry").alias(out))
+
+
 def _priced() -> Column:
     return F.col("price").isNotNull() & F.col("quantity").isNotNull()
 
@@ -64,16 +101,16 @@ def trade_gaps(trades: DataFrame, min_gap_ms: int = 10_000) -> DataFrame:
 
     Gaps within one second are shorter than a second, so only the step from
     one occupied second's last trade to the next occupied second's first
-    trade can qualify; the search runs on per-second rows.
+    trade can qualify; the search runs on per-second rows, ordered per
+    symbol and UTC day with the previous day's last second carried in.
     """
     if min_gap_ms < 1000:
         raise ValueError("gaps shorter than a second need the per-trade form")
     secs = per_second(trades)
-    w = Window.partitionBy("symbol").orderBy("sec")
-    nxt = secs.select("symbol", F.col("last_ms").alias("gap_start_ms"),
-                      F.lead("first_ms").over(w).alias("gap_end_ms"))
-    return nxt.where(F.col("gap_end_ms") - F.col("gap_start_ms") > min_gap_ms).select(
-        "symbol", "gap_start_ms", "gap_end_ms", (F.col("gap_end_ms") - F.col("gap_start_ms")).alias("length_ms"))
+    prev = with_previous(secs, ["symbol"], "sec", ["last_ms"], F.floor(F.col("sec") / 86_400))
+    gaps = prev.where(F.col("first_ms") - F.col("prev_last_ms") > min_gap_ms)
+    return gaps.select("symbol", F.col("prev_last_ms").alias("gap_start_ms"), F.col("first_ms").alias("gap_end_ms"),
+                       (F.col("first_ms") - F.col("prev_last_ms")).alias("length_ms"))
 
 
 def trade_bursts(trades: DataFrame, gap_ms: int = 5000) -> DataFrame:
@@ -81,16 +118,19 @@ def trade_bursts(trades: DataFrame, gap_ms: int = 5000) -> DataFrame:
 
     This is a session window with a ``gap_ms`` gap. A burst never splits a
     second (gaps inside a second are below 1 s), so sessions are found on
-    per-second rows and their sums come from the per-second partials.
+    per-second rows: a second opens a burst when the gap from the previous
+    occupied second is at least ``gap_ms``, and every second belongs to the
+    latest burst opened at or before it (a chunked running maximum).
     """
     if gap_ms < 1000:
         raise ValueError("gaps shorter than a second need the per-trade form")
     secs = per_second(trades)
-    w = Window.partitionBy("symbol").orderBy("sec")
-    starts = secs.withColumn("_new", F.coalesce(
-        (F.col("first_ms") - F.lag("last_ms").over(w) >= gap_ms).cast("int"), F.lit(1)))
-    ids = starts.withColumn("_burst", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    bursts = ids.groupBy("symbol", "_burst").agg(
+    day = F.floor(F.col("sec") / 86_400)
+    prev = with_previous(secs, ["symbol"], "sec", ["last_ms"], day)
+    opens = prev.withColumn("_open", F.when(
+        F.col("prev_last_ms").isNull() | (F.col("first_ms") - F.col("prev_last_ms") >= gap_ms), F.col("sec")))
+    tagged = running_max(opens, ["symbol"], "sec", "_open", day, "_burst")
+    bursts = tagged.groupBy("symbol", "_burst").agg(
         F.min("first_ms").alias("start_ms"), F.max("last_ms").alias("_last"),
         F.sum("n").alias("trades"),
         F.coalesce(F.sum("qty"), F.lit(0)).cast(VOLUME).alias("qty_sum"),
@@ -182,17 +222,19 @@ def vwap_bands(trades: DataFrame, size_s: int = 10, slide_s: int = 1, width: flo
 
 
 def vwap_changes(vwap_rows: DataFrame) -> DataFrame:
-    """Change between consecutive VWAP windows of a symbol (a return series)."""
+    """Change between consecutive VWAP windows of a symbol (a return series).
+
+    Windows are ordered per symbol and UTC day; each day's first window
+    takes its predecessor from the symbol's previous day.
+    """
     rows = vwap_rows.where(F.col("vwap").isNotNull()).select("symbol", "window_end_ms", "vwap")
-    w = Window.partitionBy("symbol").orderBy("window_end_ms")
-    prev = rows.select("symbol", "window_end_ms", "vwap", F.lag("window_end_ms").over(w).alias("prev_end_ms"),
-                       F.lag("vwap").over(w).alias("_pv"))
+    prev = with_previous(rows, ["symbol"], "window_end_ms", ["vwap"], F.floor(F.col("window_end_ms") / DAY_MS))
     # decimal(37,8) operands keep the difference exact at 8 places.
-    change = (F.col("vwap").cast("decimal(37,8)") - F.col("_pv").cast("decimal(37,8)")).cast("decimal(38,8)")
-    return prev.where(F.col("prev_end_ms").isNotNull()).select(
-        "symbol", "window_end_ms", "prev_end_ms", change.alias("change"),
-        F.when(F.col("_pv") != 0, change.cast("double") / F.col("_pv").cast("double")).alias("ret"),
-        ((F.col("window_end_ms") - F.col("prev_end_ms")) / 1000).cast("bigint").alias("gap_s"))
+    change = (F.col("vwap").cast("decimal(37,8)") - F.col("prev_vwap").cast("decimal(37,8)")).cast("decimal(38,8)")
+    return prev.where(F.col("prev_window_end_ms").isNotNull()).select(
+        "symbol", "window_end_ms", F.col("prev_window_end_ms").alias("prev_end_ms"), change.alias("change"),
+        F.when(F.col("prev_vwap") != 0, change.cast("double") / F.col("prev_vwap").cast("double")).alias("ret"),
+        ((F.col("window_end_ms") - F.col("prev_window_end_ms")) / 1000).cast("bigint").alias("gap_s"))
 
 
 def _second_vwap(trades: DataFrame) -> DataFrame:
