@@ -350,24 +350,32 @@ def volume_anomalies(trades: DataFrame, lookback: int = 60, min_history: int = 1
     minutes, the traded ones give the sums and the rest only add to the
     count, which is the number of minutes since the symbol's first minute,
     capped at ``lookback``. A quiet minute has volume 0 and cannot be flagged.
+    Minutes are ordered per symbol and UTC day; each day also receives the
+    previous day's last ``lookback`` minutes, so no task holds a symbol's
+    whole history.
     """
     valid = trades.where(F.col("price").isNotNull() & (F.col("quantity") > 0))
     vol = valid.groupBy("symbol", _minute().alias("minute_ms")).agg(F.sum("quantity").cast(VOLUME).alias("vol"))
-    by_symbol = Window.partitionBy("symbol")
-    trailing = by_symbol.orderBy("minute_ms").rangeBetween(-lookback * MS_PER_MINUTE, -MS_PER_MINUTE)
+    firsts = vol.groupBy("symbol").agg(F.min("minute_ms").alias("_first"))
+    day = F.floor(F.col("minute_ms") / DAY_MS).cast("bigint")
+    tail = (F.col("minute_ms") - day * DAY_MS) >= DAY_MS - lookback * MS_PER_MINUTE
+    copies = vol.withColumn("_day", F.explode(F.when(tail, F.array(day, day + 1)).otherwise(F.array(day))))
+    copies = copies.withColumn("_own", F.col("_day") == day)
+    trailing = (Window.partitionBy("symbol", "_day").orderBy("minute_ms")
+                .rangeBetween(-lookback * MS_PER_MINUTE, -MS_PER_MINUTE))
     x = F.col("vol").cast("double")
-    first = F.min("minute_ms").over(by_symbol)
-    stats = vol.select(
-        "symbol", "minute_ms", "vol",
-        F.least(F.lit(lookback).cast("bigint"), ((F.col("minute_ms") - first) / MS_PER_MINUTE).cast("bigint"))
-        .alias("_n"),
+    stats = copies.select(
+        "symbol", "minute_ms", "vol", "_own",
         F.coalesce(F.sum(x).over(trailing), F.lit(0.0)).alias("_s"),
-        F.coalesce(F.sum(x * x).over(trailing), F.lit(0.0)).alias("_q"))
-    mean = F.col("_s") / F.col("_n")
-    var = F.greatest(F.col("_q") / F.col("_n") - mean * mean, F.lit(0.0))
+        F.coalesce(F.sum(x * x).over(trailing), F.lit(0.0)).alias("_q")).where("_own")
+    stats = stats.join(firsts, "symbol").withColumn("_n", F.least(
+        F.lit(lookback).cast("bigint"), ((F.col("minute_ms") - F.col("_first")) / MS_PER_MINUTE).cast("bigint")))
+    # try_divide: the count guard below may be evaluated after these.
+    mean = F.try_divide(F.col("_s"), F.col("_n"))
+    var = F.greatest(F.try_divide(F.col("_q"), F.col("_n")) - mean * mean, F.lit(0.0))
     out = stats.where(F.col("_n") >= min_history).select(
         "symbol", "minute_ms", "vol", mean.alias("mean"), F.sqrt(var).alias("stdev"))
-    z = (F.col("vol").cast("double") - F.col("mean")) / F.col("stdev")
+    z = F.try_divide(F.col("vol").cast("double") - F.col("mean"), F.col("stdev"))
     return out.where(F.col("stdev") > 0).withColumn("z", z).where(F.col("z") > z_limit)
 
 

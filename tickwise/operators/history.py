@@ -158,14 +158,19 @@ def series_by_minute(latest: DataFrame) -> DataFrame:
 
 
 def series_gaps(history: DataFrame) -> DataFrame:
-    """Runs of missing one-second window ends between stored ones, per symbol."""
+    """Runs of missing one-second window ends between stored ones, per symbol.
+
+    Window ends are ordered per symbol and UTC day; each day's first end
+    takes its predecessor from the symbol's previous stored day.
+    """
+    from tickwise.operators.analytics import with_previous
     ends = history.select("symbol", F.unix_micros("window_end").alias("_e")).distinct()
-    w = Window.partitionBy("symbol").orderBy("_e")
-    nxt = ends.withColumn("_n", F.lead("_e").over(w)).where(F.col("_n") - F.col("_e") > 1_000_000)
-    return nxt.select(
-        "symbol", F.timestamp_micros(F.col("_e") + 1_000_000).alias("gap_start"),
-        F.timestamp_micros(F.col("_n") - 1_000_000).alias("gap_end"),
-        (F.floor((F.col("_n") - F.col("_e")) / 1_000_000) - 1).cast("bigint").alias("missing"))
+    prev = with_previous(ends, ["symbol"], "_e", [], F.floor(F.col("_e") / 86_400_000_000))
+    gaps = prev.where(F.col("_e") - F.col("prev__e") > 1_000_000)
+    return gaps.select(
+        "symbol", F.timestamp_micros(F.col("prev__e") + 1_000_000).alias("gap_start"),
+        F.timestamp_micros(F.col("_e") - 1_000_000).alias("gap_end"),
+        (F.floor((F.col("_e") - F.col("prev__e")) / 1_000_000) - 1).cast("bigint").alias("missing"))
 
 
 def coverage_report(latest: DataFrame) -> DataFrame:
