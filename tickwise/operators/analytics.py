@@ -23,8 +23,9 @@ STORE_TZ = "Europe/Copenhagen"
 DAY_MS = 86_400_000
 
 
-def with_previous(df: DataFrame, keys: list[str], order: str, cols: list[str], chunk: Column) -> DataFrame:
-    """Add ``prev_<c>`` for ``order`` and each of ``cols``: the previous row per ``keys`` in ``order``.
+def with_previous(df: DataFrame, keys: list[str], order: str, cols: list[str], chunk: Column,
+                  prefix: str = "prev_") -> DataFrame:
+    """Add ``<prefix><c>`` for ``order`` and each of ``cols``: the previous row per ``keys`` in ``order``.
 
     Rows are ordered within (keys, chunk) partitions, so no task holds a
     key's whole history; the first row of a chunk takes the last row of the
@@ -39,7 +40,7 @@ def with_previous(df: DataFrame, keys: list[str], order: str, cols: list[str], c
                          .alias("_carry"))
     joined = x.join(carry, [*keys, "_chunk"], "left")
     prev = F.when(F.col("_prev").isNotNull(), F.col("_prev")).otherwise(F.col("_carry"))
-    return joined.select(*df.columns, *[prev[c].alias(f"prev_{c}") for c in fields])
+    return joined.select(*df.columns, *[prev[c].alias(f"{prefix}{c}") for c in fields])
 
 
 def running_max(df: DataFrame, keys: list[str], order: str, value: str, chunk: Column, out: str) -> DataFrame:

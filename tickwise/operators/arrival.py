@@ -70,18 +70,9 @@ def with_prior_max(trades: DataFrame, order: list[str] | None = None, value: str
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from there.
-
-    Used where one marked input feeds several plans (a scalar and the main
-    aggregation), so the frames are decoded and ordered only once. The files
-    live on the cluster's reliable checkpoint storage, so lost executors do
-    not force a recomputation from the raw topic.
-    """
-    from tickwise.session import run_folder
-    spark = df.sparkSession
-    path = f"{run_folder(spark, 'marked')}/trades"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Marked trades written once to the shared checkpoint folder, read by several plans."""
+    from tickwise.session import materialize as stage
+    return stage(df, "marked")
 
 
 def first_kept_start(prior_max: Column, size_s: int, threshold_ms: int) -> Column:

@@ -57,3 +57,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone")
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a new folder under the shared checkpoint root and read it back.
+
+    Cuts the lineage where one intermediate result feeds several passes
+    (a scalar and a main plan, or the iterations of a model fit), on storage
+    that survives the loss of executors.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
