@@ -346,6 +346,9 @@ def queries() -> dict[str, str]:
         "out_of_order_report": OUT_OF_ORDER_REPORT,
         "trade_bursts": TRADE_BURSTS,
         "revision_report": REVISION_REPORT,
+        "anchored_vwap": ANCHORED_VWAP,
+        "vwap_changes": VWAP_CHANGES,
+        "price_outliers": PRICE_OUTLIERS,
     }
 
 
@@ -364,3 +367,37 @@ SELECT c.symbol, c.window_start, c.rows, d.distinct_rows, c.first_count, c.last_
        CAST(l.vwap - f.vwap AS DECIMAL(19,6)) AS vwap_change
 FROM counts c JOIN dist d USING (symbol, window_start) JOIN latest l USING (symbol, window_start)
 JOIN firsts f USING (symbol, window_start)"""
+
+
+ANCHORED_VWAP = "WITH " + PARSED_TRADES_CTE + _UNITS_CTE + """,
+secs AS (
+  SELECT symbol, sec, CAST(timezone('Europe/Copenhagen', make_timestamptz(ts_ms * 1000)) AS DATE) AS day,
+         sum(qu::HUGEINT) AS q, sum(pu::HUGEINT * qu::HUGEINT) AS n
+  FROM units WHERE pu IS NOT NULL GROUP BY ALL
+),
+cum AS (
+  SELECT symbol, sec, day,
+         sum(q) OVER (PARTITION BY symbol, day ORDER BY sec) AS cq,
+         sum(n) OVER (PARTITION BY symbol, day ORDER BY sec) AS cn
+  FROM secs
+)
+SELECT symbol, sec, day, CAST(cq AS DECIMAL(38,0)) * CAST(0.00000001 AS DECIMAL(8,8)) AS cum_qty,
+       CAST(cn AS DECIMAL(38,0)) * CAST(0.0000000000000001 AS DECIMAL(16,16)) AS cum_notional,
+       """ + _vwap_from_units("cn", "cq") + """ AS anchored_vwap
+FROM cum"""
+
+VWAP_CHANGES = _window_rows(10, 1) + """,
+v AS (SELECT symbol, window_end_ms, vwap FROM rows WHERE vwap IS NOT NULL),
+l AS (SELECT symbol, window_end_ms, vwap, lag(window_end_ms) OVER w AS prev_end_ms, lag(vwap) OVER w AS pv
+      FROM v WINDOW w AS (PARTITION BY symbol ORDER BY window_end_ms))
+SELECT symbol, window_end_ms, prev_end_ms, CAST(vwap - pv AS DECIMAL(38,8)) AS change,
+       CASE WHEN pv <> 0 THEN CAST(vwap - pv AS DOUBLE) / CAST(pv AS DOUBLE) END AS ret,
+       (window_end_ms - prev_end_ms) // 1000 AS gap_s
+FROM l WHERE prev_end_ms IS NOT NULL"""
+
+PRICE_OUTLIERS = _window_rows(10, 1) + """
+SELECT t."partition", t."offset", t.symbol, t.ts_ms, t.price, r.vwap,
+       CAST(t.price - r.vwap AS DOUBLE) / CAST(r.vwap AS DOUBLE) AS deviation
+FROM trades t JOIN rows r
+  ON r.symbol = t.symbol AND r.window_end_ms = (t.ts_ms - ((t.ts_ms % 1000) + 1000) % 1000) + 1000
+WHERE t.price IS NOT NULL AND r.vwap > 0 AND abs(t.price - r.vwap) > 0.05 * r.vwap"""
