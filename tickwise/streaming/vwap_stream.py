@@ -99,7 +99,8 @@ class ExactVwapBatch:
             decoded.unpersist()
 
     def _process(self, spark: SparkSession, decoded: DataFrame, batch_id: int) -> None:
-        buckets = max(2, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # Arrival buckets for one micro-batch: as many as the cluster runs tasks.
+        buckets = max(2, spark.sparkContext.defaultParallelism)
         good = F.col("reason").isNull()
         stats = decoded.agg(
             F.count(F.when(~good, True)).alias("bad"),
