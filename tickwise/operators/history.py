@@ -69,11 +69,6 @@ def store_order(rows: DataFrame) -> DataFrame:
 
 def init_history(spark: SparkSession, path: str) -> None:
     """Create an empty history table at ``path`` unless one exists (never erases)."""
-    try:
-        spark.read.parquet(path)
-        return
-    except Exception:
-        pass
     spark.createDataFrame([], HISTORY_SCHEMA).write.mode("ignore").partitionBy("window_date").parquet(path)
 
 

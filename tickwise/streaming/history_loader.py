@@ -53,6 +53,7 @@ class HistoryLoadBatch:
 def run_history_loader(spark: SparkSession, topic_location: str, table_path: str, checkpoint: str,
                        run: str = "load", max_broken: int = 100, max_files_per_batch: int | None = 1):
     """Load everything available on the result topic, then stop (restartable)."""
+    history.init_history(spark, table_path)
     handler = HistoryLoadBatch(table_path, run, max_broken)
     options = {"maxFilesPerTrigger": str(max_files_per_batch)} if max_files_per_batch else None
     query = (read_topic(spark, topic_location, stream=True, options=options).writeStream
