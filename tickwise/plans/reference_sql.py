@@ -349,6 +349,10 @@ def queries() -> dict[str, str]:
         "anchored_vwap": ANCHORED_VWAP,
         "vwap_changes": VWAP_CHANGES,
         "price_outliers": PRICE_OUTLIERS,
+        "heavy_hitter_symbols": HEAVY_HITTER_SYMBOLS,
+        "dropped_trades": DROPPED_TRADES,
+        "trade_dedup": TRADE_DEDUP,
+        "window_partials": WINDOW_PARTIALS,
     }
 
 
@@ -401,3 +405,39 @@ SELECT t."partition", t."offset", t.symbol, t.ts_ms, t.price, r.vwap,
 FROM trades t JOIN rows r
   ON r.symbol = t.symbol AND r.window_end_ms = (t.ts_ms - ((t.ts_ms % 1000) + 1000) % 1000) + 1000
 WHERE t.price IS NOT NULL AND r.vwap > 0 AND abs(t.price - r.vwap) > 0.05 * r.vwap"""
+
+
+HEAVY_HITTER_SYMBOLS = "WITH " + PARSED_TRADES_CTE + """,
+c AS (SELECT ts_ms - ((ts_ms % 60000) + 60000) % 60000 AS minute_ms, symbol, count(*) AS est_count
+      FROM trades GROUP BY ALL),
+n AS (SELECT *, sum(est_count) OVER (PARTITION BY minute_ms) AS total FROM c)
+SELECT minute_ms, symbol, est_count FROM n WHERE est_count > 0.05 * total"""
+
+DROPPED_TRADES = "WITH p AS (" + ARRIVAL_PHASES + """)
+SELECT symbol, ts_ms - ((ts_ms % 60000) + 60000) % 60000 AS minute_ms, count(*) AS trades,
+       sum(late)::BIGINT AS late_pairs, sum(dropped)::BIGINT AS dropped_pairs,
+       count(*) FILTER (WHERE dropped = 10) AS fully_dropped
+FROM p GROUP BY ALL HAVING sum(late) > 0 OR sum(dropped) > 0"""
+
+TRADE_DEDUP = "WITH " + PARSED_TRADES_CTE + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, event_type, trade_id
+                               ORDER BY ingest_ms, "partition", "offset") AS rn
+  FROM trades WHERE trade_id > 0
+)
+SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1
+UNION ALL
+SELECT * FROM trades WHERE trade_id <= 0"""
+
+WINDOW_PARTIALS = "WITH " + PARSED_TRADES_CTE + _UNITS_CTE + """,
+w AS (
+  SELECT u.*, st AS start_s FROM units u, LATERAL (SELECT unnest(range(u.sec - 9, u.sec + 1)) AS st) x
+)
+SELECT "partition" AS slice, symbol, start_s * 1000 AS window_start_ms, (start_s + 10) * 1000 AS window_end_ms,
+       CAST(COALESCE(sum(pu::HUGEINT * qu::HUGEINT), 0) AS DECIMAL(38,0))
+         * CAST(0.0000000000000001 AS DECIMAL(16,16)) AS notional_sum,
+       CAST(COALESCE(sum(qu::HUGEINT), 0) AS DECIMAL(38,0)) * CAST(0.00000001 AS DECIMAL(8,8)) AS qty_sum,
+       count(*) AS trade_count, min(ts_ms) AS event_min_ms, max(ts_ms) AS event_max_ms,
+       min(ingest_ms) AS ingest_min_ms, max(ingest_ms) AS ingest_max_ms,
+       list_sort(list_distinct(list(sec))) AS secs
+FROM w GROUP BY ALL"""
