@@ -15,6 +15,8 @@ from tickwise.llm.personal_data import KINDS, fit_spans, in_order, listed, with_
 from tickwise.llm.quality import quality_report
 from tickwise.llm.source_mix import draw_copies
 from tickwise.llm.toxicity import OPERATING_POINT, fit, score_documents
+from tickwise.llm.warc import read_archives, write_archives
+from tickwise.session import run_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +63,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return quality_report(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "kept")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in a new shared folder, and list the records read back from them."""
+    folder = run_folder(spark, "archives")
+    write_archives(_table(spark, tables_dir, "pages"), folder)
+    return read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
