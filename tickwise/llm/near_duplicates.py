@@ -217,7 +217,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sizes = groups.groupBy("root").agg(
         F.greatest(F.ceil(F.count("*") / LIST_BLOCK), F.ceil(F.sum("n_shingles") / SET_BLOCK)).alias("parts"))
     members = _cells(groups.join(sizes, "root").select("root", "id", "parts"), F.col("parts")).drop("parts")
-    members = members.join(rows.where("doc_id is not null").withColumnRenamed("doc_id", "id"), "id")
+    # members grow with the corpus, so the texts are always dealt by id and never joined by broadcasting
+    members = members.hint("merge").join(rows.where("doc_id is not null").withColumnRenamed("doc_id", "id"), "id")
     links = components(_per_cell(members, "root", _confirmed(shingle_words, percent)), "first", "second")
 
     known = classes.select("digest", "id").join(links.withColumnRenamed("node", "id"), "id", "left").select(
