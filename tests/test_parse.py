@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tests.helpers import records_df
-from tickwise.operators import trades
+from tickwise.operators import results, trades
 
 FRAMES = [
     '{"e":"trade","E":5,"s":"AAA","t":7,"p":"1.50","q":"2","T":9,"m":true,"M":false}',
@@ -76,3 +78,23 @@ def test_bad_records_are_counted_while_parsing(spark):
     got = obs.get
     assert got["records"] == len(FRAMES)
     assert got["bad"] == len(FRAMES) - 5
+
+
+def test_malformed_frames_and_exact_numbers(spark):
+    """Frames invented for the test: each malformed one must be set aside, each long number kept whole."""
+    good = '{"e":"trade","E":1,"s":"A","t":1,"p":1234567890.12345678,"q":"1.5","T":12.9999999,"m":true,"M":true}'
+    bad = ["{'s':'A','p':'1'}", good + " junk", good + good, good + "," + good, "", "null", "[]", '{"s":"A"']
+    records = records_df(spark, [good, *bad]).unionByName(records_df(spark, [None]).withColumn(
+        "value", F.lit(bytearray(b'{"s":"\xff"}'))).withColumn("offset", F.lit(99).cast("long")))
+    trade = trades.parse_trades(records).collect()
+    assert [(str(t.price), t.trade_time_ms) for t in trade] == [("1234567890.12345678", 12)]
+    assert {r.reason for r in trades.bad_trade_frames(records).collect()} == {"json"}
+    assert trades.bad_trade_frames(records).count() == len(bad) + 1
+
+
+def test_malformed_results_are_broken(spark):
+    """Result messages invented for the test."""
+    values = ['{"symbol":"A","vwap":1.5}', '{"symbol":"A"} junk', "{'symbol':'A'}", '{"symbol":{"a":1}}', '{"symbol":5}',
+              '{"symbol":"A","vwap":"1.5"}', "{}"]
+    broken = {r.offset for r in results.broken_results(records_df(spark, values)).collect()}
+    assert broken == {1, 2, 3, 4, 5}

@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 TRADE_DECIMAL = "decimal(18,8)"
 
 
-def json_text(x: Column) -> Column:
-    """Field as text; NULL when the key is missing or JSON null."""
-    return x
+def one_json_value(text: Column) -> Column:
+    """``text`` as the only element of an array under the key ``x``; text after a first value makes this malformed."""
+    return F.concat(F.lit('{"x":['), text, F.lit("]}"))
+
+
+def exact_number(text: Column, field: Column, key: str) -> Column:
+    """A field's text with all digits of a long JSON number, which the decoder passes through a double."""
+    raw = F.regexp_extract(text, f'"{key}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = raw.try_cast("double") == field.try_cast("double")
+    return F.when((F.length(field) > 15) & same, raw).otherwise(field)
 
 
 def json_long(x: Column) -> Column:
@@ -28,7 +35,7 @@ def json_long(x: Column) -> Column:
     """
     return F.coalesce(
         x.try_cast("bigint"),
-        x.try_cast("decimal(38,6)").try_cast("bigint"),
+        x.try_cast("decimal(38,18)").try_cast("bigint"),
         F.when(x == F.lit("true"), F.lit(1).cast("bigint")),
         F.lit(0).cast("bigint"),
     )
@@ -42,12 +49,6 @@ def json_bool(x: Column) -> Column:
 def json_decimal(x: Column) -> Column:
     """Exact decimal of a number or numeric text, rounded half up to 8 places.
 
-    NULL when missing or null, and also when the text is not numeric or too
-    large; use :func:`bad_decimal` to tell those apart.
+    NULL when missing or null, and also when the text is not numeric or too large.
     """
     return x.try_cast(TRADE_DECIMAL)
-
-
-def bad_decimal(x: Column) -> Column:
-    """True when a present, non-null field cannot become a trade decimal."""
-    return x.isNotNull() & json_decimal(x).isNull()

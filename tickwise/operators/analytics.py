@@ -148,7 +148,7 @@ def price_outliers(trades: DataFrame, vwap_rows: DataFrame, threshold: str = "0.
     ref = vwap_rows.where(F.col("vwap") > 0).select("symbol", "window_end_ms", "vwap")
     diff = F.col("price").cast("decimal(30,8)") - F.col("vwap").cast("decimal(30,8)")
     joined = priced.join(ref, ["symbol", "window_end_ms"])
-    far = F.abs(diff) > F.lit(Decimal(threshold)) * F.col("vwap")
+    far = F.abs(diff) > F.lit(Decimal(threshold)) * F.col("vwap").cast("decimal(30,8)")
     return joined.where(far).select(
         "partition", "offset", "symbol", "ts_ms", "price", "vwap",
         (diff.cast("double") / F.col("vwap").cast("double")).alias("deviation"))
@@ -314,13 +314,19 @@ def approx_lag_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame
         F.col("_q")[2].alias("p99"))
 
 
-def approx_price_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate p1, median and p99 of trade price per symbol and minute."""
-    q = F.percentile_approx(F.col("price"), [0.01, 0.5, 0.99], accuracy)
-    return trades.where(F.col("price").isNotNull()).groupBy("symbol", _minute().alias("minute_ms")).agg(
-        F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        "symbol", "minute_ms", "n", F.col("_q")[0].cast("decimal(18,8)").alias("p01"),
-        F.col("_q")[1].cast("decimal(18,8)").alias("p50"), F.col("_q")[2].cast("decimal(18,8)").alias("p99"))
+def approx_price_quantiles(trades: DataFrame) -> DataFrame:
+    """p1, median and p99 of trade price per symbol and minute, each a price of that minute.
+
+    Trades are counted per price first, and the counts are added up in price order.
+    """
+    counts = trades.where(F.col("price").isNotNull()).groupBy("symbol", _minute().alias("minute_ms"), "price").agg(
+        F.count(F.lit(1)).alias("_n"))
+    minute = Window.partitionBy("symbol", "minute_ms")
+    upto = F.sum("_n").over(minute.orderBy("price").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.withColumn("_upto", upto).withColumn("_all", F.sum("_n").over(minute))
+    at = lambda q: F.min(F.when(F.col("_upto") >= F.ceil(F.col("_all") * F.lit(q)), F.col("price")))
+    return ranked.groupBy("symbol", "minute_ms").agg(
+        F.sum("_n").alias("n"), at(0.01).alias("p01"), at(0.5).alias("p50"), at(0.99).alias("p99"))
 
 
 def approx_distinct_trades(trades: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -368,12 +374,16 @@ def volume_anomalies(trades: DataFrame, lookback: int = 60, min_history: int = 1
     stats = copies.select(
         "symbol", "minute_ms", "vol", "_own",
         F.coalesce(F.sum(x).over(trailing), F.lit(0.0)).alias("_s"),
-        F.coalesce(F.sum(x * x).over(trailing), F.lit(0.0)).alias("_q")).where("_own")
+        F.coalesce(F.sum(x * x).over(trailing), F.lit(0.0)).alias("_q"),
+        F.min("vol").over(trailing).alias("_low"), F.max("vol").over(trailing).alias("_high"),
+        F.count("vol").over(trailing).alias("_traded")).where("_own")
     stats = stats.join(firsts, "symbol").withColumn("_n", F.least(
         F.lit(lookback).cast("bigint"), ((F.col("minute_ms") - F.col("_first")) / MS_PER_MINUTE).cast("bigint")))
     # try_divide: the count guard below may be evaluated after these.
     mean = F.try_divide(F.col("_s"), F.col("_n"))
-    var = F.greatest(F.try_divide(F.col("_q"), F.col("_n")) - mean * mean, F.lit(0.0))
+    # equal minutes have no spread, whatever the rounding of the sums below leaves
+    even = (F.col("_traded") == 0) | ((F.col("_traded") == F.col("_n")) & (F.col("_low") == F.col("_high")))
+    var = F.when(even, 0.0).otherwise(F.greatest(F.try_divide(F.col("_q"), F.col("_n")) - mean * mean, F.lit(0.0)))
     out = stats.where(F.col("_n") >= min_history).select(
         "symbol", "minute_ms", "vol", mean.alias("mean"), F.sqrt(var).alias("stdev"))
     z = F.try_divide(F.col("vol").cast("double") - F.col("mean"), F.col("stdev"))

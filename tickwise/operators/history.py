@@ -63,8 +63,8 @@ def results_to_history(results: DataFrame, tz: str = STORE_TZ) -> DataFrame:
 
 
 def store_order(rows: DataFrame) -> DataFrame:
-    """Cluster rows by partition day and sort them by symbol and window end."""
-    return rows.repartition("window_date").sortWithinPartitions("window_date", "symbol", "window_end")
+    """Range-partition rows by day, symbol and window end, and sort them so; a busy day spans several tasks."""
+    return rows.repartitionByRange("window_date", "symbol", "window_end").sortWithinPartitions("window_date", "symbol", "window_end")
 
 
 def init_history(spark: SparkSession, path: str) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.decimals import truncate_to
+from tickwise.functions.json_fields import one_json_value
 from tickwise.sources.topic import utf8_text
 
 # Result JSON keys in wire order, with the result column each one carries.
@@ -43,11 +44,12 @@ _DECODE_SCHEMA = (
     "eventTimeMax bigint, emitTime bigint, eventToEmitLatencyMs bigint, "
     "firstIngestToEmitLatencyMs bigint, lastIngestToEmitLatencyMs bigint, _corrupt_record string"
 )
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "allowNonNumericNumbers": "false",
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false",
                  "mode": "PERMISSIVE"}
 # Spark's JSON reader accepts numeric text for decimal fields; reading the two
-# decimal keys as doubles once more rejects text there, as the store does.
-_DECIMAL_TYPE_CHECK = "qtySum double, vwap double, _corrupt_record string"
+# decimal keys as doubles once more rejects text there, as the store does. This
+# second reading also rejects text after the object.
+_TYPE_CHECK = "x array<struct<qtySum: double, vwap: double>>, _corrupt_record string"
 
 PARSED_COLUMNS = [
     "partition", "offset", "key_text", "symbol", "ma", "windowStart", "windowEnd", "rawDataCount",
@@ -95,14 +97,17 @@ def decode_results(records: DataFrame) -> DataFrame:
     valid = F.is_valid_utf8(text)
     fenced = F.inline(F.array(F.struct(
         F.from_json(text, _DECODE_SCHEMA, _JSON_OPTIONS).alias("_r"),
-        F.from_json(text, _DECIMAL_TYPE_CHECK, _JSON_OPTIONS)["_corrupt_record"].isNotNull().alias("_text_decimal"))))
+        F.from_json(one_json_value(text), _TYPE_CHECK, _JSON_OPTIONS).alias("_checked"))))
     decoded = records.select("*", utf8_text(F.col("value")).alias("value_text"), valid.alias("_utf8"),
                              fenced)
     r = F.col("_r")
     overflow = (r["vwap"].isNotNull() & truncate_to(r["vwap"], 6, "decimal(18,6)").isNull()) | (
         r["qtySum"].isNotNull() & truncate_to(r["qtySum"], 8, "decimal(18,8)").isNull())
+    checked = F.col("_checked")
+    mistyped = (checked["_corrupt_record"].isNotNull() | (F.size(checked["x"]) != 1)
+                | (r["symbol"].isNotNull() & ~F.col("value_text").rlike(r'"symbol"\s*:\s*"')))
     broken = (F.col("value").isNull() | ~F.coalesce(F.col("_utf8"), F.lit(False)) | r.isNull()
-              | r["_corrupt_record"].isNotNull() | F.coalesce(F.col("_text_decimal"), F.lit(False)) | overflow)
+              | r["_corrupt_record"].isNotNull() | F.coalesce(mistyped, F.lit(True)) | overflow)
     return decoded.withColumn("broken", broken)
 
 

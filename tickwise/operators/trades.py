@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.json_fields import bad_decimal, json_bool, json_decimal, json_long
+from tickwise.functions.json_fields import exact_number, json_bool, json_decimal, json_long, one_json_value
 from tickwise.sources.topic import utf8_text
 
 # Frame keys in the order of FRAME_FIELDS below (case-sensitive).
@@ -21,10 +21,10 @@ FRAME_KEYS = ["e", "E", "s", "t", "p", "q", "T", "m", "M"]
 FRAME_FIELDS = ["event_type", "event_time", "symbol", "trade_id", "price", "quantity",
                 "trade_time", "buyer_maker", "ignore"]
 _CORRUPT = "_corrupt_record"
-_FRAME_SCHEMA = ", ".join(f"`{k}` string" for k in FRAME_KEYS) + f", {_CORRUPT} string"
-_RENAMED = "struct<" + ", ".join(f"{f}: string" for f in FRAME_FIELDS) + ", corrupt: string>"
+_FRAME_SCHEMA = "x array<struct<" + ", ".join(f"`{k}`: string" for k in FRAME_KEYS) + f">>, {_CORRUPT} string"
+_RENAMED = "struct<x: array<struct<" + ", ".join(f"{f}: string" for f in FRAME_FIELDS) + ">>, corrupt: string>"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "false",
-                 "mode": "PERMISSIVE"}
+                 "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 TRADE_COLUMNS = ["partition", "offset", "event_type", "event_time_ms", "symbol", "trade_id", "price",
                  "quantity", "trade_time_ms", "is_buyer_maker", "ignore_flag", "ts_ms", "ingest_ms"]
@@ -34,18 +34,8 @@ BAD_REASONS = ["null_value", "json", "decimal", "no_symbol"]
 
 
 def decode_frame(text: Column) -> Column:
-    """The frame's fields as a struct of JSON texts (NULL struct for empty input)."""
-    return F.from_json(text, _FRAME_SCHEMA, _JSON_OPTIONS).cast(_RENAMED)
-
-
-def bad_reason(text: Column, frame: Column) -> Column:
-    """First reason the frame cannot become a trade, NULL for a good frame."""
-    return (
-        F.when(text.isNull(), F.lit("null_value"))
-        .when(frame.isNull() | frame["corrupt"].isNotNull(), F.lit("json"))
-        .when(bad_decimal(frame["price"]) | bad_decimal(frame["quantity"]), F.lit("decimal"))
-        .when(frame["symbol"].isNull(), F.lit("no_symbol"))
-    )
+    """The frame as a struct: ``x``, an array with the fields as JSON texts, and ``corrupt``, set if it is malformed."""
+    return F.from_json(F.when(F.is_valid_utf8(text), one_json_value(text)), _FRAME_SCHEMA, _JSON_OPTIONS).cast(_RENAMED)
 
 
 def event_time(trade_time_ms: Column, event_time_ms: Column) -> Column:
@@ -83,13 +73,18 @@ def decode_records(records: DataFrame) -> DataFrame:
     derived = set(TRADE_COLUMNS[2:-1]) | {"reason", "_frame"}
     existing = [c for c in records.columns if c not in derived]
     value = F.col("value")
-    fenced = records.select(*existing, F.inline(F.array(F.struct(
-        decode_frame(value.cast("string")).alias("_frame")))))
+    text = value.cast("string")
+    decoded = records.select(*existing, F.inline(F.array(F.struct(decode_frame(text).alias("_decoded")))))
+    sole = F.when(F.col("_decoded.corrupt").isNull() & (F.size("_decoded.x") == 1), F.get("_decoded.x", F.lit(0)))
+    numbers = {f: exact_number(text, F.col(f"_sole.{f}"), k) for f, k in (("price", "p"), ("quantity", "q"))}
+    fields = F.struct(*(numbers.get(f, F.col(f"_sole.{f}")).alias(f) for f in FRAME_FIELDS))
+    fenced = decoded.withColumn("_sole", sole).select(*existing, F.inline(F.array(F.struct(
+        F.when(F.col("_sole").isNotNull(), fields).alias("_frame")))))
     typed = fenced.select("*", F.inline(F.array(F.struct(*trade_columns(F.col("_frame"))))))
     frame = F.col("_frame")
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(frame.isNull() | frame["corrupt"].isNotNull(), F.lit("json"))
+        .when(frame.isNull(), F.lit("json"))
         .when((frame["price"].isNotNull() & F.col("price").isNull())
               | (frame["quantity"].isNotNull() & F.col("quantity").isNull()), F.lit("decimal"))
         .when(frame["symbol"].isNull(), F.lit("no_symbol"))

@@ -42,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickwise-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
@@ -55,8 +57,10 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
-def session_time_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the session's file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def materialize(df, name: str):

@@ -14,6 +14,8 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.session import path_exists
+
 MESSAGE_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
     "timestamp timestamp, timestampType int"
@@ -154,9 +156,8 @@ def _next_offsets(spark: SparkSession, location: str) -> DataFrame | None:
     One row per topic partition, so the broadcast is bounded by the
     partition count.
     """
-    try:
-        markers = spark.read.schema("partition int, next_offset bigint").parquet(
-            f"{location.rstrip('/')}/{_OFFSETS}")
-    except Exception:
+    path = f"{location.rstrip('/')}/{_OFFSETS}"
+    if not path_exists(spark, path):
         return None
+    markers = spark.read.schema("partition int, next_offset bigint").parquet(path)
     return markers.groupBy("partition").agg(F.max("next_offset").alias("next_offset"))

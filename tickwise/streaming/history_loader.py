@@ -65,8 +65,5 @@ def run_history_loader(spark: SparkSession, topic_location: str, table_path: str
 
 def loaded_history(spark: SparkSession, table_path: str) -> DataFrame:
     """The history table's rows (batch sub-partitions hidden)."""
-    try:
-        rows = spark.read.option("basePath", table_path).parquet(f"{table_path.rstrip('/')}/window_date=*")
-    except Exception:
-        return spark.createDataFrame([], history.HISTORY_SCHEMA)
-    return rows.select(*history.HISTORY_COLUMNS)
+    return spark.read.schema(f"{history.HISTORY_SCHEMA}, batch string").parquet(table_path).select(
+        *history.HISTORY_COLUMNS)

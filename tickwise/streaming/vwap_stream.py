@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.decimals import NOTIONAL, VOLUME
 from tickwise.operators import arrival, results, trades, windows
+from tickwise.session import path_exists
 from tickwise.sources.topic import read_topic, spread, write_topic
 
 PARTIAL_SCHEMA = (
@@ -77,12 +78,10 @@ class ExactVwapBatch:
         empty = spark.createDataFrame([], PARTIAL_SCHEMA)
         if batch_id < 0:
             return empty, None
-        try:
-            mark = spark.read.parquet(f"{self.work_dir}/mark/batch={batch_id}").first()
-        except Exception:
-            return empty, None
+        # a missing or unreadable mark stops the job: without it, windows would restart from nothing
+        mark = spark.read.parquet(f"{self.work_dir}/mark/batch={batch_id}").first()
         open_path = f"{self.work_dir}/state/batch={batch_id}/closed=false"
-        state = spark.read.schema(PARTIAL_SCHEMA).parquet(open_path) if _exists(spark, open_path) else empty
+        state = spark.read.schema(PARTIAL_SCHEMA).parquet(open_path) if path_exists(spark, open_path) else empty
         return state, (mark["high_water_ms"] if mark else None)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -134,7 +133,7 @@ class ExactVwapBatch:
         closed_cond = F.col("window_end_ms") + F.lit(self.delay_ms + self.lateness_ms) <= horizon
         state_path = f"{self.work_dir}/state/batch={batch_id}"
         merged.withColumn("closed", closed_cond).write.mode("overwrite").partitionBy("closed").parquet(state_path)
-        closed = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{state_path}/closed=true") if _exists(
+        closed = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{state_path}/closed=true") if path_exists(
             spark, f"{state_path}/closed=true") else spark.createDataFrame([], PARTIAL_SCHEMA)
         closed = closed.withColumn("sec_filled", F.bit_count("sec_mask").cast("int"))
         final = windows.finalize(windows.gate(closed), ma=self.size_s)
@@ -149,13 +148,6 @@ class ExactVwapBatch:
             "overwrite").parquet(f"{self.work_dir}/mark/batch={batch_id}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the session's file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def run_exact_vwap(spark: SparkSession, topic_location: str, work_dir: str, result_topic: str | None = None,
                    lateness_ms: int = arrival.LATENESS_MS, max_files_per_batch: int | None = None) -> ExactVwapBatch:
     """Process everything available on the raw topic, then stop (restartable)."""
@@ -176,10 +168,10 @@ def skipped_bad_records(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def emitted_results(spark: SparkSession, work_dir: str) -> DataFrame:
     """All result rows the exact job has emitted so far."""
-    try:
-        rows = spark.read.parquet(f"{work_dir.rstrip('/')}/results")
-    except Exception:
+    path = f"{work_dir.rstrip('/')}/results"
+    if not path_exists(spark, path):
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _RESULT_TYPES))
+    rows = spark.read.parquet(path)
     return rows.select(*windows.RESULT_COLUMNS)
 
 
