@@ -98,20 +98,26 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
                         payload.alias("html"), F.sha2(payload, 256).alias("digest"))
     shared = (rows.where(F.octet_length("html") >= LEAST_SHARED).groupBy("digest")
               .agg(F.min("page_id").alias("first"), F.count("*").alias("pages")).where("pages > 1").drop("pages"))
-    marked = rows.join(shared, "digest", "left").withColumn(
-        "refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))).drop("first")
+    # revisits are marked by rows without a payload that are sorted before their page's, so payloads move once
+    marks = (rows.where(F.octet_length("html") >= LEAST_SHARED).select("page_id", "digest").distinct().join(shared, "digest")
+             .where(~F.col("page_id").eqNullSafe(F.col("first"))).select("page_id", "digest", F.col("first").alias("refers_to")))
+    marked = rows.unionByName(marks, allowMissingColumns=True)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards, done = _Shards(folder, file_bytes), []
+        shards, done, mark = _Shards(folder, file_bytes), [], None
         for batch in batches:
             for row in zip(*(batch.column(c) for c in ("page_id", "url", "html", "digest", "refers_to"))):
                 key, address, text, digest, refers_to = (v.as_py() for v in row)
+                if text is None:
+                    mark = (key, digest, refers_to)
+                    continue
+                refers_to = mark[2] if mark and mark[:2] == (key, digest) else None
                 done.append(shards.add(record(key, address, text.encode("utf-8"), digest, refers_to, date)))
         done.append(shards.close())
         if files := [d for d in done if d]:
             yield pa.RecordBatch.from_pylist(files)
 
-    order = ["page_id", "digest", "url"]
+    order = ["page_id", "digest", F.desc_nulls_last("refers_to"), "url"]
     manifest = marked.repartitionByRange("page_id", "digest").sortWithinPartitions(*order).mapInArrow(run, _MANIFEST)
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
