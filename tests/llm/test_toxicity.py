@@ -26,7 +26,8 @@ def labelled_rows(n, seed):
 
 def test_held_out_accuracy_and_odd_rows(spark):
     schema = "doc_id long, text string, lang string, toxic int"
-    network = fit(spark.createDataFrame(labelled_rows(2000, 1), schema))
+    known = spark.createDataFrame(labelled_rows(2000, 1), schema)
+    network = fit(known, known.select("doc_id", "toxic"))
     unseen = labelled_rows(500, 2)
     got = {r.doc_id: r for r in score_documents(spark.createDataFrame(unseen, schema), network).collect()}
     right = sum((got[i].score >= OPERATING_POINT) == bool(toxic) for i, _, _, toxic in unseen)
@@ -45,7 +46,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
 def test_fit_without_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int")
     docs = spark.createDataFrame([(1, "a b c", "en")], "doc_id long, text string, lang string")
-    assert 0 <= score_documents(docs, fit(empty)).first().score <= 1
+    assert 0 <= score_documents(docs, fit(empty, empty)).first().score <= 1
 
 
 def test_best_cut():

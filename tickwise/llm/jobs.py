@@ -39,7 +39,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out")
     labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    network = fit(docs.join(labels, "doc_id"))
+    network = fit(docs, labels)
     return score_documents(docs, network).select(
         "doc_id", held_out, "score", (F.col("score") >= OPERATING_POINT).cast("int").alias("predicted"))
 

@@ -131,16 +131,19 @@ def best_cut(outputs: np.ndarray, labels: np.ndarray) -> float:
     return float((outputs[k] + outputs[k + 1]) / 2) if k + 1 < len(outputs) else float(outputs[k])
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", lang: str | None = "lang") -> TextNetwork:
-    """Learn from ``TRAINING_TEXTS`` labelled texts at most, the smallest by hash; a quarter of them calibrates.
+def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
+        lang: str | None = "lang") -> TextNetwork:
+    """Learn from ``TRAINING_TEXTS`` labelled texts at most, drawn by a hash of their id; a quarter of them calibrates.
 
-    Rows without a label are left out. With fewer than two kinds of label every score is near their mean.
+    Rows without an id or a label are left out. With fewer than two kinds of label every score is near their mean.
     """
-    rows = (labelled.where(F.col(label).isNotNull())
-            .select(F.col(text).cast("string").alias("text"), F.col(label).cast("double").alias("label"),
-                    (F.col(lang) if lang else F.lit(None)).cast("string").alias("lang"))
+    drawn = (labels.select(F.col(doc_id).alias("__id"), F.col(label).cast("double").alias("label"))
+             .where("__id is not null and label is not null").orderBy(F.xxhash64("__id"), "__id", "label").limit(TRAINING_TEXTS))
+    rows = (docs.select(F.col(doc_id).alias("__id"), F.col(text).cast("string").alias("text"),
+                        (F.col(lang) if lang else F.lit(None)).cast("string").alias("lang"))
+            .join(F.broadcast(drawn), "__id").select("text", "label", "lang")  # as many rows as are learned from
             .mapInArrow(_hashed, "words binary, label double, lang string, draw long"))
-    sample = rows.orderBy("draw", "words").limit(TRAINING_TEXTS).toPandas()
+    sample = rows.limit(TRAINING_TEXTS).toPandas().sort_values(["draw", "label", "lang"], ignore_index=True)
     texts = [np.frombuffer(w, np.int32) for w in sample.words]
     labels = sample.label.to_numpy(np.float32)
     check = np.arange(len(texts)) % 4 == 3
