@@ -32,7 +32,7 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "a"), (3, "a"), (None, "é" * 200_000), (4, "x" * 10)]
     docs = spark.createDataFrame([(*r, "old") for r in rows], "doc_id long, text string, fingerprint string")
     got = add_fingerprints(docs, {"text": "fingerprint"}).collect()
-    assert len(got) == 6 and all(len(r.fingerprint.split(" ")) == 128 for r in got)
+    assert len(got) == 6 and all(len(r.fingerprint) == 512 for r in got)
     assert got[0].fingerprint == got[1].fingerprint != got[2].fingerprint == got[3].fingerprint
     assert add_fingerprints(docs.where(F.lit(False)), {"text": "fingerprint"}).count() == 0
     assert spark.range(1).select(likeness(F.lit(None), F.lit("a"))).first()[0] is None

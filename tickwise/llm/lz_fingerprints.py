@@ -18,8 +18,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.words import let
+
 BINS = 128
-_EMPTY = "-"
+_EMPTY = "0000"
 _SYMBOL = re.compile(r"\s?\S{1,6}|\s")
 
 
@@ -46,14 +48,14 @@ def phrases(text: str) -> list[str]:
 
 
 def fingerprint(text: str | None) -> str:
-    """One short minimum per bin, parted by spaces; a null text counts as empty, and all its bins are empty."""
+    """Four hexadecimal digits per bin, 0000 for an empty one; a null text counts as empty, and so are all its bins."""
     found = phrases(text or "")
     hashes = np.sort(np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)))
     bins, first = np.unique(hashes % np.uint64(BINS), return_index=True)
     minima = [_EMPTY] * BINS
     for b, least in zip(bins.tolist(), hashes[first].tolist()):
-        minima[b] = f"{least >> 8 & 0xFFFF:x}"
-    return " ".join(minima)
+        minima[b] = f"{max(least >> 8 & 0xFFFF, 1):04x}"
+    return "".join(minima)
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -61,12 +63,17 @@ def likeness(first: Column, second: Column) -> Column:
 
     Two fingerprints without phrases are alike (1); the result is null if either is null.
     """
-    compared = F.zip_with(F.split(first, " "), F.split(second, " "), lambda a, b: F.when(
-        (a == _EMPTY) & (b == _EMPTY), F.lit(None)).otherwise(a == b))
-    filled = F.size(F.filter(compared, lambda same: same.isNotNull()))
-    equal = F.size(F.filter(compared, lambda same: same))
-    return F.when(first.isNotNull() & second.isNotNull(),
-                  F.when(filled == 0, F.lit(1.0)).otherwise(F.try_divide(equal, filled)))
+    empty = F.unhex(F.lit(_EMPTY))
+    minimum = lambda digits, i: F.substring(digits, 2 * i + 1, 2)
+
+    def share(both: Column) -> Column:
+        filled = F.filter(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda i: (minimum(both["a"], i) != empty) | (minimum(both["b"], i) != empty))
+        equal = let(filled, lambda bins: F.struct(F.size(bins).alias("filled"), F.size(F.filter(
+            bins, lambda i: minimum(both["a"], i) == minimum(both["b"], i))).alias("equal")))
+        return let(equal, lambda n: F.when(n["filled"] == 0, F.lit(1.0)).otherwise(F.try_divide(n["equal"], n["filled"])))
+
+    digits = F.struct(F.unhex(first).alias("a"), F.unhex(second).alias("b"))
+    return F.when(first.isNotNull() & second.isNotNull(), let(digits, share))
 
 
 def add_fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
