@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.json_fields import json_decimal, json_long
-from tickwise.operators.trades import canonical_symbol, decode_frame, decode_records
+from tickwise.operators.trades import canonical_symbol, decode_frame, decode_records, sole_frame
 
 OFFSET_BLOCK = 100_000  # offsets per block when scanning a partition in order
 
@@ -22,7 +22,7 @@ def frame_quality_report(records: DataFrame) -> DataFrame:
     """
     decoded = decode_records(records.select("partition", "offset", "timestamp", "value"))
     frame = F.col("_frame")
-    is_object = frame.isNotNull() & frame["corrupt"].isNull() & F.col("value").isNotNull()
+    is_object = frame.isNotNull() & F.col("value").isNotNull()
     group = F.when(is_object, frame["symbol"])
     good = F.col("reason").isNull()
     typed = decoded.select(group.alias("symbol"), good.alias("_good"), F.col("value"),
@@ -97,10 +97,10 @@ def relay_reconnect_repeats(frames: DataFrame) -> DataFrame:
     The earliest copy of each frame text comes from a min-struct aggregate
     (map-side combined); repeats are the other copies of trade frames.
     """
-    decoded = frames.withColumn("_f", decode_frame(F.col("frame")))
-    trade = (F.col("_f").isNotNull() & F.col("_f")["corrupt"].isNull()
-             & (F.col("_f")["event_type"] == F.lit("trade")))
-    trades = decoded.where(trade).select("frame_seq", "connection", "frame")
+    # inline() parses each frame once, although the conditions use it several times
+    decoded = frames.select("frame_seq", "connection", "frame", F.inline(F.array(F.struct(
+        decode_frame(F.col("frame")).alias("_f")))))
+    trades = decoded.where(sole_frame(F.col("_f"))["event_type"] == F.lit("trade")).select("frame_seq", "connection", "frame")
     first = trades.groupBy("frame").agg(F.min(F.struct("frame_seq", "connection")).alias("_first"))
     return trades.join(first, "frame").where(F.col("frame_seq") > F.col("_first.frame_seq")).select(
         "frame_seq", "connection", F.col("_first.frame_seq").alias("first_seq"),

@@ -38,6 +38,11 @@ def decode_frame(text: Column) -> Column:
     return F.from_json(F.when(F.is_valid_utf8(text), one_json_value(text)), _FRAME_SCHEMA, _JSON_OPTIONS).cast(_RENAMED)
 
 
+def sole_frame(decoded: Column) -> Column:
+    """The fields of a :func:`decode_frame` result, NULL unless it is one well-formed object."""
+    return F.when(decoded["corrupt"].isNull() & (F.size(decoded["x"]) == 1), F.get(decoded["x"], F.lit(0)))
+
+
 def event_time(trade_time_ms: Column, event_time_ms: Column) -> Column:
     """Event time: the trade time when it is positive, else the event time."""
     return F.when(trade_time_ms > 0, trade_time_ms).otherwise(event_time_ms)
@@ -75,10 +80,9 @@ def decode_records(records: DataFrame) -> DataFrame:
     value = F.col("value")
     text = value.cast("string")
     decoded = records.select(*existing, F.inline(F.array(F.struct(decode_frame(text).alias("_decoded")))))
-    sole = F.when(F.col("_decoded.corrupt").isNull() & (F.size("_decoded.x") == 1), F.get("_decoded.x", F.lit(0)))
     numbers = {f: exact_number(text, F.col(f"_sole.{f}"), k) for f, k in (("price", "p"), ("quantity", "q"))}
     fields = F.struct(*(numbers.get(f, F.col(f"_sole.{f}")).alias(f) for f in FRAME_FIELDS))
-    fenced = decoded.withColumn("_sole", sole).select(*existing, F.inline(F.array(F.struct(
+    fenced = decoded.withColumn("_sole", sole_frame(F.col("_decoded"))).select(*existing, F.inline(F.array(F.struct(
         F.when(F.col("_sole").isNotNull(), fields).alias("_frame")))))
     typed = fenced.select("*", F.inline(F.array(F.struct(*trade_columns(F.col("_frame"))))))
     frame = F.col("_frame")
