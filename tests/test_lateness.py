@@ -6,6 +6,8 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.helpers import B, frame, records_df, trades_df
@@ -144,21 +146,32 @@ def test_replayed_stream_batch_changes_nothing(spark, tmp_path):
     assert once == again and len(once) > 0
 
 
-def test_revision_stream_matches_batch_revisions(spark, tmp_path):
-    from tickwise.streaming.revisions_stream import RevisionBatch, emitted_revisions
-    rows = made_up_stream(seed=21, n=300)
+def timed_records(spark, rows):
+    """Topic records of made-up trades, stamped with their arrival times."""
     order = sorted(rows, key=lambda r: (r[4], r[5], r[6]))
-    values = [frame(e="trade", s=r[0], t=i + 1, p=None if r[2] is None else str(r[2]), q=str(r[3]), T=r[1])
-              for i, r in enumerate(order)]
-    recs = records_df(spark, values)
+    recs = records_df(spark, [frame(e="trade", s=r[0], t=i + 1, p=None if r[2] is None else str(r[2]), q=str(r[3]),
+                                    T=r[1]) for i, r in enumerate(order)])
     stamp = F.create_map(*[v for i, r in enumerate(order) for v in (F.lit(i), F.lit(r[4]))])
-    recs = recs.withColumn("timestamp", F.timestamp_millis(stamp[F.col("offset")]))
-    work = str(tmp_path / "rev")
-    handler = RevisionBatch(work)
-    for i, (lo, hi) in enumerate([(0, 90), (90, 200), (200, 300)]):
-        handler(recs.where((F.col("offset") >= lo) & (F.col("offset") < hi)), i)
-    cols = ["symbol", "window_start_ms", "revision", "trade_count", "qty_sum", "vwap", "sec_filled",
-            "event_min_ms", "event_max_ms"]
-    streamed = sorted(emitted_revisions(spark, work).select(*cols).collect())
-    batch = sorted(arrival.late_revisions(trades.parse_trades(recs)).select(*cols).collect())
-    assert streamed == batch and len(batch) > 0
+    return recs.withColumn("timestamp", F.timestamp_millis(stamp[F.col("offset")]))
+
+
+def test_long_gated_windows_in_the_stream_match_the_batch(spark, tmp_path):
+    rows = [(s, B + (ts - B) * 12, p, q, ing - ts + B + (ts - B) * 12, part, off)
+            for s, ts, p, q, ing, part, off in made_up_stream(seed=21, n=200)]
+    recs = timed_records(spark, rows)
+    handler = vwap_stream.ExactVwapBatch(str(tmp_path / "w"), size_s=130, min_trades=20, min_volume=100, scale=2)
+    handler(recs.where("offset < 90"), 0)
+    handler(recs.where("offset >= 90"), 1)
+    cols = ["symbol", "window_start_ms", "trade_count", "qty_sum", "sec_filled"]
+    got = vwap_stream.emitted_results(spark, str(tmp_path / "w"))
+    whole = arrival.streamed_vwap(trades.parse_trades(recs), size_s=130)
+    want = whole.where("trade_count >= 20 and qty_sum >= 100")
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    assert 0 < got.count() < whole.count()
+    assert got.agg(F.max("sec_filled")).first()[0] > 20
+
+
+def test_missing_stream_state_is_an_error(spark, tmp_path):
+    recs = timed_records(spark, made_up_stream(seed=2, n=20))
+    with pytest.raises(AnalysisException):
+        vwap_stream.ExactVwapBatch(str(tmp_path / "w"))(recs, 1)

@@ -53,7 +53,7 @@ def test_latest_stream_reads_only_new_records(spark, tmp_path):
     old = spark.createDataFrame([(i, f"old{i}".encode()) for i in range(5)], "n int, value binary")
     write_topic(old.withColumn("timestamp", F.timestamp_millis(F.lit(1_000_000_000_000))), topic, "x",
                 order_by=["n"], partitions=1)
-    query = (read_topic(spark, topic, start="latest", stream=True).writeStream.format("memory")
+    query = (read_topic(spark, topic, start="latest", stream=True, start_folder=str(tmp_path / "job")).writeStream.format("memory")
              .queryName("latest_only").start())
     try:
         query.processAllAvailable()
@@ -64,3 +64,24 @@ def test_latest_stream_reads_only_new_records(spark, tmp_path):
         query.stop()
     got = sorted(bytes(r["value"]).decode() for r in spark.table("latest_only").collect())
     assert got == ["new0", "new1", "new2"]
+
+
+def test_latest_stream_keeps_records_added_while_stopped(spark, tmp_path):
+    topic, job, out = str(tmp_path / "live"), str(tmp_path / "job"), str(tmp_path / "out")
+
+    def send(*texts):
+        write_topic(spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "n int, value binary"),
+                    topic, "x", order_by=["n"], partitions=1)
+
+    def run():
+        (read_topic(spark, topic, start="latest", stream=True, start_folder=job).select("value_text").writeStream
+         .option("checkpointLocation", job).trigger(availableNow=True).start(out).awaitTermination())
+
+    send("old")
+    run()
+    send("while stopped")
+    run()
+    send("later")
+    run()
+    got = spark.read.schema("value_text string").parquet(out)
+    assert sorted(r[0] for r in got.collect()) == ["later", "while stopped"]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.decimals import NOTIONAL, VOLUME, vwap
 from tickwise.functions.timecols import (MS_PER_HOUR, MS_PER_MINUTE, epoch_second, floor_to, local_date,
                                          utc_hour)
+from tickwise.session import materialize
 
 STORE_TZ = "Europe/Copenhagen"
 
@@ -30,9 +31,10 @@ def with_previous(df: DataFrame, keys: list[str], order: str, cols: list[str], c
     Rows are ordered within (keys, chunk) partitions, so no task holds a
     key's whole history; the first row of a chunk takes the last row of the
     key's previous non-empty chunk from a table with one row per chunk.
+    ``df``, read twice, is written out first: what it derives from runs once.
     """
     fields = [order, *cols]
-    x = df.withColumn("_chunk", chunk)
+    x = materialize(df, "ordered").withColumn("_chunk", chunk)
     w = Window.partitionBy(*keys, "_chunk").orderBy(order)
     x = x.select("*", F.lag(F.struct(*fields)).over(w).alias("_prev"))
     lasts = x.groupBy(*keys, "_chunk").agg(F.max(F.struct(*fields)).alias("_last"))
@@ -47,9 +49,9 @@ def running_max(df: DataFrame, keys: list[str], order: str, value: str, chunk: C
     """Add ``out``: the running maximum of ``value`` per ``keys`` in ``order`` (current row included).
 
     Computed within (keys, chunk) partitions plus the maximum of earlier
-    chunks, so no task holds a key's whole history.
+    chunks, so no task holds a key's whole history. ``df`` is written out first.
     """
-    x = df.withColumn("_chunk", chunk)
+    x = materialize(df, "ordered").withColumn("_chunk", chunk)
     inner = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     x = x.withColumn("_in", F.max(value).over(inner))
     per_chunk = x.groupBy(*keys, "_chunk").agg(F.max(value).alias("_cmax"))
@@ -253,7 +255,7 @@ def realized_volatility(trades: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_returns"), F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("rv"))
 
 
-def ewma_vwap(trades: DataFrame, tau_s: float = 60.0, block_s: int = 36_000) -> DataFrame:
+def ewma_vwap(trades: DataFrame, tau_s: float = 60.0) -> DataFrame:
     """Exponentially smoothed per-second VWAP per symbol.
 
     ``e_1 = v_1`` and ``e_i = e_(i-1) + a_i (v_i - e_(i-1))`` with
@@ -262,10 +264,11 @@ def ewma_vwap(trades: DataFrame, tau_s: float = 60.0, block_s: int = 36_000) ->
     ``a_1 = 1``). Terms older than ``40 tau`` weigh below 1e-17 and vanish in
     double precision, so each row needs only a bounded look-back: seconds are
     cut into blocks, each block also receives the last ``40 tau`` of the
-    previous one, and a range window sums the weighted terms. No sequential
-    pass over a whole symbol is needed.
+    previous one, and a running sum adds the weighted terms. No sequential
+    pass over a whole symbol is needed. Blocks of ``300 tau`` keep the largest
+    weight, ``exp(340)``, well inside a double.
     """
-    horizon = int(40 * tau_s)
+    horizon, block_s = int(40 * tau_s), int(300 * tau_s)
     valid = trades.where(F.col("price").isNotNull() & (F.col("quantity") > 0))
     secs = valid.groupBy("symbol", epoch_second(F.col("ts_ms")).alias("second")).agg(
         (F.sum(F.col("price") * F.col("quantity")).cast("double") / F.sum("quantity").cast("double")).alias("v"))
@@ -278,7 +281,7 @@ def ewma_vwap(trades: DataFrame, tau_s: float = 60.0, block_s: int = 36_000) ->
     gap = F.col("second") - F.lag("second").over(order)
     a = F.when(gap.isNull() | (gap > horizon), F.lit(1.0)).otherwise(1 - F.exp(-gap / F.lit(tau_s)))
     weighted = rows.withColumn("_c", a * F.col("v") * F.exp((F.col("second") - base) / F.lit(tau_s)))
-    look = order.rangeBetween(-horizon, 0)
+    look = order.rowsBetween(Window.unboundedPreceding, 0)
     smoothed = weighted.withColumn("ewma", F.sum("_c").over(look) * F.exp(-(F.col("second") - base) / F.lit(tau_s)))
     return smoothed.where("_own").select("symbol", "second", "v", "ewma")
 
@@ -363,6 +366,7 @@ def volume_anomalies(trades: DataFrame, lookback: int = 60, min_history: int = 1
     """
     valid = trades.where(F.col("price").isNotNull() & (F.col("quantity") > 0))
     vol = valid.groupBy("symbol", _minute().alias("minute_ms")).agg(F.sum("quantity").cast(VOLUME).alias("vol"))
+    vol = materialize(vol, "minute_volumes")
     firsts = vol.groupBy("symbol").agg(F.min("minute_ms").alias("_first"))
     day = F.floor(F.col("minute_ms") / DAY_MS).cast("bigint")
     tail = (F.col("minute_ms") - day * DAY_MS) >= DAY_MS - lookback * MS_PER_MINUTE

@@ -6,21 +6,22 @@ largest event time (``ts_ms``) among trades that arrived before it; a
 ``end + delay <= M < end + delay + lateness`` and *dropped* after that.
 
 ``M`` is a running maximum over a global order. It is computed without a
-single-task window: arrivals are cut into buckets of about equal row counts
-(from approximate quantiles of the arrival time), the running maximum is
-taken inside each bucket, and each bucket adds the maximum of all earlier
-buckets from a table with one row per bucket, which is broadcast.
+single-task window: trades are first reduced to the largest event time per
+arrival millisecond, whose running maximum is taken per minute of arrival,
+with the maximum of all earlier minutes carried in. Trades themselves are
+only ordered within their millisecond.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.timecols import floor_div
 from tickwise.functions.decimals import NOTIONAL, VOLUME
-from tickwise.operators.windows import bit, finalize, gate, second_partials, window_partials
+from tickwise.operators.windows import (finalize, gate, second_partials, seconds_in, seconds_mask,
+                                        unite_masks, window_partials)
+from tickwise.session import materialize
 
 DELAY_MS = 2000      # watermark delay: out-of-orderness tolerated before a window fires
 LATENESS_MS = 1000   # allowed lateness after the first firing
@@ -28,51 +29,25 @@ SIZE_S = 10
 ARRIVAL = ["ingest_ms", "partition", "offset"]
 
 
-def arrival_cuts(arrivals: DataFrame, column: str = "ingest_ms", buckets: int | None = None) -> list[float]:
-    """Cut points splitting arrival times into buckets of about equal row counts.
-
-    ``arrivals`` only needs the arrival-time column, so cuts can come from the
-    raw topic's record timestamps without decoding a single frame.
-    """
-    spark = arrivals.sparkSession
-    n = buckets or max(2, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    probs = [i / n for i in range(1, n)]
-    cuts = arrivals.select(F.col(column).cast("double").alias("_k")).approxQuantile("_k", probs, 0.001)
-    return sorted({c for c in cuts if c is not None})
-
-
 def with_prior_max(trades: DataFrame, order: list[str] | None = None, value: str = "ts_ms",
-                   buckets: int | None = None, out: str = "prior_max_ms",
-                   cuts: list[float] | None = None) -> DataFrame:
+                   out: str = "prior_max_ms") -> DataFrame:
     """Add ``out``: the largest ``value`` over rows strictly earlier in ``order``.
 
-    NULL for the first row. ``order[0]`` must be numeric; ties on it are
-    broken by the remaining columns. Rows with equal ``order[0]`` always share
-    a bucket, so bucket order agrees with arrival order. ``cuts`` (see
-    :func:`arrival_cuts`) are computed from ``trades`` when not given.
+    NULL for the first row. ``order[0]`` is the arrival time in milliseconds;
+    ties on it are broken by the remaining columns. ``trades`` is read twice,
+    so it should be a stored or cached table.
     """
     order = order or ARRIVAL
     lead = order[0]
-    if cuts is None:
-        cuts = arrival_cuts(trades, lead, buckets)
-    splits = [float("-inf")] + list(cuts) + [float("inf")]
-    keyed = trades.withColumn("_k", F.col(lead).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_k", outputCol="_b",
-                          handleInvalid="keep").transform(keyed).withColumn("_bucket", F.col("_b").cast("int"))
-    in_bucket = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.withColumn("_prior_in", F.max(value).over(in_bucket))
-    per_bucket = bucketed.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_carry"))
-    # One row per bucket: the broadcast side is bounded by the bucket count.
-    joined = ranked.join(F.broadcast(carry), "_bucket", "left")
-    return joined.withColumn(out, F.greatest("_prior_in", "_carry")).drop("_k", "_b", "_bucket", "_prior_in", "_carry")
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Marked trades written once to the shared checkpoint folder, read by several plans."""
-    from tickwise.session import materialize as stage
-    return stage(df, "marked")
+    so_far = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    tops = trades.groupBy(lead).agg(F.max(value).alias("_top")).withColumn("_minute", floor_div(F.col(lead), 60_000))
+    carry = tops.groupBy("_minute").agg(F.max("_top").alias("_top")).select(
+        "_minute", F.max("_top").over(so_far(Window.orderBy("_minute"))).alias("_carry"))
+    marks = tops.withColumn("_in", F.max("_top").over(so_far(Window.partitionBy("_minute").orderBy(lead)))).join(
+        carry, "_minute").select(lead, F.greatest("_in", "_carry").alias("_before"))
+    within = so_far(Window.partitionBy(lead).orderBy(*order[1:]))
+    return trades.withColumn("_within", F.max(value).over(within)).join(marks, lead, "left").select(
+        *trades.columns, F.greatest("_within", "_before").alias(out))
 
 
 def first_kept_start(prior_max: Column, size_s: int, threshold_ms: int) -> Column:
@@ -98,14 +73,14 @@ def replay_windows(trades: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELA
 
 def streamed_vwap(trades: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELAY_MS,
                   lateness_ms: int = LATENESS_MS, clock: Column | None = None,
-                  prior_max: str | None = None, cuts: list[float] | None = None) -> DataFrame:
+                  prior_max: str | None = None) -> DataFrame:
     """Final results of the streaming VWAP job, replayed from a finite input.
 
     Windows are final once ``end + delay + lateness`` is at most the largest
     event time of the input; later windows are still open and absent.
     """
     if prior_max is None:
-        trades = materialize(with_prior_max(trades, cuts=cuts))
+        trades = materialize(with_prior_max(materialize(trades, "trades")), "marked_trades")
         prior_max = "prior_max_ms"
     windows = replay_windows(trades, size_s, delay_ms, lateness_ms, prior_max)
     horizon = trades.select(F.max("ts_ms")).scalar()
@@ -126,9 +101,9 @@ def window_phases(prior_max: Column, ts_ms: Column, size_s: int = SIZE_S, delay_
 
 
 def arrival_phases(trades: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELAY_MS,
-                   lateness_ms: int = LATENESS_MS, cuts: list[float] | None = None) -> DataFrame:
+                   lateness_ms: int = LATENESS_MS) -> DataFrame:
     """For each trade: the lag behind the high-water mark and its windows per phase."""
-    marked = with_prior_max(trades, cuts=cuts)
+    marked = with_prior_max(materialize(trades, "trades"))
     phases = window_phases(F.col("prior_max_ms"), F.col("ts_ms"), size_s, delay_ms, lateness_ms)
     return marked.select(
         "partition", "offset", "symbol", "ts_ms",
@@ -156,8 +131,7 @@ REVISION_COLUMNS = [
 
 
 def late_revisions(trades: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELAY_MS,
-                   lateness_ms: int = LATENESS_MS, clock: Column | None = None,
-                   cuts: list[float] | None = None) -> DataFrame:
+                   lateness_ms: int = LATENESS_MS, clock: Column | None = None) -> DataFrame:
     """Each window's on-time firing, then one cumulative revision per late pair.
 
     A window first fires when some trade arrives with ``M >= end + delay``;
@@ -172,7 +146,7 @@ def late_revisions(trades: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELA
     """
     if lateness_ms > 1000:
         raise ValueError("late revisions support a lateness of at most one slide (1 s)")
-    marked = materialize(with_prior_max(trades, cuts=cuts))
+    marked = materialize(with_prior_max(materialize(trades, "trades")), "marked_trades")
     m = F.col("prior_max_ms")
     keep = first_kept_start(m, size_s, delay_ms)
     per_second = second_partials(marked.withColumn("_keep_from", keep), keys=["_keep_from"])
@@ -197,7 +171,7 @@ def late_revisions(trades: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELA
         F.lit(1).cast("bigint").alias("trade_count"),
         F.col("ts_ms").alias("event_min_ms"), F.col("ts_ms").alias("event_max_ms"),
         F.col("ingest_ms").alias("ingest_min_ms"), F.col("ingest_ms").alias("ingest_max_ms"),
-        bit(sec - late_start / 1000).alias("sec_mask"))
+        seconds_mask(sec - late_start / 1000, size_s).alias("sec_mask"))
     first_rows = on_time.select(
         "symbol", "window_start_ms", "window_end_ms", F.lit(0).alias("_kind"),
         F.lit(None).cast("bigint").alias("_a1"), F.lit(None).cast("int").alias("_a2"),
@@ -216,7 +190,7 @@ def late_revisions(trades: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELA
         F.max("event_max_ms").over(w).alias("event_max_ms"),
         F.min("ingest_min_ms").over(w).alias("ingest_min_ms"),
         F.max("ingest_max_ms").over(w).alias("ingest_max_ms"),
-        F.bit_count(F.bit_or("sec_mask").over(w)).cast("int").alias("sec_filled"),
+        seconds_in(unite_masks(F.col("sec_mask"), size_s, over=w)).alias("sec_filled"),
     ).withColumn("notional_sum", F.coalesce("notional_sum", F.lit(0).cast(NOTIONAL))).withColumn(
         "qty_sum", F.coalesce("qty_sum", F.lit(0).cast(VOLUME)))
     return finalize(gate(cumulative), ma=size_s, clock=clock, extra=["revision"]).select(*REVISION_COLUMNS)

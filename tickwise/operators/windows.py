@@ -6,14 +6,14 @@ combined per (symbol, second) with map-side partial aggregation; each
 per-second row is then copied into its windows and combined again. The
 number of distinct seconds in a window (``sec_filled``) is the number of its
 per-second rows, or, where a second can contribute several rows, the
-population count of a bit mask of second offsets -- both plain hash
+population count of bit masks of second offsets -- both plain hash
 aggregates that stay in whole-stage code generation. A busy symbol is spread
 over many (symbol, second) and (symbol, window) keys, so no task holds it all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwise.functions.decimals import NOTIONAL, VOLUME, vwap
@@ -26,7 +26,7 @@ RESULT_COLUMNS = [
 ]
 PARTIAL_COLUMNS = ["notional_sum", "qty_sum", "trade_count", "event_min_ms", "event_max_ms",
                    "ingest_min_ms", "ingest_max_ms"]
-MASK_LIMIT_S = 63  # windows up to 63 s keep their seconds in one bigint mask
+MASK_S = 63  # seconds that one bigint of a mask holds
 
 
 def bit(offset: Column) -> Column:
@@ -34,6 +34,28 @@ def bit(offset: Column) -> Column:
     return F.pow(F.lit(2.0), offset).cast("bigint")
 
 
+def _mask_words(size_s: int) -> int:
+    return -(-size_s // MASK_S)
+
+
+def seconds_mask(offset: Column, size_s: int) -> Column:
+    """Mask of the second at ``offset`` in a window of ``size_s``: bigints of 63 seconds each."""
+    offset = offset.cast("bigint")
+    word, place = F.floor(offset / MASK_S), bit(F.pmod(offset, F.lit(MASK_S)))
+    return F.array(*[F.when(word == i, place).otherwise(F.lit(0).cast("bigint")) for i in range(_mask_words(size_s))])
+
+
+def unite_masks(mask: Column, size_s: int, over: WindowSpec | None = None) -> Column:
+    """The seconds set in any mask of a group, or of the rows of window ``over``."""
+    words = [F.bit_or(mask[i]) for i in range(_mask_words(size_s))]
+    return F.array(*[w.over(over) if over is not None else w for w in words])
+
+
+def seconds_in(mask: Column) -> Column:
+    """Number of seconds set in a mask."""
+    return F.aggregate(mask, F.lit(0), lambda n, word: n + F.bit_count(word))
+
+
 def _priced() -> Column:
     return F.col("price").isNotNull() & F.col("quantity").isNotNull()
 
@@ -77,10 +99,10 @@ def window_partials(per_second: DataFrame, size_s: int = 10, slide_s: int = 1, k
 
     Output: ``keys, symbol, window_start_ms, window_end_ms`` and the partial
     columns, plus ``sec_filled`` (and ``secs``, the ascending distinct
-    seconds, when ``with_secs``; ``sec_mask``, bit ``i`` set when second
-    ``start + i`` holds a trade, when ``with_mask``). When a second may hold
+    seconds, when ``with_secs``; ``sec_mask``, the seconds holding a trade
+    as a :func:`seconds_mask`, when ``with_mask``). When a second may hold
     several rows (``unique_seconds=False``), distinct seconds come from the
-    bit mask.
+    mask.
     """
     keep = F.col(keep_from_col) if keep_from_col else None
     exploded = per_second.withColumn("start_s", F.explode(window_starts(F.col("sec"), size_s, slide_s, keep)))
@@ -97,17 +119,14 @@ def window_partials(per_second: DataFrame, size_s: int = 10, slide_s: int = 1, k
         aggs.append(F.array_sort(F.collect_set("sec")).alias("secs"))
     use_mask = with_mask or not (unique_seconds or with_secs)
     if use_mask:
-        if size_s > MASK_LIMIT_S:
-            raise ValueError("windows over 63 s need one row per (symbol, second)")
-        offset = (F.col("sec") - F.col("start_s")).cast("int")
-        aggs.append(F.bit_or(bit(offset)).alias("sec_mask"))
+        aggs.append(unite_masks(seconds_mask(F.col("sec") - F.col("start_s"), size_s), size_s).alias("sec_mask"))
     elif not with_secs:
         aggs.append(F.count(F.lit(1)).cast("int").alias("sec_filled"))
     out = exploded.groupBy(*keys, "symbol", "start_s").agg(*aggs)
     if with_secs:
         out = out.withColumn("sec_filled", F.size("secs"))
     elif use_mask:
-        out = out.withColumn("sec_filled", F.bit_count("sec_mask").cast("int"))
+        out = out.withColumn("sec_filled", seconds_in(F.col("sec_mask")))
     return out.select(
         *keys, "symbol",
         (F.col("start_s") * 1000).alias("window_start_ms"),
@@ -166,8 +185,9 @@ def merge_partials(partials: DataFrame, size_s: int = 10, scale: int = 8) -> Dat
     Sums and counts add, extremes combine and the seconds unite (as a bit
     mask); windows with negative merged volume are omitted.
     """
-    offsets = F.transform("secs", lambda s: bit(s - F.col("window_start_ms") / 1000))
-    mask = F.aggregate(offsets, F.lit(0).cast("bigint"), lambda acc, x: acc.bitwiseOR(x))
+    none = F.array(*[F.lit(0).cast("bigint")] * _mask_words(size_s))
+    mask = F.aggregate("secs", none, lambda seen, s: F.zip_with(
+        seen, seconds_mask(s - F.col("window_start_ms") / 1000, size_s), lambda a, b: a.bitwiseOR(b)))
     merged = partials.withColumn("_mask", mask).groupBy("symbol", "window_start_ms", "window_end_ms").agg(
         F.sum("notional_sum").cast(NOTIONAL).alias("notional_sum"),
         F.sum("qty_sum").cast(VOLUME).alias("qty_sum"),
@@ -176,7 +196,7 @@ def merge_partials(partials: DataFrame, size_s: int = 10, scale: int = 8) -> Dat
         F.max("event_max_ms").alias("event_max_ms"),
         F.min("ingest_min_ms").alias("ingest_min_ms"),
         F.max("ingest_max_ms").alias("ingest_max_ms"),
-        F.bit_count(F.bit_or("_mask")).cast("int").alias("sec_filled"),
+        seconds_in(unite_masks(F.col("_mask"), size_s)).alias("sec_filled"),
     )
     return gate(merged).select(
         "symbol", "window_start_ms", "window_end_ms", "trade_count", "qty_sum",

@@ -9,11 +9,12 @@ folder under the session's shared checkpoint root.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import analytics, arrival, history, models, quality, results, trades, windows
-from tickwise.session import run_folder
+from tickwise.session import materialize, run_folder
 from tickwise.sources.topic import read_topic, write_topic
 from tickwise.streaming import history_loader, vwap_stream
 
@@ -159,15 +160,9 @@ def normalized_symbol_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- lateness ----------------------------------------------------------------------
 
-def arrival_cuts(spark: SparkSession, tables_dir: str) -> list[float]:
-    """Arrival-time bucket cuts from the raw topic's record timestamps (no decoding)."""
-    return arrival.arrival_cuts(trade_topic(spark, tables_dir).select(F.unix_millis("timestamp").alias("ingest_ms")))
-
-
 def sliding_vwap_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each window's on-time result (2 s watermark, late trades ignored)."""
-    return arrival.streamed_vwap(parsed_trades(spark, tables_dir), lateness_ms=0,
-                                 cuts=arrival_cuts(spark, tables_dir))
+    return arrival.streamed_vwap(parsed_trades(spark, tables_dir), lateness_ms=0)
 
 
 def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +172,7 @@ def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     window are never retracted, so consumers keep the latest by count.
     """
     work = run_folder(spark, "revisions")
-    revisions = arrival.late_revisions(parsed_trades(spark, tables_dir), cuts=arrival_cuts(spark, tables_dir))
+    revisions = arrival.late_revisions(parsed_trades(spark, tables_dir))
     revisions.write.mode("overwrite").parquet(f"{work}/revisions")
     rows = spark.read.parquet(f"{work}/revisions")
     write_topic(results.encode_results(rows, keep=["revision"]), f"{work}/result_topic", "vwap.results",
@@ -187,7 +182,7 @@ def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trade: lag behind the high-water mark and windows per phase."""
-    return arrival.arrival_phases(parsed_trades(spark, tables_dir), cuts=arrival_cuts(spark, tables_dir))
+    return arrival.arrival_phases(parsed_trades(spark, tables_dir))
 
 
 def dropped_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,7 +325,7 @@ def trade_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades priced more than 5% away from the VWAP of the window ending just after them."""
-    t = parsed_trades(spark, tables_dir)
+    t = materialize(parsed_trades(spark, tables_dir), "trades")
     return analytics.price_outliers(t, windows.sliding_vwap(t))
 
 
@@ -470,11 +465,15 @@ class _FailOnceAfter:
             raise RuntimeError(f"stopped after writing batch {batch_id}")
 
 
-def _run_until_failure(query) -> None:
+def _run_until_failure(query, crashing: _FailOnceAfter) -> None:
+    """Wait for the planned stop; any other failure, or none at all, is an error."""
     try:
         query.awaitTermination()
-    except Exception:
-        pass
+    except StreamingQueryException:
+        if not crashing.failed:
+            raise
+    if not crashing.failed:
+        raise RuntimeError("the query ended before its planned stop")
 
 
 def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -490,11 +489,11 @@ def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = table(spark, tables_dir, "trade_frames")
     slices = vwap_stream.replay_in_arrival_order(records, raw_topic, 2)
     next(slices)
-    crashing = _FailOnceAfter(vwap_stream.ExactVwapBatch(vwap_dir), 0)
+    crashing = _FailOnceAfter(vwap_stream.ExactVwapBatch(vwap_dir, topic=f"{work}/result_topic"), 0)
     _run_until_failure(read_topic(spark, raw_topic, stream=True).writeStream.foreachBatch(crashing)
-                       .option("checkpointLocation", f"{vwap_dir}/checkpoint").trigger(availableNow=True).start())
+                       .option("checkpointLocation", f"{vwap_dir}/checkpoint").trigger(availableNow=True).start(), crashing)
     for _ in slices:
-        vwap_stream.run_exact_vwap(spark, raw_topic, vwap_dir)
+        vwap_stream.run_exact_vwap(spark, raw_topic, vwap_dir, result_topic=f"{work}/result_topic")
     return vwap_stream.emitted_results(spark, vwap_dir)
 
 
@@ -535,7 +534,7 @@ def history_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     crashing = _FailOnceAfter(history_loader.HistoryLoadBatch(table_path, "restart"), max(0, files // 2 - 1))
     _run_until_failure(read_topic(spark, topic, stream=True, options={"maxFilesPerTrigger": "1"}).writeStream
                        .foreachBatch(crashing).option("checkpointLocation", checkpoint)
-                       .trigger(availableNow=True).start())
+                       .trigger(availableNow=True).start(), crashing)
     history_loader.run_history_loader(spark, topic, table_path, checkpoint, run="restart")
     return history_loader.loaded_history(spark, table_path)
 
@@ -544,15 +543,15 @@ def history_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def symbol_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monitoring tiers of symbols by trading profile."""
-    return models.symbol_clusters(parsed_trades(spark, tables_dir))
+    return models.symbol_clusters(materialize(parsed_trades(spark, tables_dir), "trades"))
 
 
 def vwap_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-window VWAP move predictions with a time-based hold-out."""
-    t = parsed_trades(spark, tables_dir)
+    t = materialize(parsed_trades(spark, tables_dir), "trades")
     return models.vwap_forecast(windows.sliding_vwap(t), t)
 
 
 def trade_side_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aggressor-side predictions for every priced trade with a time-based hold-out."""
-    return models.trade_side_classifier(parsed_trades(spark, tables_dir))
+    return models.trade_side_classifier(materialize(parsed_trades(spark, tables_dir), "trades"))

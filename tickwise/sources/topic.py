@@ -9,8 +9,6 @@ same way, in batch or as a stream.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,11 +51,15 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, location: str, start: str = "earliest", stream: bool = False,
-               max_records_per_batch: int | None = None, options: dict | None = None) -> DataFrame:
+               max_records_per_batch: int | None = None, options: dict | None = None,
+               start_folder: str | None = None) -> DataFrame:
     """Records of a topic with the message schema plus ``value_text``.
 
     ``start='earliest'`` reads every record; ``'latest'`` only records added
-    after the job starts. Nothing is parsed, trimmed or dropped.
+    after the job first starts. Nothing is parsed, trimmed or dropped. For a
+    Parquet topic, ``'latest'`` needs ``start_folder``, normally the job's
+    checkpoint folder: the start position is written there once, so records
+    added while the job is stopped arrive after its restart.
     """
     if start not in ("earliest", "latest"):
         raise ValueError("start must be 'earliest' or 'latest'")
@@ -83,14 +85,30 @@ def read_topic(spark: SparkSession, location: str, start: str = "earliest", stre
         else:
             df = spread(spark.read.parquet(location))
         if start == "latest":
-            # A Parquet topic has no broker offsets: records appended after the
-            # job starts are those whose topic timestamp is not earlier.
-            started = datetime.datetime.now(datetime.timezone.utc)
-            df = df.where(F.col("timestamp") >= F.lit(started))
+            if start_folder is None:
+                raise ValueError("start='latest' on a Parquet topic needs start_folder")
+            # One row per topic partition, so the broadcast is bounded by the partition count.
+            starts = F.broadcast(_start_offsets(spark, location, start_folder))
+            df = df.join(starts, "partition", "left").where(
+                F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
     return df.select("key", "value", "topic", "partition", "offset", "timestamp",
                      utf8_text(F.col("value")).alias("value_text"))
 
 
+def _start_offsets(spark: SparkSession, location: str, folder: str) -> DataFrame:
+    """First offset to read per partition: the topic's end when the job first started."""
+    path = f"{folder.rstrip('/')}/start_offsets"
+    schema = "partition int, start_offset bigint"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        if path_exists(spark, location):
+            present = spark.read.schema(MESSAGE_SCHEMA).parquet(location)
+            ends = present.groupBy("partition").agg((F.max("offset") + 1).alias("start_offset"))
+        else:
+            ends = spark.createDataFrame([], schema)
+        ends.write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_topic(messages: DataFrame, location: str, topic: str, key: Column | None = None,
                 order_by: list[str] | None = None, partitions: int | None = None,
                 options: dict | None = None) -> None:
@@ -116,7 +134,8 @@ def write_topic(messages: DataFrame, location: str, topic: str, key: Column | No
         servers, kafka_topic = kafka
         writer = (df.select("key", "value").write.format("kafka")
                   .option("kafka.bootstrap.servers", servers).option("topic", kafka_topic)
-                  .option("kafka.acks", "all").option("kafka.compression.type", "zstd"))
+                  .option("kafka.acks", "all").option("kafka.compression.type", "zstd")
+                  .option("kafka.linger.ms", "10").option("kafka.batch.size", "32768"))
         for k, v in (options or {}).items():
             writer = writer.option(k, v)
         writer.save()

@@ -30,7 +30,7 @@ from tickwise.sources.topic import read_topic, spread, write_topic
 PARTIAL_SCHEMA = (
     "symbol string, window_start_ms bigint, window_end_ms bigint, notional_sum decimal(38,16), "
     "qty_sum decimal(28,8), trade_count bigint, event_min_ms bigint, event_max_ms bigint, "
-    "ingest_min_ms bigint, ingest_max_ms bigint, sec_mask bigint"
+    "ingest_min_ms bigint, ingest_max_ms bigint, sec_mask array<bigint>"
 )
 
 
@@ -63,15 +63,23 @@ def watermarked_vwap(trade_stream: DataFrame, size: str = "10 seconds", slide: s
 
 
 class ExactVwapBatch:
-    """``foreachBatch`` handler of the exact streaming VWAP job."""
+    """``foreachBatch`` handler of the exact streaming VWAP job.
+
+    Windows below ``min_trades`` or ``min_volume`` are not emitted; ``scale``
+    is the number of places of the VWAP. ``producer_options`` go to the
+    result topic's Kafka writer.
+    """
 
     def __init__(self, work_dir: str, topic: str | None = None, size_s: int = arrival.SIZE_S,
-                 delay_ms: int = arrival.DELAY_MS, lateness_ms: int = arrival.LATENESS_MS):
+                 delay_ms: int = arrival.DELAY_MS, lateness_ms: int = arrival.LATENESS_MS,
+                 min_trades: int = 0, min_volume=0, scale: int = 8, producer_options: dict | None = None):
         self.work_dir = work_dir.rstrip("/")
         self.topic = topic
         self.size_s = size_s
         self.delay_ms = delay_ms
         self.lateness_ms = lateness_ms
+        self.min_trades, self.min_volume, self.scale = min_trades, min_volume, scale
+        self.producer_options = producer_options
         self.bad_counts: dict[int, int] = {}
 
     def _state(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, int | None]:
@@ -86,8 +94,8 @@ class ExactVwapBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Decode the micro-batch once; the bad count, the arrival cuts, the
-        # batch's largest event time and the windows all read this copy.
+        # Decode the micro-batch once; the bad count, the batch's largest
+        # event time and the windows all read this copy.
         records = spread(batch.select("partition", "offset", "timestamp", "value"))
         decoded = trades.decode_records(records).select(
             "partition", "offset", "reason", *trades.TRADE_COLUMNS[2:-1],
@@ -98,19 +106,14 @@ class ExactVwapBatch:
             decoded.unpersist()
 
     def _process(self, spark: SparkSession, decoded: DataFrame, batch_id: int) -> None:
-        # Arrival buckets for one micro-batch: as many as the cluster runs tasks.
-        buckets = max(2, spark.sparkContext.defaultParallelism)
         good = F.col("reason").isNull()
         stats = decoded.agg(
             F.count(F.when(~good, True)).alias("bad"),
-            F.max(F.when(good, F.col("ts_ms"))).alias("batch_max"),
-            F.percentile_approx(F.when(good, F.col("ingest_ms")), [i / buckets for i in range(1, buckets)], 1000)
-            .alias("cuts")).first()
+            F.max(F.when(good, F.col("ts_ms"))).alias("batch_max")).first()
         self.bad_counts[batch_id] = stats["bad"]
         parsed = decoded.where(good).drop("reason")
         carried, high_water = self._state(spark, batch_id - 1)
-        cuts = sorted({float(c) for c in (stats["cuts"] or [])})
-        marked = arrival.with_prior_max(parsed, cuts=cuts)
+        marked = arrival.with_prior_max(parsed)
         if high_water is not None:
             marked = marked.withColumn("prior_max_ms", F.greatest("prior_max_ms", F.lit(high_water)))
         keep = arrival.first_kept_start(F.col("prior_max_ms"), self.size_s, self.delay_ms + self.lateness_ms)
@@ -123,7 +126,7 @@ class ExactVwapBatch:
             F.sum("trade_count").alias("trade_count"),
             F.min("event_min_ms").alias("event_min_ms"), F.max("event_max_ms").alias("event_max_ms"),
             F.min("ingest_min_ms").alias("ingest_min_ms"), F.max("ingest_max_ms").alias("ingest_max_ms"),
-            F.bit_or("sec_mask").alias("sec_mask"))
+            windows.unite_masks(F.col("sec_mask"), self.size_s).alias("sec_mask"))
         batch_max = stats["batch_max"]
         marks = [m for m in (high_water, batch_max) if m is not None]
         new_mark = max(marks) if marks else None
@@ -135,13 +138,14 @@ class ExactVwapBatch:
         merged.withColumn("closed", closed_cond).write.mode("overwrite").partitionBy("closed").parquet(state_path)
         closed = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{state_path}/closed=true") if path_exists(
             spark, f"{state_path}/closed=true") else spark.createDataFrame([], PARTIAL_SCHEMA)
-        closed = closed.withColumn("sec_filled", F.bit_count("sec_mask").cast("int"))
-        final = windows.finalize(windows.gate(closed), ma=self.size_s)
+        closed = closed.withColumn("sec_filled", windows.seconds_in(F.col("sec_mask")))
+        final = windows.finalize(windows.gate(closed, self.min_trades, self.min_volume), ma=self.size_s,
+                                 scale=self.scale)
         final.write.mode("overwrite").parquet(f"{self.work_dir}/results/batch={batch_id}")
         if self.topic:
             emitted = spark.read.parquet(f"{self.work_dir}/results/batch={batch_id}")
             write_topic(results.encode_results(emitted), self.topic, "vwap.results", key=F.col("key"),
-                        order_by=["window_end_ms"])
+                        order_by=["window_end_ms"], options=self.producer_options)
         # The high-water mark carried to the next batch, and how many records
         # this batch skipped as bad.
         spark.createDataFrame([(new_mark, stats["bad"])], "high_water_ms bigint, bad_records bigint").write.mode(
@@ -149,9 +153,12 @@ class ExactVwapBatch:
 
 
 def run_exact_vwap(spark: SparkSession, topic_location: str, work_dir: str, result_topic: str | None = None,
-                   lateness_ms: int = arrival.LATENESS_MS, max_files_per_batch: int | None = None) -> ExactVwapBatch:
-    """Process everything available on the raw topic, then stop (restartable)."""
-    handler = ExactVwapBatch(work_dir, topic=result_topic, lateness_ms=lateness_ms)
+                   max_files_per_batch: int | None = None, **settings) -> ExactVwapBatch:
+    """Process everything available on the raw topic, then stop (restartable).
+
+    ``settings`` are those of :class:`ExactVwapBatch`.
+    """
+    handler = ExactVwapBatch(work_dir, topic=result_topic, **settings)
     options = {"maxFilesPerTrigger": str(max_files_per_batch)} if max_files_per_batch else None
     query = (read_topic(spark, topic_location, stream=True, options=options).writeStream
              .foreachBatch(handler)
