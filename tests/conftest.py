@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from tickwise.session import build_session
 
-TABLES = ["trade_frames", "relay_frames", "result_records", "vwap_history"]
+TABLES = ["trade_frames", "relay_frames", "result_records", "vwap_history", "reference_symbols"]
 
 
 def data_dir(name: str) -> str:

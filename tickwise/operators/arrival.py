@@ -123,6 +123,49 @@ def dropped_trades(phases: DataFrame, size_s: int = SIZE_S) -> DataFrame:
         .where((F.col("late_pairs") > 0) | (F.col("dropped_pairs") > 0)))
 
 
+WAITS_S = (0, 1, 2, 3, 5, 10, 30, 60, 300, 600)
+
+
+def lateness_what_if(trades: DataFrame, waits_s: tuple[int, ...] = WAITS_S, size_s: int = SIZE_S) -> DataFrame:
+    """What a streaming job would lose if it closed windows ``wait_s`` seconds after their end.
+
+    Per waiting time: all (trade, window) pairs and the dropped ones, trades and
+    windows that lose a pair, and those that lose all. A window loses a pair if
+    its latest mark has passed its closing time, and all if its earliest one has.
+    """
+    marked = materialize(with_prior_max(materialize(trades, "trades")), "marked_trades")
+    sec, mark = floor_div(F.col("ts_ms"), 1000), F.col("prior_max_ms")
+    names = ["pairs", "dropped_pairs", "trades_hit", "trades_lost", "windows_hit", "windows_lost"]
+
+    def totals(df: DataFrame, counts) -> DataFrame:
+        """One row per waiting time from a single aggregate; ``counts(wait_s)`` gives the values to add up."""
+        sums = df.agg(*[F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(f"{name}_{wait}")
+                        for wait in waits_s for name, value in zip(names, counts(wait))])
+        return sums.select(F.inline(F.array(*[
+            F.struct(F.lit(wait).alias("wait_s"), *[F.col(f"{name}_{wait}").alias(name) for name in names])
+            for wait in waits_s])))
+
+    none = F.lit(0)
+
+    def of_trades(wait: int) -> list[Column]:
+        late = F.coalesce(floor_div(mark - 1000 * wait, 1000) - sec, none)
+        lost = F.least(F.greatest(late, none), F.lit(size_s))
+        return [F.lit(size_s), lost, (lost > 0).cast("int"), (lost == size_s).cast("int"), none, none]
+
+    def of_windows(wait: int) -> list[Column]:
+        closing = F.col("_end") * 1000 + 1000 * wait
+        passed = lambda c: F.coalesce((F.col(c) >= closing).cast("int"), none)
+        return [none, none, none, none, passed("_latest"), passed("_earliest")]
+
+    first_arrival = F.lit(-2**62).cast("bigint")  # before every closing time
+    seconds = marked.groupBy("symbol", sec.alias("_sec")).agg(
+        F.max(mark).alias("_latest"), F.min(F.coalesce(mark, first_arrival)).alias("_earliest"))
+    windows = seconds.withColumn("_end", F.explode(F.sequence(F.col("_sec") + 1, F.col("_sec") + size_s))).groupBy(
+        "symbol", "_end").agg(F.max("_latest").alias("_latest"), F.min("_earliest").alias("_earliest"))
+    return totals(marked, of_trades).unionByName(totals(windows, of_windows)).groupBy("wait_s").agg(
+        *[F.sum(name).alias(name) for name in names])
+
+
 REVISION_COLUMNS = [
     "symbol", "ma", "window_start_ms", "window_end_ms", "revision", "trade_count", "qty_sum", "vwap",
     "sec_filled", "event_min_ms", "event_max_ms", "emit_ms", "event_latency_ms",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.decimals import truncate_to
 from tickwise.functions.timecols import local_date, ms_to_ts, utc_trunc_ts, MS_PER_HOUR, MS_PER_MINUTE
+from tickwise.session import materialize, path_exists
 
 STORE_TZ = "Europe/Copenhagen"  # the store's server zone decides the partition day
 
@@ -72,6 +73,23 @@ def init_history(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], HISTORY_SCHEMA).write.mode("ignore").partitionBy("window_date").parquet(path)
 
 
+def open_history(spark: SparkSession, folder: str, reset: bool = False) -> str:
+    """The path of the history table kept in ``folder``, created if there is none.
+
+    ``reset`` starts again with an empty table. It gets a path of its own, so
+    running queries can finish on the old one, whose files stay until their
+    owner removes them.
+    """
+    log = f"{folder.rstrip('/')}/versions"
+    versions = spark.read.schema("version int").parquet(log) if path_exists(spark, log) else None
+    version = (versions.agg(F.max("version")).first()[0] or 0) if versions else 0
+    if reset or not version:
+        version += 1
+        init_history(spark, f"{folder.rstrip('/')}/table-{version}")
+        spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(log)
+    return f"{folder.rstrip('/')}/table-{version}"
+
+
 def write_history(rows: DataFrame, path: str, replace_partitions: bool = False) -> None:
     """Append rows to the history table, or replace the day partitions they cover."""
     writer = store_order(rows.select(*HISTORY_COLUMNS)).write.partitionBy("window_date")
@@ -113,6 +131,36 @@ def upsert(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return latest_per_window(existing.select(*HISTORY_COLUMNS).unionByName(incoming.select(*HISTORY_COLUMNS)))
 
 
+def corrections(streamed: DataFrame, complete: DataFrame) -> DataFrame:
+    """What to change in streamed VWAP results so that they equal those over all trades.
+
+    One row per window whose trade count differs, with the ``action`` (``add``,
+    ``remove`` or ``replace``), the streamed figures and the complete ones.
+    """
+    key = ["symbol", "window_start_ms", "window_end_ms"]
+    old = streamed.select(*key, F.col("trade_count").alias("stream_count"), F.col("vwap").alias("stream_vwap"))
+    new = complete.select(*key, "trade_count", "qty_sum", "vwap", "sec_filled")
+    action = (F.when(F.col("stream_count").isNull(), "add").when(F.col("trade_count").isNull(), "remove")
+              .otherwise("replace"))
+    return old.join(new, key, "full_outer").where(~F.col("stream_count").eqNullSafe(F.col("trade_count"))).select(
+        *key, action.alias("action"), "stream_count", "stream_vwap", "trade_count", "qty_sum", "vwap", "sec_filled")
+
+
+def correct_history(changes: DataFrame, complete: DataFrame, path: str, tz: str = STORE_TZ) -> None:
+    """Apply :func:`corrections` to the history table at ``path``; only days with corrections are rewritten.
+
+    ``complete`` holds the full result rows. A day whose every window is to be removed is left as it is.
+    """
+    spark = changes.sparkSession
+    new = results_to_history(complete.join(changes.where("action <> 'remove'"), ["symbol", "window_start_ms"],
+                                           "left_semi"), tz)
+    windows = changes.select("symbol", ms_to_ts(F.col("window_start_ms")).alias("window_start"),
+                             local_date(spark, ms_to_ts(F.col("window_end_ms")), tz).alias("window_date"))
+    kept = (read_history(spark, path).join(windows.select("window_date").distinct(), "window_date", "left_semi")
+            .join(windows, ["symbol", "window_start"], "left_anti"))
+    write_history(materialize(kept.select(*HISTORY_COLUMNS).unionByName(new), "corrected"), path, replace_partitions=True)
+
+
 def vwap_series(history: DataFrame, symbol: str | None = None, start=None, end=None,
                 tz: str = STORE_TZ) -> DataFrame:
     """One symbol's stored series with ``window_end`` in ``[start, end)``, in time order.
@@ -244,8 +292,8 @@ def topic_diff(history_latest: DataFrame, topic_latest: DataFrame) -> DataFrame:
     hb, tb = bounds(history_latest), bounds(topic_latest)
     lo = F.greatest(hb.select("lo").scalar(), tb.select("lo").scalar())
     hi = F.least(hb.select("hi").scalar(), tb.select("hi").scalar())
-    both = h.join(t, ["symbol", "window_end"], "full_outer").where(
-        (F.col("window_end") >= lo) & (F.col("window_end") <= hi))
+    shared = F.col("window_end").between(lo, hi)
+    both = h.where(shared).join(t.where(shared), ["symbol", "window_end"], "full_outer")
     side = (F.when(F.col("t_vwap").isNull() & F.col("t_rawDataCount").isNull(), F.lit("history_only"))
             .when(F.col("h_vwap").isNull() & F.col("h_rawDataCount").isNull(), F.lit("topic_only"))
             .when(~F.col("h_vwap").eqNullSafe(F.col("t_vwap")) | ~F.col("h_qtySum").eqNullSafe(F.col("t_qtySum"))

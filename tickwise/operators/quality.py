@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.json_fields import json_decimal, json_long
+from tickwise.operators.analytics import with_previous
 from tickwise.operators.trades import canonical_symbol, decode_frame, decode_records, sole_frame
 
 OFFSET_BLOCK = 100_000  # offsets per block when scanning a partition in order
+TRADE_ID_BLOCK = 1_000_000  # trade ids per block when scanning an instrument in order
 
 
 def frame_quality_report(records: DataFrame) -> DataFrame:
@@ -48,24 +50,39 @@ def frame_quality_report(records: DataFrame) -> DataFrame:
         F.sum("non_canonical").cast("bigint").alias("non_canonical"))
 
 
-def offset_gaps(records: DataFrame) -> DataFrame:
+def offset_gaps(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Per topic partition: offset range, record count, missing offsets and gap runs.
 
-    A gap run ends just before a present offset whose predecessor is absent;
-    those are found with an anti-join of offsets against offsets + 1, which
-    spreads over all offsets instead of ordering a partition in one task.
+    Gaps are counted in order within blocks of offsets; a block that doesn't
+    start right after the end of the partition's block before adds one more.
     """
-    offs = records.select("topic", "partition", "offset").distinct()
-    stats = offs.groupBy("topic", "partition").agg(
-        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
-        F.count(F.lit(1)).alias("records"))
-    succ = offs.select("topic", "partition", (F.col("offset") + 1).alias("offset"))
-    run_starts = offs.join(succ, ["topic", "partition", "offset"], "left_anti").groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("_starts"))
-    return stats.join(run_starts, ["topic", "partition"], "left").select(
-        "topic", "partition", "first_offset", "last_offset", "records",
-        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")).alias("missing"),
-        (F.coalesce("_starts", F.lit(1)) - 1).cast("bigint").alias("gaps"))
+    keys = ["topic", "partition"]
+    within = Window.partitionBy(*keys, "_blk").orderBy("offset")
+    offs = records.select(*keys, "offset", F.floor(F.col("offset") / block).alias("_blk"))
+    step = F.col("offset") - F.lag("offset").over(within)
+    blocks = offs.withColumn("_step", step).groupBy(*keys, "_blk").agg(
+        F.min("offset").alias("_low"), F.max("offset").alias("_high"), F.count("*").alias("_n"),
+        F.count(F.when(F.col("_step") > 1, True)).alias("_gaps"))
+    before = F.lag("_high").over(Window.partitionBy(*keys).orderBy("_blk"))
+    return blocks.withColumn("_jump", (F.col("_low") - before > 1).cast("long")).groupBy(*keys).agg(
+        F.min("_low").alias("first_offset"), F.max("_high").alias("last_offset"), F.sum("_n").alias("records"),
+        (F.max("_high") - F.min("_low") + 1 - F.sum("_n")).alias("missing"),
+        (F.sum("_gaps") + F.coalesce(F.sum("_jump"), F.lit(0))).cast("bigint").alias("gaps"))
+
+
+def missed_trades(trades: DataFrame, block: int = TRADE_ID_BLOCK) -> DataFrame:
+    """Ranges of trade ids that an instrument lacks between its lowest and highest id.
+
+    An exchange numbers an instrument's trades without gaps, whatever the
+    spelling of its symbol. ``before_ms`` and ``after_ms`` are the times of the
+    trades on either side, to ask the exchange for what lies between.
+    """
+    ids = trades.where("trade_id > 0").withColumn("instrument", canonical_symbol(F.col("symbol"))).where(
+        "instrument <> ''").groupBy("instrument", "trade_id").agg(F.min("ts_ms").alias("after_ms"))
+    prev = with_previous(ids, ["instrument"], "trade_id", ["after_ms"], F.floor(F.col("trade_id") / block))
+    return prev.where("trade_id - prev_trade_id > 1").select(
+        "instrument", (F.col("prev_trade_id") + 1).alias("first_missing"), (F.col("trade_id") - 1).alias("last_missing"),
+        (F.col("trade_id") - F.col("prev_trade_id") - 1).alias("missing"), F.col("prev_after_ms").alias("before_ms"), "after_ms")
 
 
 def out_of_order_report(trades: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:

@@ -136,18 +136,16 @@ def trade_dedup(trades: DataFrame) -> DataFrame:
     Two rows are the same trade when symbol, event type (NULLs equal) and a
     positive trade id agree; the copy that arrived first by
     ``(ingest_ms, partition, offset)`` is kept. Rows with ``trade_id <= 0``
-    all stay. A min-struct aggregate picks the first copy with map-side
-    combining, so a trade replayed many times never piles up in one task.
+    all stay, told apart by their place in the topic. One min-struct aggregate
+    picks the first copies with map-side combining, so a trade replayed many
+    times never piles up in one task.
     """
-    cols = [c for c in trades.columns]
+    same = ["symbol", "event_type", "trade_id"]
     order = ["ingest_ms", "partition", "offset"]
-    rest = [c for c in cols if c not in order]
-    ided = trades.where(F.col("trade_id") > 0)
-    first = (ided.groupBy("symbol", "event_type", "trade_id")
-             .agg(F.min(F.struct(*order, *[c for c in rest if c not in ("symbol", "event_type", "trade_id")]))
-                  .alias("_first"))
-             .select("symbol", "event_type", "trade_id", "_first.*"))
-    return first.select(*cols).unionByName(trades.where(~(F.col("trade_id") > 0)).select(*cols))
+    own_place = F.when(~(F.col("trade_id") > 0), F.struct("partition", "offset")).alias("_place")
+    rest = [c for c in trades.columns if c not in (*order, *same)]
+    first = trades.groupBy(*same, own_place).agg(F.min(F.struct(*order, *rest)).alias("_first"))
+    return first.select(*same, "_first.*").select(*trades.columns)
 
 
 def canonical_symbol(symbol: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import analytics, arrival, history, models, quality, results, trades, windows
+from tickwise.operators import analytics, archive, arrival, charts, history, models, quality, results, trades, windows
 from tickwise.session import materialize, run_folder
 from tickwise.sources.topic import read_topic, write_topic
 from tickwise.streaming import history_loader, vwap_stream
@@ -190,6 +190,24 @@ def dropped_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrival.dropped_trades(arrival_phases(spark, tables_dir))
 
 
+def lateness_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades and windows that the streaming job would damage, for waiting times from 0 s to ten minutes."""
+    return arrival.lateness_what_if(parsed_trades(spark, tables_dir))
+
+
+def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the streamed results that lack late trades in the history table; returns the corrections."""
+    t = materialize(parsed_trades(spark, tables_dir), "trades")
+    streamed = materialize(arrival.streamed_vwap(t), "streamed")
+    closed = F.col("window_end_ms") + arrival.DELAY_MS + arrival.LATENESS_MS <= t.select(F.max("ts_ms")).scalar()
+    complete = materialize(windows.sliding_vwap(t).where(closed), "complete")
+    path = f"{run_folder(spark, 'history')}/vwap_history"
+    history.write_history(history.results_to_history(streamed), path)
+    changes = materialize(history.corrections(streamed, complete), "corrections")
+    history.correct_history(changes, complete, path)
+    return changes
+
+
 # --- wire and topics -----------------------------------------------------------------
 
 def publish_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,8 +285,8 @@ def history_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_topic_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored history against the result topic over their common time range."""
-    stored = history.latest_per_window(stored_history(spark, tables_dir))
-    topic = history.latest_per_window(topic_history_rows(spark, tables_dir))
+    stored = materialize(history.latest_per_window(stored_history(spark, tables_dir)), "stored")
+    topic = materialize(history.latest_per_window(topic_history_rows(spark, tables_dir)), "topic")
     return history.topic_diff(stored, topic)
 
 
@@ -306,6 +324,13 @@ def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.read_history(spark, path)
 
 
+def trade_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw topic into a day-partitioned trade table that outlives it, each trade once."""
+    folder = run_folder(spark, "archive")
+    archive.archive_trades(trade_topic(spark, tables_dir), folder)
+    return archive.read_archive(spark, folder)
+
+
 # --- trade analytics ----------------------------------------------------------------
 
 def symbol_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,6 +429,21 @@ def volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.volume_anomalies(parsed_trades(spark, tables_dir))
 
 
+def candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price candles per symbol over one minute, five minutes and one hour."""
+    return charts.candles(trades.trade_dedup(parsed_trades(spark, tables_dir)))
+
+
+def vwap_crossovers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moments when a symbol's 10-second VWAP crosses its 60-second VWAP."""
+    return charts.vwap_crossovers(parsed_trades(spark, tables_dir))
+
+
+def return_correlation_vs_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each symbol's minute returns move with those of the listed reference symbols."""
+    return charts.reference_correlation(parsed_trades(spark, tables_dir), table(spark, tables_dir, "reference_symbols"))
+
+
 # --- quality ------------------------------------------------------------------------------
 
 def frame_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,6 +456,11 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.offset_gaps(trade_topic(spark, tables_dir))
 
 
+def missed_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of exchange trades that the raw topic lacks in usable form, to fetch them again."""
+    return quality.missed_trades(parsed_trades(spark, tables_dir))
+
+
 def relay_reconnect_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trade frames the relay received again after a reconnect, with the first copy."""
     return quality.relay_reconnect_repeats(table(spark, tables_dir, "relay_frames"))
@@ -428,12 +473,12 @@ RECORDS_PER_LOAD_FILE = 2000  # result messages per topic file, so per history-l
 
 
 def _vwap_stream_run(spark: SparkSession, tables_dir: str, name: str, slices: int,
-                     with_history: bool = False) -> tuple[str, str]:
+                     with_history: bool = False, **settings) -> tuple[str, str]:
     work = run_folder(spark, name)
     raw_topic, result_topic = f"{work}/raw_topic", f"{work}/result_topic"
     records = table(spark, tables_dir, "trade_frames")
     for _ in vwap_stream.replay_in_arrival_order(records, raw_topic, slices):
-        vwap_stream.run_exact_vwap(spark, raw_topic, f"{work}/vwap", result_topic=result_topic)
+        vwap_stream.run_exact_vwap(spark, raw_topic, f"{work}/vwap", result_topic=result_topic, **settings)
         if with_history:
             history_loader.run_history_loader(spark, result_topic, f"{work}/vwap_history",
                                               f"{work}/history_checkpoint", run="stream",
@@ -447,6 +492,25 @@ def sliding_vwap_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vwap_stream.emitted_results(spark, f"{work}/vwap")
 
 
+PRODUCER = {"kafka.acks": "all", "kafka.enable.idempotence": "true", "kafka.compression.type": "zstd",
+            "kafka.linger.ms": "10", "kafka.batch.size": "32768"}
+
+
+def vwap_stream_five_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The streaming job over five-minute windows, without thin ones, with prices to four places."""
+    work, _ = _vwap_stream_run(spark, tables_dir, "vwap_five_minutes", STREAM_SLICES, size_s=300, slide_s=60,
+                               min_trades=3, min_volume=1, scale=4, producer_options=PRODUCER)
+    return vwap_stream.emitted_results(spark, f"{work}/vwap")
+
+
+def vwap_stream_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The streaming job under Spark's own watermark, which moves between micro-batches only."""
+    work = run_folder(spark, "vwap_watermarked")
+    for _ in vwap_stream.replay_in_arrival_order(table(spark, tables_dir, "trade_frames"), f"{work}/raw_topic", STREAM_SLICES):
+        vwap_stream.run_watermarked_vwap(spark, f"{work}/raw_topic", f"{work}/vwap", f"{work}/result_topic")
+    return vwap_stream.emitted_results(spark, f"{work}/vwap")
+
+
 class _FailOnceAfter:
     """Wraps a batch handler so the query dies right after one batch's writes.
 
@@ -520,6 +584,16 @@ def history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_loader.loaded_history(spark, f"{work}/vwap_history")
 
 
+def history_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reset the history table and fill it again from the whole result topic."""
+    work = run_folder(spark, "history_rebuild")
+    existing = history.open_history(spark, f"{work}/vwap_history")
+    history_loader.store_batch(stored_history(spark, tables_dir), existing, "export")
+    _result_topic_files(spark, tables_dir, f"{work}/result_topic")
+    rebuilt = history_loader.refill_history(spark, f"{work}/result_topic", f"{work}/vwap_history", reset=True)
+    return history_loader.loaded_history(spark, rebuilt)
+
+
 def history_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the result topic, die right after one batch's writes, restart and finish.
 

@@ -353,6 +353,12 @@ def queries() -> dict[str, str]:
         "dropped_trades": DROPPED_TRADES,
         "trade_dedup": TRADE_DEDUP,
         "window_partials": WINDOW_PARTIALS,
+        "candles": CANDLES,
+        "missed_trades": MISSED_TRADES,
+        "vwap_crossovers": VWAP_CROSSOVERS,
+        "return_correlation_vs_reference": REFERENCE_CORRELATION,
+        "lateness_what_if": LATENESS_WHAT_IF,
+        "trade_archive": TRADE_ARCHIVE,
     }
 
 
@@ -441,3 +447,58 @@ SELECT "partition" AS slice, symbol, start_s * 1000 AS window_start_ms, (start_s
        min(ingest_ms) AS ingest_min_ms, max(ingest_ms) AS ingest_max_ms,
        list_sort(list_distinct(list(sec))) AS secs
 FROM w GROUP BY ALL"""
+
+
+CANDLES = "WITH dedup AS (" + TRADE_DEDUP + """),
+t AS (SELECT *, unnest([60, 300, 3600]) AS interval_s FROM dedup WHERE price IS NOT NULL AND quantity > 0),
+placed AS (SELECT *, ts_ms - ts_ms % (interval_s * 1000) AS start_ms,
+                  row_number() OVER (PARTITION BY interval_s, symbol, ts_ms - ts_ms % (interval_s * 1000)
+                                     ORDER BY ts_ms, trade_id, ingest_ms, "partition", "offset") AS place FROM t)
+SELECT interval_s, symbol, start_ms, arg_min(price, place) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, place) AS close, sum(quantity) AS volume, count(*) AS trades
+FROM placed GROUP BY ALL"""
+
+MISSED_TRADES = "WITH " + PARSED_TRADES_CTE + r""",
+ids AS (SELECT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS instrument, trade_id, min(ts_ms) AS ms
+        FROM trades WHERE trade_id > 0 GROUP BY ALL),
+steps AS (SELECT *, lag(trade_id) OVER w AS before_id, lag(ms) OVER w AS before_ms FROM ids
+          WHERE instrument <> '' WINDOW w AS (PARTITION BY instrument ORDER BY trade_id))
+SELECT instrument, before_id + 1 AS first_missing, trade_id - 1 AS last_missing, trade_id - before_id - 1 AS missing,
+       before_ms, ms AS after_ms FROM steps WHERE trade_id - before_id > 1"""
+
+VWAP_CROSSOVERS = "WITH horizons AS (" + MULTI_HORIZON_VWAP + """),
+compared AS (SELECT symbol, window_end_ms, f.vwap AS fast_vwap, s.vwap AS slow_vwap,
+                CASE WHEN f.vwap > s.vwap THEN 'up' ELSE 'down' END AS direction
+         FROM horizons f JOIN horizons s USING (symbol, window_end_ms)
+         WHERE f.horizon_s = 10 AND s.horizon_s = 60 AND f.vwap <> s.vwap),
+turns AS (SELECT *, lag(direction) OVER (PARTITION BY symbol ORDER BY window_end_ms) AS before FROM compared)
+SELECT symbol, window_end_ms, direction, fast_vwap, slow_vwap FROM turns WHERE direction <> before"""
+
+REFERENCE_CORRELATION = "WITH " + PARSED_TRADES_CTE + _UNITS_CTE + """,
+sums AS (SELECT symbol, ts_ms // 60000 AS minute, sum(pu::HUGEINT * qu::HUGEINT) AS n, sum(qu::HUGEINT) AS q
+         FROM units WHERE price > 0 AND quantity > 0 GROUP BY ALL),
+minutes AS (SELECT symbol, minute, """ + _vwap_from_units("n", "q") + """ AS v FROM sums),
+returns AS (SELECT b.symbol, b.minute, ln(b.v::DOUBLE / a.v::DOUBLE) AS r FROM minutes a JOIN minutes b
+            ON a.symbol = b.symbol AND b.minute = a.minute + 1),
+pairs AS (SELECT x.symbol, y.symbol AS reference, x.r, y.r AS market FROM returns x JOIN returns y USING (minute)
+          WHERE x.symbol <> y.symbol AND y.symbol IN (SELECT symbol FROM reference_symbols WHERE symbol IS NOT NULL))
+SELECT symbol, reference, count(*) AS n,
+       CASE WHEN min(r) < max(r) AND min(market) < max(market) THEN corr(r, market) END AS correlation
+FROM pairs GROUP BY ALL HAVING count(*) >= 2"""
+
+LATENESS_WHAT_IF = "WITH " + PARSED_TRADES_CTE + """,
+marked AS (SELECT *, row_number() OVER w AS trade, max(ts_ms) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+           FROM trades WINDOW w AS (ORDER BY ingest_ms, "partition", "offset")),
+pairs AS (SELECT trade, symbol, m, (ts_ms // 1000 + unnest(range(1, 11))) * 1000 AS window_end FROM marked),
+judged AS (SELECT wait_s, trade, symbol, window_end, COALESCE(m >= window_end + 1000 * wait_s, false) AS dropped
+           FROM pairs, (SELECT unnest([0, 1, 2, 3, 5, 10, 30, 60, 300, 600]) AS wait_s)),
+by_trade AS (SELECT wait_s, trade, count(*) AS n, count(*) FILTER (WHERE dropped) AS d FROM judged GROUP BY ALL),
+by_window AS (SELECT wait_s, symbol, window_end, bool_or(dropped) AS hit, bool_and(dropped) AS lost FROM judged GROUP BY ALL),
+t AS (SELECT wait_s, sum(n) AS pairs, sum(d) AS dropped_pairs, count(*) FILTER (WHERE d > 0) AS trades_hit,
+             count(*) FILTER (WHERE d = 10) AS trades_lost FROM by_trade GROUP BY ALL),
+w AS (SELECT wait_s, count(*) FILTER (WHERE hit) AS windows_hit, count(*) FILTER (WHERE lost) AS windows_lost
+      FROM by_window GROUP BY ALL)
+SELECT * FROM t JOIN w USING (wait_s)"""
+
+TRADE_ARCHIVE = "WITH dedup AS (" + TRADE_DEDUP + """)
+SELECT *, CAST(timezone('Europe/Copenhagen', make_timestamptz(ts_ms * 1000)) AS DATE) AS trade_date FROM dedup"""

@@ -11,6 +11,8 @@ the topic itself are kept as the store keeps them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,12 @@ class TooManyBrokenMessages(RuntimeError):
     """A micro-batch held more broken result messages than allowed."""
 
 
+def store_batch(rows: DataFrame, table_path: str, batch: str) -> None:
+    """Add history rows under the name of their batch; storing a batch again replaces it."""
+    (history.store_order(rows.withColumn("batch", F.lit(batch))).write.partitionBy("window_date", "batch")
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table_path))
+
+
 class HistoryLoadBatch:
     """``foreachBatch`` handler appending decoded results to the history table."""
 
@@ -43,9 +51,7 @@ class HistoryLoadBatch:
                     f"batch {batch_id} holds {broken} broken messages (limit {self.max_broken})")
             parsed = decoded.where(~F.col("broken")).select(
                 "partition", "offset", *results.parsed_result_columns())
-            rows = history.history_rows(parsed, self.tz).withColumn("batch", F.lit(f"{self.run}-{batch_id}"))
-            (history.store_order(rows).write.partitionBy("window_date", "batch").mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").parquet(self.table_path))
+            store_batch(history.history_rows(parsed, self.tz), self.table_path, f"{self.run}-{batch_id}")
         finally:
             decoded.unpersist()
 
@@ -63,6 +69,18 @@ def run_history_loader(spark: SparkSession, topic_location: str, table_path: str
     return handler
 
 
+def refill_history(spark: SparkSession, topic_location: str, folder: str, reset: bool = False,
+                   max_broken: int = 100) -> str:
+    """Load a result topic from its first record into the table kept in ``folder``; returns the table's path.
+
+    With ``reset`` the table starts empty (see :func:`tickwise.operators.history.open_history`);
+    without it the rows are added to those it holds.
+    """
+    path, run = history.open_history(spark, folder, reset), uuid.uuid4().hex[:12]
+    run_history_loader(spark, topic_location, path, f"{folder.rstrip('/')}/loads/{run}", run, max_broken)
+    return path
+
+
 def loaded_history(spark: SparkSession, table_path: str) -> DataFrame:
     """The history table's rows (batch sub-partitions hidden)."""
     return spark.read.schema(f"{history.HISTORY_SCHEMA}, batch string").parquet(table_path).select(

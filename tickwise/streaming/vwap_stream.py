@@ -65,17 +65,18 @@ def watermarked_vwap(trade_stream: DataFrame, size: str = "10 seconds", slide: s
 class ExactVwapBatch:
     """``foreachBatch`` handler of the exact streaming VWAP job.
 
-    Windows below ``min_trades`` or ``min_volume`` are not emitted; ``scale``
+    Windows of ``size_s`` seconds start every ``slide_s``. Windows below ``min_trades`` or ``min_volume`` are not emitted; ``scale``
     is the number of places of the VWAP. ``producer_options`` go to the
     result topic's Kafka writer.
     """
 
     def __init__(self, work_dir: str, topic: str | None = None, size_s: int = arrival.SIZE_S,
                  delay_ms: int = arrival.DELAY_MS, lateness_ms: int = arrival.LATENESS_MS,
-                 min_trades: int = 0, min_volume=0, scale: int = 8, producer_options: dict | None = None):
+                 min_trades: int = 0, min_volume=0, scale: int = 8, producer_options: dict | None = None,
+                 slide_s: int = 1):
         self.work_dir = work_dir.rstrip("/")
         self.topic = topic
-        self.size_s = size_s
+        self.size_s, self.slide_s = size_s, slide_s
         self.delay_ms = delay_ms
         self.lateness_ms = lateness_ms
         self.min_trades, self.min_volume, self.scale = min_trades, min_volume, scale
@@ -118,7 +119,7 @@ class ExactVwapBatch:
             marked = marked.withColumn("prior_max_ms", F.greatest("prior_max_ms", F.lit(high_water)))
         keep = arrival.first_kept_start(F.col("prior_max_ms"), self.size_s, self.delay_ms + self.lateness_ms)
         per_second = windows.second_partials(marked.withColumn("_keep_from", keep), keys=["_keep_from"])
-        fresh = windows.window_partials(per_second, self.size_s, 1, keep_from_col="_keep_from",
+        fresh = windows.window_partials(per_second, self.size_s, self.slide_s, keep_from_col="_keep_from",
                                         unique_seconds=False, with_mask=True).drop("sec_filled")
         merged = carried.unionByName(fresh).groupBy("symbol", "window_start_ms", "window_end_ms").agg(
             F.sum("notional_sum").cast(NOTIONAL).alias("notional_sum"),
@@ -168,6 +169,25 @@ def run_exact_vwap(spark: SparkSession, topic_location: str, work_dir: str, resu
     return handler
 
 
+def run_watermarked_vwap(spark: SparkSession, topic_location: str, work_dir: str, result_topic: str) -> None:
+    """Process everything available on the raw topic under Spark's own watermark, then stop (restartable).
+
+    Each micro-batch's final windows are stored under its id and published to ``result_topic``.
+    """
+    work_dir = work_dir.rstrip("/")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        path = f"{work_dir}/results/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        write_topic(results.encode_results(batch.sparkSession.read.parquet(path)), result_topic, "vwap.results",
+                    key=F.col("key"), order_by=["window_end_ms"])
+
+    query = (watermarked_vwap(trades.parse_trades(read_topic(spark, topic_location, stream=True))).writeStream
+             .foreachBatch(publish).option("checkpointLocation", f"{work_dir}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def skipped_bad_records(spark: SparkSession, work_dir: str) -> DataFrame:
     """Bad records skipped per micro-batch (``batch``, ``bad_records``)."""
     return spark.read.parquet(f"{work_dir.rstrip('/')}/mark").select("batch", "bad_records")
