@@ -65,7 +65,7 @@ def test_history_is_emptied_on_request_only(spark, tmp_path):
 
 def test_watermarked_stream_keeps_at_least_what_the_exact_one_keeps(spark):
     tables, key = data_dir("sf0.001"), ["symbol", "window_start_ms"]
-    got = {(r.symbol, r.window_start_ms): r.trade_count for r in jobs.vwap_stream_watermarked(spark, tables).collect()}
+    got = {(r.symbol, r.window_start_ms): r.trade_count for r in jobs.vwap_stream_watermarked(spark, tables, slice_s=300).collect()}
     t = jobs.parsed_trades(spark, tables)
     exact = arrival.streamed_vwap(t).select(*key, "trade_count").collect()
     complete = {(r.symbol, r.window_start_ms): r.trade_count for r in windows.sliding_vwap(t).collect()}

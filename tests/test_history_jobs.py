@@ -105,12 +105,12 @@ def _clock_free_history(df):
 
 def test_history_restart_equals_uninterrupted_load(spark):
     tables = data_dir("sf0.001")
-    assert sorted(jobs.history_load_restart(spark, tables).collect()) == sorted(jobs.history_load(spark, tables).collect())
+    assert sorted(jobs.history_load_restart(spark, tables, slice_s=300).collect()) == sorted(jobs.history_load(spark, tables).collect())
 
 
 def test_stream_restart_equals_uninterrupted_stream(spark):
     from tickwise.streaming.vwap_stream import clock_free
     tables = data_dir("sf0.001")
-    restarted = sorted(clock_free(jobs.stream_restart(spark, tables)).collect())
+    restarted = sorted(clock_free(jobs.stream_restart(spark, tables, slice_s=300)).collect())
     straight = sorted(clock_free(jobs.sliding_vwap_stream(spark, tables)).collect())
     assert restarted == straight and len(straight) > 0

@@ -121,7 +121,7 @@ def test_exact_stream_matches_replay(spark, tmp_path):
     stamp = F.create_map(*[v for i, ms in ingest.items() for v in (F.lit(i), F.lit(ms))])
     recs = recs.withColumn("timestamp", F.timestamp_millis(stamp[F.col("offset")]))
     topic, work = str(tmp_path / "topic"), str(tmp_path / "work")
-    for _ in vwap_stream.replay_in_arrival_order(recs, topic, 3):
+    for _ in vwap_stream.replay_in_arrival_order(recs, topic, 20):
         vwap_stream.run_exact_vwap(spark, topic, work)
     streamed = vwap_stream.clock_free(vwap_stream.emitted_results(spark, work))
     batch = vwap_stream.clock_free(arrival.streamed_vwap(trades.parse_trades(recs)))

@@ -30,10 +30,6 @@ def ms_to_ts(ms: Column) -> Column:
     return F.timestamp_millis(ms)
 
 
-def ts_to_ms(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
 def utc_hour(ms: Column) -> Column:
     """The UTC hour holding an epoch-ms time, as a timestamp."""
     return F.timestamp_millis(floor_to(ms, MS_PER_HOUR))

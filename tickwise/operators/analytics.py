@@ -191,16 +191,17 @@ def vwap_bands(trades: DataFrame, size_s: int = 10, slide_s: int = 1, width: flo
     """
     from tickwise.operators.windows import window_starts
     valid = trades.where(F.col("price").isNotNull() & (F.col("quantity") > 0))
-    sec = epoch_second(F.col("ts_ms")).alias("sec")
-    # Reference price of each second: its lowest price. The window shares
-    # the (symbol, second) exchange with the aggregate that follows.
-    refd = valid.select("symbol", sec, "price", "quantity").withColumn(
-        "m", F.min("price").over(Window.partitionBy("symbol", "sec")))
+    # Reference price of each second: its lowest price. Trades are first added
+    # up per price, so only distinct prices are shuffled.
+    prices = valid.groupBy("symbol", epoch_second(F.col("ts_ms")).alias("sec"), "price").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("w"),
+        F.sum(F.col("price") * F.col("quantity")).alias("sp"))
+    refd = prices.withColumn("m", F.min("price").over(Window.partitionBy("symbol", "sec")))
     d = (F.col("price") - F.col("m")).cast("double")
-    q = F.col("quantity").cast("double")
+    q = F.col("w").cast("double")
     moments = refd.groupBy("symbol", "sec", "m").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("w"),
-        F.sum(F.col("price") * F.col("quantity")).alias("sp"),
+        F.sum("n").alias("n"), F.sum("w").alias("w"),
+        F.sum("sp").alias("sp"),
         F.sum(q * d).alias("a"), F.sum(q * d * d).alias("b"))
     exploded = moments.withColumn("start_s", F.explode(window_starts(F.col("sec"), size_s, slide_s)))
     win = Window.partitionBy("symbol", "start_s")

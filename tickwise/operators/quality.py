@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.json_fields import json_decimal, json_long
 from tickwise.operators.analytics import with_previous
 from tickwise.operators.trades import canonical_symbol, decode_frame, decode_records, sole_frame
+from tickwise.session import materialize
 
 OFFSET_BLOCK = 100_000  # offsets per block when scanning a partition in order
 TRADE_ID_BLOCK = 1_000_000  # trade ids per block when scanning an instrument in order
@@ -91,7 +92,8 @@ def out_of_order_report(trades: DataFrame, block: int = OFFSET_BLOCK) -> DataFra
     The running maximum over a partition's offsets is taken per block of
     offsets; each block adds the maximum of the partition's earlier blocks.
     """
-    blocked = trades.select("partition", "offset", "ts_ms", F.floor(F.col("offset") / block).alias("_blk"))
+    blocked = materialize(trades.select("partition", "offset", "ts_ms", F.floor(F.col("offset") / block).alias("_blk")),
+                          "arrivals")
     inner = Window.partitionBy("partition", "_blk").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     ranked = blocked.withColumn("_prior", F.max("ts_ms").over(inner))
     blocks = blocked.groupBy("partition", "_blk").agg(F.max("ts_ms").alias("_bmax"))

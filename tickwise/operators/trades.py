@@ -125,11 +125,6 @@ def bad_trade_frames(records: DataFrame) -> DataFrame:
         "partition", "offset", "timestamp", "reason", utf8_text(F.col("value")).alias("value_text"))
 
 
-def count_bad(records: DataFrame) -> DataFrame:
-    """Number of bad records per reason (a small summary of the quarantine)."""
-    return bad_trade_frames(records).groupBy("reason").count()
-
-
 def trade_dedup(trades: DataFrame) -> DataFrame:
     """Keep each exchange trade once.
 

@@ -468,27 +468,25 @@ def relay_reconnect_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- streams ------------------------------------------------------------------------------
 
-STREAM_SLICES = 2          # arrival-time slices fed to a stream, as a live topic fills up
-RECORDS_PER_LOAD_FILE = 2000  # result messages per topic file, so per history-load micro-batch
+SLICE_S = 1800  # seconds of arrivals fed to a stream at a time, as a live topic fills up
 
 
-def _vwap_stream_run(spark: SparkSession, tables_dir: str, name: str, slices: int,
+def _vwap_stream_run(spark: SparkSession, tables_dir: str, name: str, slice_s: int,
                      with_history: bool = False, **settings) -> tuple[str, str]:
     work = run_folder(spark, name)
     raw_topic, result_topic = f"{work}/raw_topic", f"{work}/result_topic"
     records = table(spark, tables_dir, "trade_frames")
-    for _ in vwap_stream.replay_in_arrival_order(records, raw_topic, slices):
+    for _ in vwap_stream.replay_in_arrival_order(records, raw_topic, slice_s):
         vwap_stream.run_exact_vwap(spark, raw_topic, f"{work}/vwap", result_topic=result_topic, **settings)
         if with_history:
             history_loader.run_history_loader(spark, result_topic, f"{work}/vwap_history",
-                                              f"{work}/history_checkpoint", run="stream",
-                                              max_files_per_batch=None)
+                                              f"{work}/history_checkpoint", run="stream")
     return work, result_topic
 
 
-def sliding_vwap_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sliding_vwap_stream(spark: SparkSession, tables_dir: str, slice_s: int = SLICE_S) -> DataFrame:
     """The streaming VWAP job over the raw topic, publishing final windows to a result topic."""
-    work, _ = _vwap_stream_run(spark, tables_dir, "vwap_stream", STREAM_SLICES)
+    work, _ = _vwap_stream_run(spark, tables_dir, "vwap_stream", slice_s)
     return vwap_stream.emitted_results(spark, f"{work}/vwap")
 
 
@@ -498,15 +496,15 @@ PRODUCER = {"kafka.acks": "all", "kafka.enable.idempotence": "true", "kafka.comp
 
 def vwap_stream_five_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming job over five-minute windows, without thin ones, with prices to four places."""
-    work, _ = _vwap_stream_run(spark, tables_dir, "vwap_five_minutes", STREAM_SLICES, size_s=300, slide_s=60,
+    work, _ = _vwap_stream_run(spark, tables_dir, "vwap_five_minutes", SLICE_S, size_s=300, slide_s=60,
                                min_trades=3, min_volume=1, scale=4, producer_options=PRODUCER)
     return vwap_stream.emitted_results(spark, f"{work}/vwap")
 
 
-def vwap_stream_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vwap_stream_watermarked(spark: SparkSession, tables_dir: str, slice_s: int = SLICE_S) -> DataFrame:
     """The streaming job under Spark's own watermark, which moves between micro-batches only."""
     work = run_folder(spark, "vwap_watermarked")
-    for _ in vwap_stream.replay_in_arrival_order(table(spark, tables_dir, "trade_frames"), f"{work}/raw_topic", STREAM_SLICES):
+    for _ in vwap_stream.replay_in_arrival_order(table(spark, tables_dir, "trade_frames"), f"{work}/raw_topic", slice_s):
         vwap_stream.run_watermarked_vwap(spark, f"{work}/raw_topic", f"{work}/vwap", f"{work}/result_topic")
     return vwap_stream.emitted_results(spark, f"{work}/vwap")
 
@@ -540,46 +538,38 @@ def _run_until_failure(query, crashing: _FailOnceAfter) -> None:
         raise RuntimeError("the query ended before its planned stop")
 
 
-def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_restart(spark: SparkSession, tables_dir: str, slice_s: int = SLICE_S) -> DataFrame:
     """Stop the streaming job mid-input and restart it from its checkpoint.
 
-    The first half of the input (in arrival order) is processed; the query
-    then dies right after writing a batch, before committing it. The restart
-    on the same checkpoint runs that batch again (replacing its output),
-    then the rest of the input. The output is every row emitted by both runs.
+    The query dies right after writing its first batch, before committing it.
+    The restart on the same checkpoint runs that batch again (replacing its
+    output), then the rest of the input. The output is every row emitted by both runs.
     """
     work = run_folder(spark, "vwap_restart")
     raw_topic, vwap_dir = f"{work}/raw_topic", f"{work}/vwap"
     records = table(spark, tables_dir, "trade_frames")
-    slices = vwap_stream.replay_in_arrival_order(records, raw_topic, 2)
+    slices = vwap_stream.replay_in_arrival_order(records, raw_topic, slice_s)
     next(slices)
     crashing = _FailOnceAfter(vwap_stream.ExactVwapBatch(vwap_dir, topic=f"{work}/result_topic"), 0)
     _run_until_failure(read_topic(spark, raw_topic, stream=True).writeStream.foreachBatch(crashing)
                        .option("checkpointLocation", f"{vwap_dir}/checkpoint").trigger(availableNow=True).start(), crashing)
+    vwap_stream.run_exact_vwap(spark, raw_topic, vwap_dir, result_topic=f"{work}/result_topic")
     for _ in slices:
         vwap_stream.run_exact_vwap(spark, raw_topic, vwap_dir, result_topic=f"{work}/result_topic")
     return vwap_stream.emitted_results(spark, vwap_dir)
 
 
-def trades_to_history_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trades_to_history_stream(spark: SparkSession, tables_dir: str, slice_s: int = SLICE_S) -> DataFrame:
     """Raw trades to the result topic, and from the topic into a history table, both streaming."""
-    work, _ = _vwap_stream_run(spark, tables_dir, "vwap_to_history", STREAM_SLICES, with_history=True)
+    work, _ = _vwap_stream_run(spark, tables_dir, "vwap_to_history", slice_s, with_history=True)
     return history_loader.loaded_history(spark, f"{work}/vwap_history")
 
 
-def _result_topic_files(spark: SparkSession, tables_dir: str, topic: str) -> int:
-    records = table(spark, tables_dir, "result_records")
-    files = max(1, -(-records.count() // RECORDS_PER_LOAD_FILE))
-    (records.repartitionByRange(files, "timestamp", "partition", "offset")
-     .sortWithinPartitions("timestamp", "partition", "offset").write.mode("append").parquet(topic))
-    return files
-
-
 def history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume the result topic into the day-partitioned history table."""
     work = run_folder(spark, "history_load")
     topic = f"{work}/result_topic"
-    _result_topic_files(spark, tables_dir, topic)
+    table(spark, tables_dir, "result_records").write.parquet(topic)
     history_loader.run_history_loader(spark, topic, f"{work}/vwap_history", f"{work}/checkpoint")
     return history_loader.loaded_history(spark, f"{work}/vwap_history")
 
@@ -589,12 +579,12 @@ def history_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = run_folder(spark, "history_rebuild")
     existing = history.open_history(spark, f"{work}/vwap_history")
     history_loader.store_batch(stored_history(spark, tables_dir), existing, "export")
-    _result_topic_files(spark, tables_dir, f"{work}/result_topic")
+    table(spark, tables_dir, "result_records").write.parquet(f"{work}/result_topic")
     rebuilt = history_loader.refill_history(spark, f"{work}/result_topic", f"{work}/vwap_history", reset=True)
     return history_loader.loaded_history(spark, rebuilt)
 
 
-def history_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+def history_load_restart(spark: SparkSession, tables_dir: str, slice_s: int = SLICE_S) -> DataFrame:
     """Load the result topic, die right after one batch's writes, restart and finish.
 
     The batch that was written but not committed runs again after the
@@ -602,14 +592,15 @@ def history_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     adding rows, and the table equals one uninterrupted load.
     """
     work = run_folder(spark, "history_load_restart")
-    topic = f"{work}/result_topic"
-    files = _result_topic_files(spark, tables_dir, topic)
-    table_path, checkpoint = f"{work}/vwap_history", f"{work}/checkpoint"
-    crashing = _FailOnceAfter(history_loader.HistoryLoadBatch(table_path, "restart"), max(0, files // 2 - 1))
-    _run_until_failure(read_topic(spark, topic, stream=True, options={"maxFilesPerTrigger": "1"}).writeStream
-                       .foreachBatch(crashing).option("checkpointLocation", checkpoint)
-                       .trigger(availableNow=True).start(), crashing)
+    topic, table_path, checkpoint = f"{work}/result_topic", f"{work}/vwap_history", f"{work}/checkpoint"
+    slices = vwap_stream.replay_in_arrival_order(table(spark, tables_dir, "result_records"), topic, slice_s)
+    next(slices)
+    crashing = _FailOnceAfter(history_loader.HistoryLoadBatch(table_path, "restart"), 0)
+    _run_until_failure(read_topic(spark, topic, stream=True).writeStream.foreachBatch(crashing)
+                       .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(), crashing)
     history_loader.run_history_loader(spark, topic, table_path, checkpoint, run="restart")
+    for _ in slices:
+        history_loader.run_history_loader(spark, topic, table_path, checkpoint, run="restart")
     return history_loader.loaded_history(spark, table_path)
 
 

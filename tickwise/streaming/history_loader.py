@@ -1,8 +1,9 @@
 """Consume the result topic into the day-partitioned history table.
 
 Each micro-batch decodes its messages, skips broken ones and fails when more
-than ``max_broken`` are broken, so a flood of bad messages stops the load
-instead of silently thinning the history. Rows are written below
+than ``max_broken`` of :data:`BLOCK_OFFSETS` successive messages of a topic
+partition are broken, so a flood of bad messages stops the load instead of
+silently thinning the history, however large the micro-batch. Rows are written below
 ``window_date=<day>/batch=<run>-<batch id>`` with dynamic partition
 overwrite: a batch that runs again after a restart replaces exactly its own
 files, so replays of a batch never duplicate rows, while replays present in
@@ -20,8 +21,11 @@ from tickwise.operators import history, results
 from tickwise.sources.topic import read_topic, spread
 
 
+BLOCK_OFFSETS = 10_000  # messages of a topic partition among which broken ones are counted
+
+
 class TooManyBrokenMessages(RuntimeError):
-    """A micro-batch held more broken result messages than allowed."""
+    """A block of messages held more broken result messages than allowed."""
 
 
 def store_batch(rows: DataFrame, table_path: str, batch: str) -> None:
@@ -45,10 +49,11 @@ class HistoryLoadBatch:
         decoded = results.decode_results(
             spread(batch.select("key", "value", "partition", "offset", "timestamp"))).persist()
         try:
-            broken = decoded.where("broken").count()
+            blocks = decoded.where("broken").groupBy("partition", F.floor(F.col("offset") / BLOCK_OFFSETS)).count()
+            broken = blocks.agg(F.max("count")).first()[0] or 0
             if broken > self.max_broken:
                 raise TooManyBrokenMessages(
-                    f"batch {batch_id} holds {broken} broken messages (limit {self.max_broken})")
+                    f"batch {batch_id} holds a block with {broken} broken messages (limit {self.max_broken})")
             parsed = decoded.where(~F.col("broken")).select(
                 "partition", "offset", *results.parsed_result_columns())
             store_batch(history.history_rows(parsed, self.tz), self.table_path, f"{self.run}-{batch_id}")
@@ -57,7 +62,7 @@ class HistoryLoadBatch:
 
 
 def run_history_loader(spark: SparkSession, topic_location: str, table_path: str, checkpoint: str,
-                       run: str = "load", max_broken: int = 100, max_files_per_batch: int | None = 1):
+                       run: str = "load", max_broken: int = 100, max_files_per_batch: int | None = None):
     """Load everything available on the result topic, then stop (restartable)."""
     history.init_history(spark, table_path)
     handler = HistoryLoadBatch(table_path, run, max_broken)

@@ -209,27 +209,20 @@ _RESULT_TYPES = [("symbol", "string"), ("ma", "int"), ("window_start_ms", "bigin
                  ("last_ingest_latency_ms", "bigint")]
 
 
-def replay_in_arrival_order(records: DataFrame, topic_location: str, chunks: int):
-    """Append ``records`` to a Parquet topic in ``chunks`` slices of arrival time.
+def replay_in_arrival_order(records: DataFrame, topic_location: str, slice_s: int):
+    """Append ``records`` to a Parquet topic in slices of ``slice_s`` seconds of arrival time.
 
-    A generator: it yields after each slice so a stream can process it, the
-    way a live topic fills up. Slice bounds are approximate quantiles of the
-    record timestamps, so slices hold similar numbers of records.
+    A generator: it yields after each slice so a stream can process it, the way
+    a live topic fills up. More records in the same time give larger slices, a
+    longer time gives more of them; times without records give none.
     """
-    ms = F.unix_micros("timestamp").cast("double")
-    probs = [i / chunks for i in range(1, chunks)]
-    cuts = sorted({c for c in records.select(ms.alias("_t")).approxQuantile("_t", probs, 0.001)})
-    bounds = [None] + cuts + [None]
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (ms >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (ms < F.lit(hi))
-        records.where(cond).select("key", "value", "topic", "partition", "offset", "timestamp",
-                                   "timestampType").write.mode("append").parquet(topic_location)
-        yield i
+    number = F.floor(F.unix_seconds("timestamp") / slice_s)
+    for row in records.select(number.alias("n")).distinct().orderBy("n").collect():
+        start, end = (F.timestamp_seconds(F.lit(n * slice_s)) for n in (row.n, row.n + 1))
+        records.where((F.col("timestamp") >= start) & (F.col("timestamp") < end)).select(
+            "key", "value", "topic", "partition", "offset", "timestamp", "timestampType"
+        ).write.mode("append").parquet(topic_location)
+        yield row.n
 
 
 def clock_free(df: DataFrame) -> DataFrame:
