@@ -113,14 +113,16 @@ def out_of_order_report(trades: DataFrame, block: int = OFFSET_BLOCK) -> DataFra
 def relay_reconnect_repeats(frames: DataFrame) -> DataFrame:
     """Trade frames received again after a reconnect, with the first copy's position.
 
-    The earliest copy of each frame text comes from a min-struct aggregate
-    (map-side combined); repeats are the other copies of trade frames.
+    Trade frames are parsed once and known by a digest from then on. The earliest
+    copy of each comes from a min-struct aggregate (map-side combined), and only
+    frames with several copies are joined.
     """
-    # inline() parses each frame once, although the conditions use it several times
     decoded = frames.select("frame_seq", "connection", "frame", F.inline(F.array(F.struct(
         decode_frame(F.col("frame")).alias("_f")))))
-    trades = decoded.where(sole_frame(F.col("_f"))["event_type"] == F.lit("trade")).select("frame_seq", "connection", "frame")
-    first = trades.groupBy("frame").agg(F.min(F.struct("frame_seq", "connection")).alias("_first"))
-    return trades.join(first, "frame").where(F.col("frame_seq") > F.col("_first.frame_seq")).select(
+    trades = materialize(decoded.where(sole_frame(F.col("_f"))["event_type"] == F.lit("trade")).select(
+        "frame_seq", "connection", F.sha2("frame", 256).alias("_digest")), "relayed")
+    first = trades.groupBy("_digest").agg(F.min(F.struct("frame_seq", "connection")).alias("_first"),
+                                          F.count("*").alias("_copies")).where("_copies > 1")
+    return trades.join(first, "_digest").where(F.col("frame_seq") > F.col("_first.frame_seq")).select(
         "frame_seq", "connection", F.col("_first.frame_seq").alias("first_seq"),
         F.col("_first.connection").alias("first_connection"))
