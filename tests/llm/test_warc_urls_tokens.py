@@ -78,6 +78,15 @@ def test_url_lists_as_of_fetch_time(spark):
     assert judge_captures(df.where(F.lit(False)), listed).count() == 0
 
 
+def test_listed_paths_keep_their_case(spark):
+    """Invented entries: the host's case does not count, that of the path does."""
+    listed = spark.sql("select ' Example.org/Wiki/Page' pattern, 'block' action, timestamp'2024-01-01' listed_at")
+    captures = spark.sql("select explode(array('http://EXAMPLE.org/Wiki/Page?x', 'http://example.org/wiki/page')) url, "
+                         "timestamp'2024-02-01' fetched_at")
+    assert {r.url: r.allowed for r in judge_captures(captures, listed).collect()} == {
+        "http://EXAMPLE.org/Wiki/Page?x": False, "http://example.org/wiki/page": True}
+
+
 def test_edited_counts_equal_full_encoding(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     count = lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
