@@ -1,21 +1,25 @@
 """Ready jobs of the text operators: each takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 They read ``documents`` (``doc_id, text, lang, source, n_chars``), ``labels``
-(``doc_id, quality, toxic``) and ``pages`` (``page_id, url, html``) as Parquet.
+(``doc_id, quality, toxic``), ``pages`` (``page_id, url, html``) and ``embeddings``
+(``vec_id, embedding``) as Parquet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.llm.centroids import cluster_vectors
 from tickwise.llm.near_duplicates import near_duplicates
 from tickwise.llm.packing import pack_documents
 from tickwise.llm.personal_data import KINDS, fit_spans, in_order, listed, with_spans
 from tickwise.llm.quality import quality_report
+from tickwise.llm.sentence_pieces import decoded_text, encode_documents
 from tickwise.llm.source_mix import draw_copies
 from tickwise.llm.toxicity import OPERATING_POINT, fit, score_documents
 from tickwise.llm.warc import read_archives, write_archives
+from tickwise.llm.whitening import whiten_vectors
 from tickwise.session import run_folder
 
 
@@ -71,3 +75,29 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_archives(_table(spark, tables_dir, "pages"), folder)
     return read_archives(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the first four whitened principal components."""
+    return whiten_vectors(_table(spark, tables_dir, "embeddings")).withColumn(
+        "deviation", F.col("deviation").try_cast("long"))
+
+
+def _numbers_digest(numbers: Column) -> Column:
+    return F.sha2(F.array_join(numbers.cast("array<string>"), ","), 256)
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the number and digest of its SentencePiece ids, how far they reach in it, and its decoded text's digest."""
+    pieces = encode_documents(_table(spark, tables_dir, "documents"))
+    return pieces.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), _numbers_digest(F.col("ids")).alias("ids_sha256"),
+        F.sha2(decoded_text(F.col("ids")), 256).alias("decoded_sha256"),
+        F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).alias("n_bytes"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding of 64 components."""
+    rows = cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    return rows.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                       _numbers_digest(F.col("centroid")).alias("centroid_sha256"))
