@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,23 +21,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁"  # the vocabulary's sign for a space
-_REMEMBERED = 300_000
-_LONGEST = 64
-_USER_DEFINED = 4
+_REMEMBERED, _LONGEST = 300_000, 64  # words kept, and their length at most
+_USER_DEFINED, _BYTE = 4, 6  # types of pieces
 
 
-class _Memory(dict):
-    """Results by word; cleared when it is full, and without very long words."""
-
-    def keep(self, word: str, result: tuple) -> tuple:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        if len(word) <= _LONGEST:
-            self[word] = result
-        return result
-
-
-class _Forms(_Memory):
+class _Forms(dict):
     """A word's normalised bytes, the place in the word of each of them and of the word's end, and its length."""
 
     def __init__(self, replacements: dict[str, str]):
@@ -60,20 +47,12 @@ class _Forms(_Memory):
             parts.append(form.encode())
             places += [start] * len(parts[-1])
             at, start = at + len(taken), start + len(taken.encode())
-        return self.keep(word, (b"".join(parts), np.array([*places, start], "<i4").tobytes(), start))
-
-
-class _Pieces(_Memory):
-    """The piece ids of a normalised word and the number of its bytes that each piece covers."""
-
-    def __init__(self, merger: SentencePieceProcessor):
-        super().__init__()
-        self.merger = merger
-
-    def __missing__(self, word: str) -> tuple[bytes, bytes]:
-        pieces = self.merger.encode(word, return_type="proto").pieces
-        return self.keep(word, (np.array([p.id for p in pieces], "<i4").tobytes(),
-                                np.array([p.end - p.begin for p in pieces], "<i4").tobytes()))
+        found = b"".join(parts), np.array([*places, start], "<i4").tobytes(), start
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        if len(word) <= _LONGEST:
+            self[word] = found
+        return found
 
 
 class PieceEncoder:
@@ -83,8 +62,8 @@ class PieceEncoder:
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         rules = proto.normalizer_spec
         if (proto.trainer_spec.treat_whitespace_as_suffix or not rules.escape_whitespaces
-                or any(p.type == _USER_DEFINED for p in proto.pieces)):
-            raise ValueError("models with spaces after words, bare spaces or user-defined symbols are not supported")
+                or not proto.trainer_spec.byte_fallback or any(p.type == _USER_DEFINED for p in proto.pieces)):
+            raise ValueError("models need byte pieces, signs for spaces before words, and no user-defined symbols")
         self.library = SentencePieceProcessor(model_proto=model)
         self.dummy_prefix, self.single_spaces = rules.add_dummy_prefix, rules.remove_extra_whitespaces
         replacements = (dict(SentencePieceNormalizer(model_proto=model).decompile())
@@ -93,15 +72,15 @@ class PieceEncoder:
         self.forms = _Forms(replacements)
         rules.precompiled_charsmap = b""
         rules.add_dummy_prefix = rules.remove_extra_whitespaces = rules.escape_whitespaces = False
-        self.pieces = _Pieces(SentencePieceProcessor(model_proto=proto.SerializeToString()))
-        joined = any(re.search(f"[^{SPACE}]{SPACE}", p.piece) for p in proto.pieces)
-        self.words = re.compile("(?s).+" if joined else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.sizes = np.array([1 if p.type == _BYTE else len(p.piece.encode()) for p in proto.pieces])
+        self.merger = SentencePieceProcessor(model_proto=proto.SerializeToString())
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text, and for each of its bytes and its end the place in the original bytes."""
         if not self.forms.replacements:
             plain = text.encode()
-            places = np.arange(len(plain) + 1, dtype=np.int32)
+            inside = np.frombuffer(plain, np.uint8) & 0xC0 == 0x80  # later bytes of a character lie where it starts
+            places = np.maximum.accumulate(np.where(np.append(inside, False), 0, np.arange(len(plain) + 1)))
         else:
             words = text.split(self.separator) if self.separator else [text]
             forms, froms, lengths = zip(*map(self.forms.__getitem__, words))
@@ -130,12 +109,9 @@ class PieceEncoder:
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Piece ids, and where each piece starts and ends in the text's UTF-8 bytes."""
         normal, places = self.normalise(text)
-        if not normal:
-            return (np.empty(0, "<i4"),) * 3
-        ids, covered = zip(*map(self.pieces.__getitem__, self.words.findall(normal)))
-        covered = np.frombuffer(b"".join(covered), "<i4")
-        ends = np.cumsum(covered)
-        return np.frombuffer(b"".join(ids), "<i4"), places[ends - covered], places[ends]
+        ids = self.merger.encode(normal, return_type="numpy")
+        ends = np.cumsum(self.sizes[ids])
+        return ids, places[ends - self.sizes[ids]], places[ends]
 
 
 @functools.cache
