@@ -22,6 +22,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sente
 
 SPACE = "▁"  # the vocabulary's sign for a space
 _REMEMBERED, _LONGEST = 300_000, 64  # words kept, and their length at most
+_AT_ONCE = 64  # documents whose pieces a task holds at a time
 _USER_DEFINED, _BYTE = 4, 6  # types of pieces
 
 
@@ -111,7 +112,7 @@ class PieceEncoder:
         normal, places = self.normalise(text)
         ids = self.merger.encode(normal, return_type="numpy")
         ends = np.cumsum(self.sizes[ids])
-        return ids, places[ends - self.sizes[ids]], places[ends]
+        return ids.astype(np.int32), places[ends - self.sizes[ids]].astype(np.int32), places[ends].astype(np.int32)
 
 
 @functools.cache
@@ -140,11 +141,11 @@ def encode_documents(docs: DataFrame, model: str | None = None, doc_id: str = "d
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model)
-        for batch in batches:
+        for batch in (b.slice(k, _AT_ONCE) for b in batches for k in range(0, b.num_rows, _AT_ONCE)):
             found = [encoder.encode(t or "") for t in batch.column("text").to_pylist()]
             cuts = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in found)]), pa.int32())
-            lists = [pa.ListArray.from_arrays(cuts, pa.array(np.concatenate(parts).astype(np.int32)))
-                     for parts in zip(*found)] if found else [pa.array([], pa.list_(pa.int32()))] * 3
+            lists = [pa.ListArray.from_arrays(cuts, pa.array(np.concatenate(parts)))
+                     for parts in zip(*found)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists], ["doc_id", "ids", "starts", "ends"])
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"),
@@ -159,6 +160,6 @@ def decoded_text(ids: Column, model: str | None = None) -> Column:
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
         library = piece_encoder(model).library
-        return pa.array([None if i is None else library.decode(i) for i in column.to_pylist()], pa.string())
+        return pa.array([library.decode(row.as_py()) if row.is_valid else None for row in column], pa.string())
 
     return decode(ids)
