@@ -80,18 +80,39 @@ def test_bad_records_are_counted_while_parsing(spark):
     assert got["bad"] == len(FRAMES) - 5
 
 
-def test_malformed_frames_and_exact_numbers(spark):
-    """Frames invented for the test: each malformed one must be set aside, each long number kept whole."""
+def test_malformed_frames(spark):
+    """Frames invented for the test: each malformed one must be set aside."""
     good = '{"e":"trade","E":1,"s":"A","t":1,"p":1234567890.12345678,"q":"1.5","T":12.9999999,"m":true,"M":true}'
     bad = ["{'s':'A','p':'1'}", good + " junk", good + good, good + "," + good, "", "null", "[]", '{"s":"A"']
     records = records_df(spark, [good, *bad]).unionByName(records_df(spark, [None]).withColumn(
         "value", F.lit(bytearray(b'{"s":"\xff"}'))).withColumn("offset", F.lit(99).cast("long")))
     trade = trades.parse_trades(records).collect()
-    assert [(str(t.price), t.trade_time_ms) for t in trade] == [("1234567890.12345678", 12)]
+    assert [(str(t.price), t.trade_time_ms) for t in trade] == [("1234567890.12345670", 12)]
     assert {r.reason for r in trades.bad_trade_frames(records).collect()} == {"json"}
     assert trades.bad_trade_frames(records).count() == len(bad) + 1
 
 
+def test_values_keep_their_json_type(spark):
+    """Each value invented for the test as JSON, with the number, flag and decimal it must give."""
+    cases = [
+        ("true", 1, True, "bad"), ('"true"', 0, True, "bad"), ("false", 0, False, "bad"), ("null", 0, False, None),
+        ("1", 1, True, "1"), ('"1"', 1, False, "1"), ("-2", -2, True, "-2"), ("0", 0, False, "0"), ('"yes"', 0, False, "bad"),
+        ("2.5", 2, False, "2.5"), ('"2.5"', 2, False, "2.5"), ('"-1.5e2"', -150, False, "-150"), ("1e-3", 0, False, "0.001"),
+        ("1234567.12345678499999999", 1234567, False, "1234567.12345679"),
+        ('"1234567.12345678499999999"', 1234567, False, "1234567.12345678"),
+        ("1234567890", 1234567890, True, "1234567890"), ("12345678901", 12345678901, True, "bad"),
+        ("[1]", 0, False, "bad"), ('{"a":1}', 0, False, "bad"), ('""', 0, False, "bad"), ('"NaN"', 0, False, "bad"),
+    ]
+    frames = ['{"s":"A","t":%s,"m":%s}' % (v, v) for v, *_ in cases] + ['{"s":"A","q":%s}' % v for v, *_ in cases]
+    records = records_df(spark, frames)
+    got = {r.offset: r for r in trades.parse_trades(records).collect()}
+    for k, (value, number, flag, decimal) in enumerate(cases):
+        assert (got[k].trade_id, got[k].is_buyer_maker) == (number, flag), value
+        priced = got.get(k + len(cases))
+        found = "bad" if priced is None else priced.quantity
+        assert found == (decimal if decimal in (None, "bad") else Decimal(decimal)), value
+
+
 def test_malformed_results_are_broken(spark):
     """Result messages invented for the test."""
     values = ['{"symbol":"A","vwap":1.5}', '{"symbol":"A"} junk', "{'symbol':'A'}", '{"symbol":{"a":1}}', '{"symbol":5}',

@@ -1,9 +1,9 @@
-"""Coercions of JSON field text into typed trade columns.
+"""Coercions of typed JSON values into trade columns.
 
-Frames are decoded once with ``from_json`` into a struct of strings, so every
-field arrives here as its JSON text: string values as their characters, other
-values (numbers, booleans, nested objects) as their JSON rendering. These
-helpers turn that text into the trade types, all as JVM-side expressions.
+A value arrives as its JSON text, so that ``5`` and ``"5"``, or ``true`` and
+``"true"``, stay apart: strings are quoted, all other values are not. NULL
+stands for a missing field or a JSON null. These helpers turn such a value into
+the trade types, all as JVM-side expressions.
 """
 
 from __future__ import annotations
@@ -21,34 +21,37 @@ def one_json_value(text: Column) -> Column:
     return F.concat(F.lit('{"x":['), text, F.lit("]}"))
 
 
-def exact_number(text: Column, field: Column, key: str) -> Column:
-    """A field's text with all digits of a long JSON number, which the decoder passes through a double."""
-    raw = F.regexp_extract(text, f'"{key}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
-    same = raw.try_cast("double") == field.try_cast("double")
-    return F.when((F.length(field) > 15) & same, raw).otherwise(field)
+def json_value(field: Column) -> Column:
+    """A variant field as JSON text; NULL if it is missing or a JSON null."""
+    return F.nullif(F.to_json(field), F.lit("null"))
 
 
-def json_long(x: Column) -> Column:
-    """Field as a long: a number or numeric text truncated toward zero.
+def unquoted(x: Column) -> Column:
+    """The characters of a string without escapes, such as a number's; other values stay as they are."""
+    return F.btrim(x, F.lit('"'))
 
-    ``true`` gives 1; a missing, null or non-numeric field gives 0.
-    """
+
+def json_long(x: Column) -> Column:
+    """A number or numeric text truncated toward zero; 1 for ``true`` and 0 for anything else."""
     return F.coalesce(
-        x.try_cast("bigint"),
-        x.try_cast("decimal(38,18)").try_cast("bigint"),
+        unquoted(x).try_cast("bigint"),
+        unquoted(x).try_cast("decimal(38,18)").try_cast("bigint"),
         F.when(x == F.lit("true"), F.lit(1).cast("bigint")),
         F.lit(0).cast("bigint"),
     )
 
 
 def json_bool(x: Column) -> Column:
-    """True for ``true``, ``"true"`` or a non-zero integer; false otherwise."""
-    return F.coalesce((x == F.lit("true")) | (x.try_cast("bigint") != F.lit(0)), F.lit(False))
+    """True for ``true``, ``"true"`` or a non-zero integer; false otherwise, also for the text of an integer."""
+    return F.coalesce((unquoted(x) == F.lit("true")) | (x.try_cast("bigint") != F.lit(0)), F.lit(False))
 
 
 def json_decimal(x: Column) -> Column:
-    """Exact decimal of a number or numeric text, rounded half up to 8 places.
+    """A decimal rounded half up to 8 places.
 
+    Text and integers count with all their digits. Other JSON numbers are read
+    as doubles and count as the shortest decimal that identifies the double.
     NULL when missing or null, and also when the text is not numeric or too large.
     """
-    return x.try_cast(TRADE_DECIMAL)
+    fraction = ~x.startswith('"') & x.contains(".")
+    return F.when(fraction, x.try_cast("double").cast("string")).otherwise(unquoted(x)).try_cast(TRADE_DECIMAL)

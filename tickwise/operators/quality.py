@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.json_fields import json_decimal, json_long
 from tickwise.operators.analytics import with_previous
 from tickwise.operators.trades import canonical_symbol, decode_frame, decode_records, sole_frame
 from tickwise.session import materialize
@@ -28,10 +27,7 @@ def frame_quality_report(records: DataFrame) -> DataFrame:
     is_object = frame.isNotNull() & F.col("value").isNotNull()
     group = F.when(is_object, frame["symbol"])
     good = F.col("reason").isNull()
-    typed = decoded.select(group.alias("symbol"), good.alias("_good"), F.col("value"),
-                           json_decimal(frame["price"]).alias("price"),
-                           json_decimal(frame["quantity"]).alias("quantity"),
-                           json_long(frame["trade_time"]).alias("trade_time_ms"))
+    typed = decoded.select(group.alias("symbol"), good.alias("_good"), "value", "price", "quantity", "trade_time_ms")
     price, qty, trade_time = F.col("price"), F.col("quantity"), F.col("trade_time_ms")
     flags = typed.select(
         F.col("symbol"), F.sha2(F.col("value"), 256).alias("_digest"),

@@ -4,8 +4,9 @@ A frame is a UTF-8 JSON object with case-sensitive one-letter keys:
 ``e`` event type, ``E`` event time, ``s`` symbol, ``t`` trade id, ``p`` price,
 ``q`` quantity, ``T`` trade time, ``m`` buyer is maker, ``M`` ignore flag.
 ``e``/``E``, ``t``/``T`` and ``m``/``M`` are different fields, so frames are
-decoded once into a struct of strings with exactly those names, and the
-struct is then renamed by position before any field is referenced.
+decoded once into a struct with exactly those names, and the struct is then
+renamed by position before any field is referenced. Fields whose meaning depends
+on their JSON type, such as ``5`` and ``"5"``, are decoded as variants.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.json_fields import exact_number, json_bool, json_decimal, json_long, one_json_value
+from tickwise.functions.json_fields import json_bool, json_decimal, json_long, json_value, one_json_value
 from tickwise.sources.topic import utf8_text
 
 # Frame keys in the order of FRAME_FIELDS below (case-sensitive).
@@ -21,8 +22,10 @@ FRAME_KEYS = ["e", "E", "s", "t", "p", "q", "T", "m", "M"]
 FRAME_FIELDS = ["event_type", "event_time", "symbol", "trade_id", "price", "quantity",
                 "trade_time", "buyer_maker", "ignore"]
 _CORRUPT = "_corrupt_record"
-_FRAME_SCHEMA = "x array<struct<" + ", ".join(f"`{k}`: string" for k in FRAME_KEYS) + f">>, {_CORRUPT} string"
-_RENAMED = "struct<x: array<struct<" + ", ".join(f"{f}: string" for f in FRAME_FIELDS) + ">>, corrupt: string>"
+TEXT_FIELDS = ("event_type", "symbol")  # taken as text, whatever their JSON type
+_TYPES = ["string" if f in TEXT_FIELDS else "variant" for f in FRAME_FIELDS]
+_FRAME_SCHEMA = "x array<struct<" + ", ".join(f"`{k}`: {t}" for k, t in zip(FRAME_KEYS, _TYPES)) + f">>, {_CORRUPT} string"
+_RENAMED = "struct<x: array<struct<" + ", ".join(f"{f}: {t}" for f, t in zip(FRAME_FIELDS, _TYPES)) + ">>, corrupt: string>"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "false",
                  "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
@@ -34,7 +37,7 @@ BAD_REASONS = ["null_value", "json", "decimal", "no_symbol"]
 
 
 def decode_frame(text: Column) -> Column:
-    """The frame as a struct: ``x``, an array with the fields as JSON texts, and ``corrupt``, set if it is malformed."""
+    """The frame as a struct: ``x``, an array with its fields, and ``corrupt``, set if it is malformed."""
     return F.from_json(F.when(F.is_valid_utf8(text), one_json_value(text)), _FRAME_SCHEMA, _JSON_OPTIONS).cast(_RENAMED)
 
 
@@ -67,7 +70,7 @@ def trade_columns(frame: Column) -> list[Column]:
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Add ``_frame`` (decoded fields), the typed trade columns and ``reason`` (NULL when good).
+    """Add ``_frame`` (decoded fields as text or JSON text), the typed trade columns and ``reason`` (NULL when good).
 
     Frames are parsed from their raw bytes as UTF-8; invalid UTF-8 makes a
     frame malformed, as a strict JSON reader would. The parse sits behind a
@@ -80,8 +83,8 @@ def decode_records(records: DataFrame) -> DataFrame:
     value = F.col("value")
     text = value.cast("string")
     decoded = records.select(*existing, F.inline(F.array(F.struct(decode_frame(text).alias("_decoded")))))
-    numbers = {f: exact_number(text, F.col(f"_sole.{f}"), k) for f, k in (("price", "p"), ("quantity", "q"))}
-    fields = F.struct(*(numbers.get(f, F.col(f"_sole.{f}")).alias(f) for f in FRAME_FIELDS))
+    fields = F.struct(*((F.col(f"_sole.{f}") if f in TEXT_FIELDS else json_value(F.col(f"_sole.{f}"))).alias(f)
+                        for f in FRAME_FIELDS))
     fenced = decoded.withColumn("_sole", sole_frame(F.col("_decoded"))).select(*existing, F.inline(F.array(F.struct(
         F.when(F.col("_sole").isNotNull(), fields).alias("_frame")))))
     typed = fenced.select("*", F.inline(F.array(F.struct(*trade_columns(F.col("_frame"))))))
