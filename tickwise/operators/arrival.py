@@ -173,30 +173,25 @@ REVISION_COLUMNS = [
 ]
 
 
-def late_revisions(trades: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELAY_MS,
-                   lateness_ms: int = LATENESS_MS, clock: Column | None = None) -> DataFrame:
-    """Each window's on-time firing, then one cumulative revision per late pair.
+PAIR_ORDER = ["late", "ingest_ms", "partition", "offset"]
 
-    A window first fires when some trade arrives with ``M >= end + delay``;
-    that firing covers its on-time pairs. Every late pair then emits the
-    window again over all on-time and late pairs that arrived up to it, in
-    arrival order, without retracting earlier rows. Revisions are numbered
-    from 0; a firing with negative cumulative volume emits nothing but keeps
-    its number. With a 1 s slide and a lateness band of at most 1 s, a trade
-    is late for at most one window, so late pairs never multiply rows; the
-    running sums are partitioned by window, so a busy symbol is spread over
-    its many windows.
+
+def revision_pairs(marked: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELAY_MS,
+                   lateness_ms: int = LATENESS_MS) -> DataFrame:
+    """What each window gathers: one partial over its on-time pairs, then one row per late pair.
+
+    ``marked`` carries ``prior_max_ms`` (see :func:`with_prior_max`). Ordered by
+    :data:`PAIR_ORDER`, a window's rows are in arrival order, because none of its
+    pairs is on time after its first late one. With a 1 s slide and a lateness of at
+    most 1 s, a trade is late for at most one window, so late pairs never multiply rows.
     """
     if lateness_ms > 1000:
         raise ValueError("late revisions support a lateness of at most one slide (1 s)")
-    marked = materialize(with_prior_max(materialize(trades, "trades")), "marked_trades")
     m = F.col("prior_max_ms")
     keep = first_kept_start(m, size_s, delay_ms)
     per_second = second_partials(marked.withColumn("_keep_from", keep), keys=["_keep_from"])
     on_time = window_partials(per_second, size_s, 1, keep_from_col="_keep_from", unique_seconds=False,
                               with_mask=True)
-    fired_until = marked.select(F.max("prior_max_ms")).scalar()
-    on_time = on_time.where(F.col("window_end_ms") + F.lit(delay_ms) <= fired_until)
     # The one window whose late band holds M: end in (M - delay - lateness, M - delay].
     late_end = floor_div(m - F.lit(delay_ms), 1000) * 1000
     late_start = late_end - size_s * 1000
@@ -207,8 +202,7 @@ def late_revisions(trades: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELA
     priced = F.col("price").isNotNull() & F.col("quantity").isNotNull()
     late_rows = late.select(
         "symbol", late_start.alias("window_start_ms"), late_end.alias("window_end_ms"),
-        F.lit(1).alias("_kind"), F.col("ingest_ms").alias("_a1"), F.col("partition").alias("_a2"),
-        F.col("offset").alias("_a3"),
+        F.lit(1).alias("late"), "ingest_ms", "partition", "offset",
         F.when(priced, F.col("price") * F.col("quantity")).cast(NOTIONAL).alias("notional_sum"),
         F.when(priced, F.col("quantity")).cast(VOLUME).alias("qty_sum"),
         F.lit(1).cast("bigint").alias("trade_count"),
@@ -216,12 +210,30 @@ def late_revisions(trades: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELA
         F.col("ingest_ms").alias("ingest_min_ms"), F.col("ingest_ms").alias("ingest_max_ms"),
         seconds_mask(sec - late_start / 1000, size_s).alias("sec_mask"))
     first_rows = on_time.select(
-        "symbol", "window_start_ms", "window_end_ms", F.lit(0).alias("_kind"),
-        F.lit(None).cast("bigint").alias("_a1"), F.lit(None).cast("int").alias("_a2"),
-        F.lit(None).cast("bigint").alias("_a3"), "notional_sum", "qty_sum", "trade_count",
+        "symbol", "window_start_ms", "window_end_ms", F.lit(0).alias("late"),
+        F.lit(None).cast("bigint").alias("ingest_ms"), F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("bigint").alias("offset"), "notional_sum", "qty_sum", "trade_count",
         "event_min_ms", "event_max_ms", "ingest_min_ms", "ingest_max_ms", "sec_mask")
-    rows = first_rows.unionByName(late_rows)
-    order = Window.partitionBy("symbol", "window_start_ms").orderBy("_kind", "_a1", "_a2", "_a3")
+    return first_rows.unionByName(late_rows)
+
+
+def late_revisions(trades: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELAY_MS,
+                   lateness_ms: int = LATENESS_MS, clock: Column | None = None) -> DataFrame:
+    """Each window's on-time firing, then one cumulative revision per late pair.
+
+    A window first fires when the largest event time so far reaches ``end + delay``;
+    that firing covers its on-time pairs. Every late pair then emits the
+    window again over all on-time and late pairs that arrived up to it, in
+    arrival order, without retracting earlier rows. Revisions are numbered
+    from 0; a firing with negative cumulative volume emits nothing but keeps
+    its number. The running sums are partitioned by window, so a busy symbol is
+    spread over its many windows.
+    """
+    marked = materialize(with_prior_max(materialize(trades, "trades")), "marked_trades")
+    fired_until = marked.select(F.max("ts_ms")).scalar()
+    rows = revision_pairs(marked, size_s, delay_ms, lateness_ms).where(
+        (F.col("late") == 1) | (F.col("window_end_ms") + F.lit(delay_ms) <= fired_until))
+    order = Window.partitionBy("symbol", "window_start_ms").orderBy(*PAIR_ORDER)
     w = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cumulative = rows.select(
         "symbol", "window_start_ms", "window_end_ms",

@@ -34,20 +34,21 @@ def bit(offset: Column) -> Column:
     return F.pow(F.lit(2.0), offset).cast("bigint")
 
 
-def _mask_words(size_s: int) -> int:
-    return -(-size_s // MASK_S)
+def mask_words(size_s: int) -> range:
+    """Places of the bigints in the mask of a window of ``size_s``."""
+    return range(-(-size_s // MASK_S))
 
 
 def seconds_mask(offset: Column, size_s: int) -> Column:
     """Mask of the second at ``offset`` in a window of ``size_s``: bigints of 63 seconds each."""
     offset = offset.cast("bigint")
     word, place = F.floor(offset / MASK_S), bit(F.pmod(offset, F.lit(MASK_S)))
-    return F.array(*[F.when(word == i, place).otherwise(F.lit(0).cast("bigint")) for i in range(_mask_words(size_s))])
+    return F.array(*[F.when(word == i, place).otherwise(F.lit(0).cast("bigint")) for i in mask_words(size_s)])
 
 
 def unite_masks(mask: Column, size_s: int, over: WindowSpec | None = None) -> Column:
     """The seconds set in any mask of a group, or of the rows of window ``over``."""
-    words = [F.bit_or(mask[i]) for i in range(_mask_words(size_s))]
+    words = [F.bit_or(mask[i]) for i in mask_words(size_s)]
     return F.array(*[w.over(over) if over is not None else w for w in words])
 
 
@@ -185,7 +186,7 @@ def merge_partials(partials: DataFrame, size_s: int = 10, scale: int = 8) -> Dat
     Sums and counts add, extremes combine and the seconds unite (as a bit
     mask); windows with negative merged volume are omitted.
     """
-    none = F.array(*[F.lit(0).cast("bigint")] * _mask_words(size_s))
+    none = F.array(*[F.lit(0).cast("bigint")] * len(mask_words(size_s)))
     mask = F.aggregate("secs", none, lambda seen, s: F.zip_with(
         seen, seconds_mask(s - F.col("window_start_ms") / 1000, size_s), lambda a, b: a.bitwiseOR(b)))
     merged = partials.withColumn("_mask", mask).groupBy("symbol", "window_start_ms", "window_end_ms").agg(

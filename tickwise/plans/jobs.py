@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import analytics, archive, arrival, charts, history, models, quality, results, trades, windows
 from tickwise.session import materialize, run_folder
 from tickwise.sources.topic import read_topic, write_topic
-from tickwise.streaming import history_loader, vwap_stream
+from tickwise.streaming import history_loader, relay, revisions, vwap_stream
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -527,10 +527,10 @@ class _FailOnceAfter:
             raise RuntimeError(f"stopped after writing batch {batch_id}")
 
 
-def _run_until_failure(query, crashing: _FailOnceAfter) -> None:
-    """Wait for the planned stop; any other failure, or none at all, is an error."""
+def _stopped_once(run, crashing: _FailOnceAfter) -> None:
+    """Run a query up to its planned stop; any other failure, or none at all, is an error."""
     try:
-        query.awaitTermination()
+        run()
     except StreamingQueryException:
         if not crashing.failed:
             raise
@@ -551,14 +551,50 @@ def stream_restart(spark: SparkSession, tables_dir: str, slice_s: int = SLICE_S)
     slices = vwap_stream.replay_in_arrival_order(records, raw_topic, slice_s)
     next(slices)
     crashing = _FailOnceAfter(vwap_stream.ExactVwapBatch(vwap_dir, topic=f"{work}/result_topic"), 0)
-    _run_until_failure(read_topic(spark, raw_topic, stream=True).writeStream.foreachBatch(crashing)
-                       .option("checkpointLocation", f"{vwap_dir}/checkpoint").trigger(availableNow=True).start(), crashing)
+    _stopped_once(read_topic(spark, raw_topic, stream=True).writeStream.foreachBatch(crashing)
+                       .option("checkpointLocation", f"{vwap_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination, crashing)
     vwap_stream.run_exact_vwap(spark, raw_topic, vwap_dir, result_topic=f"{work}/result_topic")
     for _ in slices:
         vwap_stream.run_exact_vwap(spark, raw_topic, vwap_dir, result_topic=f"{work}/result_topic")
     return vwap_stream.emitted_results(spark, vwap_dir)
 
 
+def late_revisions_stream(spark: SparkSession, tables_dir: str, slice_s: int = SLICE_S) -> DataFrame:
+    """The streaming job with a corrected result per late trade, stopped midway and restarted from its checkpoint."""
+    work = run_folder(spark, "live_revisions")
+    raw_topic, result_topic = f"{work}/raw_topic", f"{work}/result_topic"
+    slices = vwap_stream.replay_in_arrival_order(table(spark, tables_dir, "trade_frames"), raw_topic, slice_s)
+    next(slices)
+    crashing = _FailOnceAfter(revisions.PublishRevisions(work, result_topic, arrival.SIZE_S), 0)
+    _stopped_once(lambda: revisions.run_revisions(spark, raw_topic, work, result_topic, publish=crashing), crashing)
+    revisions.run_revisions(spark, raw_topic, work, result_topic)
+    for _ in slices:
+        revisions.run_revisions(spark, raw_topic, work, result_topic)
+    return revisions.published_revisions(spark, work)
+
+
+def open_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows that the streaming job still holds open after the whole raw topic, read from its checkpoint."""
+    work = run_folder(spark, "open_windows")
+    table(spark, tables_dir, "trade_frames").write.parquet(f"{work}/raw_topic")
+    vwap_stream.run_watermarked_vwap(spark, f"{work}/raw_topic", f"{work}/vwap", f"{work}/result_topic")
+    return vwap_stream.open_windows(spark, f"{work}/vwap")
+
+
+def relay_publish_stream(spark: SparkSession, tables_dir: str, slice_s: int = SLICE_S) -> DataFrame:
+    """Publish the relay's frames live, each trade once, also across a stop and restart."""
+    work = run_folder(spark, "relay_stream")
+    captured, topic = f"{work}/captured", f"{work}/raw_topic"
+    slices = vwap_stream.replay_in_arrival_order(table(spark, tables_dir, "relay_frames"), captured, slice_s, "received_at")
+    next(slices)
+    crashing = _FailOnceAfter(relay.PublishFrames(work, topic), 0)
+    _stopped_once(lambda: relay.run_relay(spark, captured, work, topic, publish=crashing), crashing)
+    relay.run_relay(spark, captured, work, topic)
+    for _ in slices:
+        relay.run_relay(spark, captured, work, topic)
+    return relay.published_frames(spark, work)
+
+
 def trades_to_history_stream(spark: SparkSession, tables_dir: str, slice_s: int = SLICE_S) -> DataFrame:
     """Raw trades to the result topic, and from the topic into a history table, both streaming."""
     work, _ = _vwap_stream_run(spark, tables_dir, "vwap_to_history", slice_s, with_history=True)
@@ -596,8 +632,8 @@ def history_load_restart(spark: SparkSession, tables_dir: str, slice_s: int = SL
     slices = vwap_stream.replay_in_arrival_order(table(spark, tables_dir, "result_records"), topic, slice_s)
     next(slices)
     crashing = _FailOnceAfter(history_loader.HistoryLoadBatch(table_path, "restart"), 0)
-    _run_until_failure(read_topic(spark, topic, stream=True).writeStream.foreachBatch(crashing)
-                       .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(), crashing)
+    _stopped_once(read_topic(spark, topic, stream=True).writeStream.foreachBatch(crashing)
+                       .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination, crashing)
     history_loader.run_history_loader(spark, topic, table_path, checkpoint, run="restart")
     for _ in slices:
         history_loader.run_history_loader(spark, topic, table_path, checkpoint, run="restart")

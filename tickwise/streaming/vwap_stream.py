@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.decimals import NOTIONAL, VOLUME
+from tickwise.functions.timecols import epoch_second
 from tickwise.operators import arrival, results, trades, windows
-from tickwise.session import path_exists
+from tickwise.session import path_exists, rocksdb_state
 from tickwise.sources.topic import read_topic, spread, write_topic
 
 PARTIAL_SCHEMA = (
@@ -42,9 +43,11 @@ def watermarked_vwap(trade_stream: DataFrame, size: str = "10 seconds", slide: s
     window's single row is its final value; ``"2 seconds"`` gives the
     on-time firing instead.
     """
+    seconds = int(size.split()[0])
     priced = F.col("price").isNotNull() & F.col("quantity").isNotNull()
-    timed = trade_stream.withColumn("event_ts", F.timestamp_millis("ts_ms")).withColumn(
-        "sec", F.floor(F.col("ts_ms") / 1000))
+    # a window's seconds differ modulo its size, so they can share one mask without its start
+    mask = windows.seconds_mask(F.pmod(epoch_second(F.col("ts_ms")), F.lit(seconds)), seconds)
+    timed = trade_stream.withColumns({"event_ts": F.timestamp_millis("ts_ms"), "sec_mask": mask})
     agg = (timed.withWatermark("event_ts", delay)
            .groupBy("symbol", F.window("event_ts", size, slide).alias("w"))
            .agg(F.sum(F.when(priced, F.col("price") * F.col("quantity"))).alias("notional_sum"),
@@ -52,13 +55,12 @@ def watermarked_vwap(trade_stream: DataFrame, size: str = "10 seconds", slide: s
                 F.count(F.lit(1)).alias("trade_count"),
                 F.min("ts_ms").alias("event_min_ms"), F.max("ts_ms").alias("event_max_ms"),
                 F.min("ingest_ms").alias("ingest_min_ms"), F.max("ingest_ms").alias("ingest_max_ms"),
-                F.size(F.collect_set("sec")).alias("sec_filled")))
+                windows.seconds_in(windows.unite_masks(F.col("sec_mask"), seconds)).alias("sec_filled")))
     parts = agg.select(
         "symbol", F.unix_millis("w.start").alias("window_start_ms"), F.unix_millis("w.end").alias("window_end_ms"),
         F.coalesce("notional_sum", F.lit(0)).cast(NOTIONAL).alias("notional_sum"),
         F.coalesce("qty_sum", F.lit(0)).cast(VOLUME).alias("qty_sum"),
         "trade_count", "event_min_ms", "event_max_ms", "ingest_min_ms", "ingest_max_ms", "sec_filled")
-    seconds = int(size.split()[0])
     return windows.finalize(windows.gate(parts), ma=seconds)
 
 
@@ -182,10 +184,32 @@ def run_watermarked_vwap(spark: SparkSession, topic_location: str, work_dir: str
         write_topic(results.encode_results(batch.sparkSession.read.parquet(path)), result_topic, "vwap.results",
                     key=F.col("key"), order_by=["window_end_ms"])
 
-    query = (watermarked_vwap(trades.parse_trades(read_topic(spark, topic_location, stream=True))).writeStream
-             .foreachBatch(publish).option("checkpointLocation", f"{work_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    with rocksdb_state(spark):
+        query = (watermarked_vwap(trades.parse_trades(read_topic(spark, topic_location, stream=True))).writeStream
+                 .foreachBatch(publish).option("checkpointLocation", f"{work_dir}/checkpoint")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+
+
+def open_windows(spark: SparkSession, work_dir: str, size_s: int = arrival.SIZE_S) -> DataFrame:
+    """The windows that a stopped :func:`run_watermarked_vwap` job still holds open, with their sums so far.
+
+    Read from the state in the job's checkpoint, which is left as it is. ``size_s`` is
+    the job's window length. Windows of negative volume are listed too.
+    """
+    words = [f"word_{i}" for i in range(len(windows.mask_words(size_s)))]
+    fields = ["notional_sum decimal(38,16)", "_1 boolean", "qty_sum decimal(28,8)", "_2 boolean",
+              *(f"{c} bigint" for c in ["trade_count", "event_min_ms", "event_max_ms", "_3", "_4", *words])]
+    state = spark.read.format("statestore").load(f"{work_dir.rstrip('/')}/checkpoint")
+    # the store names sums after their functions, so they are told apart by place
+    held = state.select("key", F.col("value").cast(f"struct<{', '.join(fields)}>").alias("v"))
+    return held.select(
+        "key.symbol", F.unix_millis("key.window.start").alias("window_start_ms"),
+        F.unix_millis("key.window.end").alias("window_end_ms"), "v.trade_count",
+        F.coalesce("v.notional_sum", F.lit(0)).cast(NOTIONAL).alias("notional_sum"),
+        F.coalesce("v.qty_sum", F.lit(0)).cast(VOLUME).alias("qty_sum"),
+        windows.seconds_in(F.array(*[f"v.{w}" for w in words])).cast("int").alias("sec_filled"),
+        "v.event_min_ms", "v.event_max_ms")
 
 
 def skipped_bad_records(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -209,19 +233,17 @@ _RESULT_TYPES = [("symbol", "string"), ("ma", "int"), ("window_start_ms", "bigin
                  ("last_ingest_latency_ms", "bigint")]
 
 
-def replay_in_arrival_order(records: DataFrame, topic_location: str, slice_s: int):
-    """Append ``records`` to a Parquet topic in slices of ``slice_s`` seconds of arrival time.
+def replay_in_arrival_order(records: DataFrame, topic_location: str, slice_s: int, arrived: str = "timestamp"):
+    """Append ``records`` to a Parquet topic in slices of ``slice_s`` seconds of arrival time (column ``arrived``).
 
     A generator: it yields after each slice so a stream can process it, the way
     a live topic fills up. More records in the same time give larger slices, a
     longer time gives more of them; times without records give none.
     """
-    number = F.floor(F.unix_seconds("timestamp") / slice_s)
+    number = F.floor(F.unix_seconds(arrived) / slice_s)
     for row in records.select(number.alias("n")).distinct().orderBy("n").collect():
         start, end = (F.timestamp_seconds(F.lit(n * slice_s)) for n in (row.n, row.n + 1))
-        records.where((F.col("timestamp") >= start) & (F.col("timestamp") < end)).select(
-            "key", "value", "topic", "partition", "offset", "timestamp", "timestampType"
-        ).write.mode("append").parquet(topic_location)
+        records.where((F.col(arrived) >= start) & (F.col(arrived) < end)).write.mode("append").parquet(topic_location)
         yield row.n
 
 
