@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.conftest import data_dir
-from tickwise.llm.packing import pack_documents, plan_slots
+from tickwise.llm.packing import _best_fit, _Plan, pack_documents, plan_slots
 from tickwise.llm.subwords import WordEncoder
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -72,7 +72,47 @@ def test_slots_hold_every_piece_once(seed):
         assert sum(n for _, n in parts) <= size
 
 
+def fewest_sequences(pieces, size):
+    """The optimum by trying every placement."""
+    pieces, best = sorted(pieces, reverse=True), len(pieces)
+    least = -(-sum(pieces) // size)
+
+    def place(k, rooms):
+        nonlocal best
+        if len(rooms) >= best or best == least:
+            return
+        if k == len(pieces):
+            best = len(rooms)
+            return
+        for i in range(len(rooms)):
+            if rooms[i] >= pieces[k] and rooms[i] not in rooms[:i]:
+                place(k + 1, [r - pieces[k] * (i == j) for j, r in enumerate(rooms)])
+        place(k + 1, [*rooms, size - pieces[k]])
+
+    place(0, [])
+    return best
+
+
+def test_packing_is_close_to_the_optimum_and_never_worse_than_best_fit():
+    assert plan_slots({1000: 1, 900: 1}, 2048)[1] == 1
+    above = 0
+    for seed in range(1000):
+        rng = random.Random(seed)
+        size = rng.choice([10, 20, 50])
+        pieces = [rng.randrange(1, size + 1) for _ in range(rng.randrange(1, 11))]
+        counts = {n: pieces.count(n) for n in pieces}
+        used = plan_slots(counts, size)[1]
+        plain = _Plan(counts, size)
+        _best_fit(plain)
+        least = fewest_sequences(pieces, size)
+        assert least <= used <= min(plain.sequences, least + 1)
+        above += used > least
+    assert above <= 5
+
+
 def test_encoder_equals_tokenizer(spark):
     tokenizer, encoder = Tokenizer.from_file(VOCABULARY), WordEncoder(VOCABULARY)
+    for text in ["ÀÉÎ õß,x'S ÿ'll", "Größe12 naïve-café µ ª º × ÷ Ÿ", "e\u0301té ñ'ñ'T 'STRAẞE'", "¿qué? «où»", "l'été'd"]:
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
     for r in spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").collect():
         assert encoder.encode(r.text).tolist() == tokenizer.encode(r.text, add_special_tokens=False).ids

@@ -70,9 +70,19 @@ class _Plan:
         self.sequences += sequences
         return self.sequences - sequences
 
-    def longest_within(self, room: int) -> int | None:
+    def others(self, length: int) -> int:
+        """How many pieces of a length there are beside the longest piece."""
+        return self.left[length] - (length == self.lengths[-1])
+
+    def partner(self, room: int) -> int | None:
+        """The longest other piece that fits beside the longest one."""
         k = bisect.bisect_right(self.lengths, room)
-        return self.lengths[k - 1] if k else None
+        return next((n for n in reversed(self.lengths[max(k - 2, 0):k]) if self.others(n)), None)
+
+    def two_fit(self, room: int) -> bool:
+        """Whether two other pieces fit beside the longest one."""
+        shortest = [n for n in self.lengths[:3] for _ in range(min(self.others(n), 2))][:2]
+        return len(shortest) == 2 and sum(shortest) <= room
 
 
 def _fix_dominating(plan: _Plan) -> None:
@@ -85,19 +95,17 @@ def _fix_dominating(plan: _Plan) -> None:
             plan.put(partner, pieces, first, length)
     while plan.lengths:
         length = plan.lengths[-1]
-        room, shortest = plan.size - length, plan.lengths[0]
-        if room >= shortest + (shortest if plan.left[shortest] > 1 else (plan.lengths + [plan.size])[1]):
-            return  # two more pieces may fit
-        partner = plan.longest_within(room)
-        if partner is None:
-            pieces = plan.left[length]
-            plan.put(length, pieces, plan.open(pieces), 0)
-        else:
-            pieces = (plan.left[length] // 2 if partner == length else min(plan.left[length], plan.left[partner])) or 1
-            first = plan.open(pieces)
-            plan.put(length, pieces, first, 0)
-            if plan.left.get(partner):
-                plan.put(partner, pieces, first, length)
+        room = plan.size - length
+        if plan.two_fit(room):
+            return
+        partner = plan.partner(room)
+        pieces = plan.left[length]
+        if partner:
+            pieces = pieces // 2 if partner == length else min(pieces, plan.left[partner])
+        first = plan.open(pieces)
+        plan.put(length, pieces, first, 0)
+        if partner:
+            plan.put(partner, pieces, first, length)
 
 
 def _best_fit(plan: _Plan) -> None:

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-#: Runs of lower-case ASCII text that such a vocabulary encodes on their own.
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+#: Words of ASCII characters and Latin letters with accents, and their runs that such a vocabulary encodes on their own.
+_LATIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
+#: How byte-level vocabularies spell the accented letters.
+_SPELLED = str.maketrans({c: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0]
+                          for c in map(chr, range(0xDF, 0x100))})
 #: Text that can't be cut at white space: special tokens, and characters that only str.split takes for white space.
 _WHOLE = re.compile(r"<\||[\x1c-\x1f]")
 _REMEMBERED = 600_000
@@ -31,14 +37,15 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _REMEMBERED:
             self.clear()
-        lowered = word.lower()
-        if not word.isascii():
+        if not _LATIN.fullmatch(word):
             ids = self._ids(word)
-        elif lowered != word or not word.isalpha():
-            parts = _PIECES.findall(lowered)
-            ids = b"".join(map(self.__getitem__, parts)) if parts != [word] else self._ids(word)
+        elif (parts := _PIECES.findall(word.lower())) != [word]:
+            ids = b"".join(map(self.__getitem__, parts))
+        elif word.isalpha():
+            spelled = word if word.isascii() else word.translate(_SPELLED)
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
         else:
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+            ids = self._ids(word)
         if len(word) <= _LONGEST:
             self[word] = ids
         return ids
