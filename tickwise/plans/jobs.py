@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import analytics, archive, arrival, charts, history, models, quality, results, trades, windows
+from tickwise.operators import analytics, archive, arrival, charts, history, models, quality, ranges, results, trades, windows
 from tickwise.session import materialize, run_folder
 from tickwise.sources.topic import read_topic, write_topic
 from tickwise.streaming import history_loader, relay, revisions, vwap_stream
@@ -444,6 +444,11 @@ def return_correlation_vs_reference(spark: SparkSession, tables_dir: str) -> Dat
     return charts.reference_correlation(parsed_trades(spark, tables_dir), table(spark, tables_dir, "reference_symbols"))
 
 
+def trade_markouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the market moved with or against a trade's initiator, one second to half an hour later."""
+    return ranges.trade_markouts(trades.trade_dedup(parsed_trades(spark, tables_dir)))
+
+
 # --- quality ------------------------------------------------------------------------------
 
 def frame_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -601,12 +606,20 @@ def trades_to_history_stream(spark: SparkSession, tables_dir: str, slice_s: int
     return history_loader.loaded_history(spark, f"{work}/vwap_history")
 
 
+BATCH_MESSAGES = 5000  # result messages a history load takes at a time, of which 100 may be broken
+
+
+def _captured_results(spark: SparkSession, tables_dir: str, topic: str) -> str:
+    """Store the captured result topic in files that each make one batch; returns its location."""
+    table(spark, tables_dir, "result_records").write.option("maxRecordsPerFile", BATCH_MESSAGES).parquet(topic)
+    return topic
+
+
 def history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume the result topic into the day-partitioned history table."""
     work = run_folder(spark, "history_load")
-    topic = f"{work}/result_topic"
-    table(spark, tables_dir, "result_records").write.parquet(topic)
-    history_loader.run_history_loader(spark, topic, f"{work}/vwap_history", f"{work}/checkpoint")
+    topic = _captured_results(spark, tables_dir, f"{work}/result_topic")
+    history_loader.run_history_loader(spark, topic, f"{work}/vwap_history", f"{work}/checkpoint", max_files_per_batch=1)
     return history_loader.loaded_history(spark, f"{work}/vwap_history")
 
 
@@ -615,8 +628,8 @@ def history_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = run_folder(spark, "history_rebuild")
     existing = history.open_history(spark, f"{work}/vwap_history")
     history_loader.store_batch(stored_history(spark, tables_dir), existing, "export")
-    table(spark, tables_dir, "result_records").write.parquet(f"{work}/result_topic")
-    rebuilt = history_loader.refill_history(spark, f"{work}/result_topic", f"{work}/vwap_history", reset=True)
+    topic = _captured_results(spark, tables_dir, f"{work}/result_topic")
+    rebuilt = history_loader.refill_history(spark, topic, f"{work}/vwap_history", reset=True, max_files_per_batch=1)
     return history_loader.loaded_history(spark, rebuilt)
 
 
@@ -629,14 +642,15 @@ def history_load_restart(spark: SparkSession, tables_dir: str, slice_s: int = SL
     """
     work = run_folder(spark, "history_load_restart")
     topic, table_path, checkpoint = f"{work}/result_topic", f"{work}/vwap_history", f"{work}/checkpoint"
-    slices = vwap_stream.replay_in_arrival_order(table(spark, tables_dir, "result_records"), topic, slice_s)
+    slices = vwap_stream.replay_in_arrival_order(table(spark, tables_dir, "result_records"), topic, slice_s,
+                                                  max_records_per_file=BATCH_MESSAGES)
     next(slices)
     crashing = _FailOnceAfter(history_loader.HistoryLoadBatch(table_path, "restart"), 0)
-    _stopped_once(read_topic(spark, topic, stream=True).writeStream.foreachBatch(crashing)
+    _stopped_once(read_topic(spark, topic, stream=True, options={"maxFilesPerTrigger": "1"}).writeStream.foreachBatch(crashing)
                        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination, crashing)
-    history_loader.run_history_loader(spark, topic, table_path, checkpoint, run="restart")
+    history_loader.run_history_loader(spark, topic, table_path, checkpoint, run="restart", max_files_per_batch=1)
     for _ in slices:
-        history_loader.run_history_loader(spark, topic, table_path, checkpoint, run="restart")
+        history_loader.run_history_loader(spark, topic, table_path, checkpoint, run="restart", max_files_per_batch=1)
     return history_loader.loaded_history(spark, table_path)
 
 

@@ -1,9 +1,10 @@
 """Consume the result topic into the day-partitioned history table.
 
 Each micro-batch decodes its messages, skips broken ones and fails when more
-than ``max_broken`` of :data:`BLOCK_OFFSETS` successive messages of a topic
-partition are broken, so a flood of bad messages stops the load instead of
-silently thinning the history, however large the micro-batch. Rows are written below
+than ``max_broken`` of them are broken, so a flood of bad messages stops the load
+instead of silently thinning the history. The limit is meant for batches of bounded
+size, so the source should cap them (``maxOffsetsPerTrigger`` for Kafka,
+``max_files_per_batch`` for Parquet topics). Rows are written below
 ``window_date=<day>/batch=<run>-<batch id>`` with dynamic partition
 overwrite: a batch that runs again after a restart replaces exactly its own
 files, so replays of a batch never duplicate rows, while replays present in
@@ -21,11 +22,8 @@ from tickwise.operators import history, results
 from tickwise.sources.topic import read_topic, spread
 
 
-BLOCK_OFFSETS = 10_000  # messages of a topic partition among which broken ones are counted
-
-
 class TooManyBrokenMessages(RuntimeError):
-    """A block of messages held more broken result messages than allowed."""
+    """A batch held more broken result messages than allowed."""
 
 
 def store_batch(rows: DataFrame, table_path: str, batch: str) -> None:
@@ -49,11 +47,10 @@ class HistoryLoadBatch:
         decoded = results.decode_results(
             spread(batch.select("key", "value", "partition", "offset", "timestamp"))).persist()
         try:
-            blocks = decoded.where("broken").groupBy("partition", F.floor(F.col("offset") / BLOCK_OFFSETS)).count()
-            broken = blocks.agg(F.max("count")).first()[0] or 0
+            broken = decoded.where("broken").count()
             if broken > self.max_broken:
                 raise TooManyBrokenMessages(
-                    f"batch {batch_id} holds a block with {broken} broken messages (limit {self.max_broken})")
+                    f"batch {batch_id} holds {broken} broken messages (limit {self.max_broken})")
             parsed = decoded.where(~F.col("broken")).select(
                 "partition", "offset", *results.parsed_result_columns())
             store_batch(history.history_rows(parsed, self.tz), self.table_path, f"{self.run}-{batch_id}")
@@ -75,14 +72,15 @@ def run_history_loader(spark: SparkSession, topic_location: str, table_path: str
 
 
 def refill_history(spark: SparkSession, topic_location: str, folder: str, reset: bool = False,
-                   max_broken: int = 100) -> str:
+                   max_broken: int = 100, max_files_per_batch: int | None = None) -> str:
     """Load a result topic from its first record into the table kept in ``folder``; returns the table's path.
 
     With ``reset`` the table starts empty (see :func:`tickwise.operators.history.open_history`);
     without it the rows are added to those it holds.
     """
     path, run = history.open_history(spark, folder, reset), uuid.uuid4().hex[:12]
-    run_history_loader(spark, topic_location, path, f"{folder.rstrip('/')}/loads/{run}", run, max_broken)
+    run_history_loader(spark, topic_location, path, f"{folder.rstrip('/')}/loads/{run}", run, max_broken,
+                       max_files_per_batch)
     return path
 
 

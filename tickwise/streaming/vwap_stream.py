@@ -233,7 +233,8 @@ _RESULT_TYPES = [("symbol", "string"), ("ma", "int"), ("window_start_ms", "bigin
                  ("last_ingest_latency_ms", "bigint")]
 
 
-def replay_in_arrival_order(records: DataFrame, topic_location: str, slice_s: int, arrived: str = "timestamp"):
+def replay_in_arrival_order(records: DataFrame, topic_location: str, slice_s: int, arrived: str = "timestamp",
+                            max_records_per_file: int = 0):
     """Append ``records`` to a Parquet topic in slices of ``slice_s`` seconds of arrival time (column ``arrived``).
 
     A generator: it yields after each slice so a stream can process it, the way
@@ -243,7 +244,8 @@ def replay_in_arrival_order(records: DataFrame, topic_location: str, slice_s: in
     number = F.floor(F.unix_seconds(arrived) / slice_s)
     for row in records.select(number.alias("n")).distinct().orderBy("n").collect():
         start, end = (F.timestamp_seconds(F.lit(n * slice_s)) for n in (row.n, row.n + 1))
-        records.where((F.col(arrived) >= start) & (F.col(arrived) < end)).write.mode("append").parquet(topic_location)
+        records.where((F.col(arrived) >= start) & (F.col(arrived) < end)).write.mode("append").option(
+            "maxRecordsPerFile", max_records_per_file).parquet(topic_location)
         yield row.n
 
 
