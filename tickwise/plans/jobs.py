@@ -13,7 +13,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import analytics, archive, arrival, charts, history, models, quality, ranges, results, trades, windows
+from tickwise.functions.timecols import floor_to
+from tickwise.operators import (analytics, archive, arrival, catalog, charts, downsampling, history, models, quality,
+                                ranges, results, summaries, trades, windows)
 from tickwise.session import materialize, run_folder
 from tickwise.sources.topic import read_topic, write_topic
 from tickwise.streaming import history_loader, relay, revisions, vwap_stream
@@ -316,6 +318,21 @@ def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.read_history(spark, path)
 
 
+def history_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the stored history and the result topic in the catalog table ``agg.vwap``; returns its days."""
+    folder = run_folder(spark, "catalog")
+    catalog.define_history(spark, folder, reset=True)
+    catalog.append_history(stored_history(spark, tables_dir))
+    catalog.append_history(topic_history_rows(spark, tables_dir))
+    catalog.define_history(spark, folder)  # as at every start of a job: an existing table stays as it is
+    return catalog.stored_days(spark)
+
+
+def chart_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every symbol's stored VWAP series thinned to at most 100 points that keep its shape."""
+    return downsampling.chart_points(stored_history(spark, tables_dir))
+
+
 def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compute VWAP from the replayed raw topic and write it into a history table by day."""
     path = f"{run_folder(spark, 'history')}/vwap_history"
@@ -444,6 +461,12 @@ def return_correlation_vs_reference(spark: SparkSession, tables_dir: str) -> Dat
     return charts.reference_correlation(parsed_trades(spark, tables_dir), table(spark, tables_dir, "reference_symbols"))
 
 
+def activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct trades and active seconds per symbol and span, from stored one-minute summaries."""
+    return summaries.activity_rollup(materialize(
+        summaries.minute_summaries(parsed_trades(spark, tables_dir)), "minute_summaries"))
+
+
 def trade_markouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the market moved with or against a trade's initiator, one second to half an hour later."""
     return ranges.trade_markouts(trades.trade_dedup(parsed_trades(spark, tables_dir)))
@@ -578,6 +601,17 @@ def late_revisions_stream(spark: SparkSession, tables_dir: str, slice_s: int = S
     return revisions.published_revisions(spark, work)
 
 
+DROP_LOG_S = 300
+
+
+def late_drop_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the streaming job read and dropped in each five minutes of arrivals, logged while it runs."""
+    work, _ = _vwap_stream_run(spark, tables_dir, "drop_log", DROP_LOG_S, logged=True)
+    return vwap_stream.late_drop_log(spark, f"{work}/vwap").select(
+        floor_to(F.col("first_arrival_ms"), 1000 * DROP_LOG_S).alias("batch_start_ms"), "records", "bad", "trades",
+        "watermark_ms", "dropped_pairs", "dropped_trades")
+
+
 def open_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows that the streaming job still holds open after the whole raw topic, read from its checkpoint."""
     work = run_folder(spark, "open_windows")

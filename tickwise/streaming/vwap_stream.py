@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.decimals import NOTIONAL, VOLUME
-from tickwise.functions.timecols import epoch_second
+from tickwise.functions.timecols import epoch_second, floor_div
 from tickwise.operators import arrival, results, trades, windows
 from tickwise.session import path_exists, rocksdb_state
 from tickwise.sources.topic import read_topic, spread, write_topic
@@ -155,13 +155,43 @@ class ExactVwapBatch:
             "overwrite").parquet(f"{self.work_dir}/mark/batch={batch_id}")
 
 
+class LoggedVwapBatch(ExactVwapBatch):
+    """The exact streaming VWAP job that also logs each batch: its records and what a watermark would drop.
+
+    The watermark is the largest event time of all earlier batches less the waiting time.
+    A batch that is run again replaces its row (see :func:`late_drop_log`).
+    """
+
+    def _process(self, spark: SparkSession, decoded: DataFrame, batch_id: int) -> None:
+        super()._process(spark, decoded, batch_id)
+        _, high_water = self._state(spark, batch_id - 1)
+        watermark = F.lit(None if high_water is None else high_water - self.delay_ms - self.lateness_ms).cast("bigint")
+        pairs = self.size_s // self.slide_s
+        # windows that end by the watermark, of those that hold the trade's second
+        first_open = arrival.first_kept_start(watermark, self.size_s, 0)
+        second = floor_div(F.col("ts_ms"), 1000)
+        still_open = F.size(windows.window_starts(second, self.size_s, self.slide_s, first_open))
+        dropped = F.when(F.col("reason").isNull() & watermark.isNotNull(), pairs - still_open).otherwise(0)
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+        decoded.agg(
+            F.min("ingest_ms").alias("first_arrival_ms"), F.count("*").alias("records"), F.count("reason").alias("bad"),
+            (F.count("*") - F.count("reason")).alias("trades"), watermark.alias("watermark_ms"),
+            total(dropped).alias("dropped_pairs"), total((dropped == pairs).cast("int")).alias("dropped_trades"),
+        ).where("records > 0").write.mode("overwrite").parquet(f"{self.work_dir}/drop_log/batch={batch_id}")
+
+
+def late_drop_log(spark: SparkSession, work_dir: str) -> DataFrame:
+    """One row per batch of a :class:`LoggedVwapBatch` job, written as the batch ended."""
+    return spark.read.parquet(f"{work_dir.rstrip('/')}/drop_log").drop("batch")
+
+
 def run_exact_vwap(spark: SparkSession, topic_location: str, work_dir: str, result_topic: str | None = None,
-                   max_files_per_batch: int | None = None, **settings) -> ExactVwapBatch:
+                   max_files_per_batch: int | None = None, logged: bool = False, **settings) -> ExactVwapBatch:
     """Process everything available on the raw topic, then stop (restartable).
 
-    ``settings`` are those of :class:`ExactVwapBatch`.
+    ``settings`` are those of :class:`ExactVwapBatch`; ``logged`` adds the log of :class:`LoggedVwapBatch`.
     """
-    handler = ExactVwapBatch(work_dir, topic=result_topic, **settings)
+    handler = (LoggedVwapBatch if logged else ExactVwapBatch)(work_dir, topic=result_topic, **settings)
     options = {"maxFilesPerTrigger": str(max_files_per_batch)} if max_files_per_batch else None
     query = (read_topic(spark, topic_location, stream=True, options=options).writeStream
              .foreachBatch(handler)
