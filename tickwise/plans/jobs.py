@@ -18,7 +18,7 @@ from tickwise.operators import (analytics, archive, arrival, catalog, charts, do
                                 ranges, results, summaries, trades, windows)
 from tickwise.session import materialize, run_folder
 from tickwise.sources.topic import read_topic, write_topic
-from tickwise.streaming import history_loader, relay, revisions, vwap_stream
+from tickwise.streaming import feeds, history_loader, relay, revisions, vwap_stream
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -601,6 +601,20 @@ def late_revisions_stream(spark: SparkSession, tables_dir: str, slice_s: int = S
     return revisions.published_revisions(spark, work)
 
 
+FEED_SLICE_S = 600
+
+
+def two_feed_vwap_stream(spark: SparkSession, tables_dir: str, slice_s: int = FEED_SLICE_S) -> DataFrame:
+    """Live VWAP over the raw topic and the relay's own feed; one that falls silent doesn't hold back the results."""
+    work = run_folder(spark, "two_feeds")
+    both = feeds.as_topic(table(spark, tables_dir, "trade_frames"), table(spark, tables_dir, "relay_frames"))
+    for _ in vwap_stream.replay_in_arrival_order(both, f"{work}/feeds", slice_s):
+        feeds.run_feeds(spark, f"{work}/feeds", f"{work}/vwap", f"{work}/result_topic")
+    feeds.silence(both).write.mode("append").parquet(f"{work}/feeds")
+    feeds.run_feeds(spark, f"{work}/feeds", f"{work}/vwap", f"{work}/result_topic")
+    return vwap_stream.emitted_results(spark, f"{work}/vwap")
+
+
 DROP_LOG_S = 300
 
 

@@ -99,26 +99,31 @@ class ExactVwapBatch:
         spark = batch.sparkSession
         # Decode the micro-batch once; the bad count, the batch's largest
         # event time and the windows all read this copy.
-        records = spread(batch.select("partition", "offset", "timestamp", "value"))
+        records = spread(batch.select("topic", "partition", "offset", "timestamp", "value"))
         decoded = trades.decode_records(records).select(
-            "partition", "offset", "reason", *trades.TRADE_COLUMNS[2:-1],
+            "topic", "partition", "offset", "reason", *trades.TRADE_COLUMNS[2:-1],
             F.unix_millis("timestamp").alias("ingest_ms")).persist()
         try:
             self._process(spark, decoded, batch_id)
         finally:
             decoded.unpersist()
 
+    def _judge(self, decoded: DataFrame, high_water: int | None, batch_max: int | None,
+               batch_id: int) -> tuple[DataFrame, int | None]:
+        """The batch's trades with the high-water mark that decides on each, and the mark after the batch."""
+        marked = arrival.with_prior_max(decoded.where(F.col("reason").isNull()).drop("reason"))
+        if high_water is not None:
+            marked = marked.withColumn("prior_max_ms", F.greatest("prior_max_ms", F.lit(high_water)))
+        return marked, max((m for m in (high_water, batch_max) if m is not None), default=None)
+
     def _process(self, spark: SparkSession, decoded: DataFrame, batch_id: int) -> None:
         good = F.col("reason").isNull()
         stats = decoded.agg(
             F.count(F.when(~good, True)).alias("bad"),
             F.max(F.when(good, F.col("ts_ms"))).alias("batch_max")).first()
         self.bad_counts[batch_id] = stats["bad"]
-        parsed = decoded.where(good).drop("reason")
         carried, high_water = self._state(spark, batch_id - 1)
-        marked = arrival.with_prior_max(parsed)
-        if high_water is not None:
-            marked = marked.withColumn("prior_max_ms", F.greatest("prior_max_ms", F.lit(high_water)))
+        marked, new_mark = self._judge(decoded, high_water, stats["batch_max"], batch_id)
         keep = arrival.first_kept_start(F.col("prior_max_ms"), self.size_s, self.delay_ms + self.lateness_ms)
         per_second = windows.second_partials(marked.withColumn("_keep_from", keep), keys=["_keep_from"])
         fresh = windows.window_partials(per_second, self.size_s, self.slide_s, keep_from_col="_keep_from",
@@ -130,9 +135,6 @@ class ExactVwapBatch:
             F.min("event_min_ms").alias("event_min_ms"), F.max("event_max_ms").alias("event_max_ms"),
             F.min("ingest_min_ms").alias("ingest_min_ms"), F.max("ingest_max_ms").alias("ingest_max_ms"),
             windows.unite_masks(F.col("sec_mask"), self.size_s).alias("sec_mask"))
-        batch_max = stats["batch_max"]
-        marks = [m for m in (high_water, batch_max) if m is not None]
-        new_mark = max(marks) if marks else None
         # One write splits the merged windows: open ones are the next state,
         # closed ones are finalised and emitted below.
         horizon = F.lit(new_mark if new_mark is not None else -(2 ** 62)).cast("bigint")
