@@ -87,6 +87,16 @@ def test_listed_paths_keep_their_case(spark):
         "http://EXAMPLE.org/Wiki/Page?x": False, "http://example.org/wiki/page": True}
 
 
+def test_spellings_of_an_entry_list_the_same(spark):
+    """Invented entries, each the only one of its list."""
+    captures = spark.sql("select explode(array('https://a.org/x/y?z', 'http://a.org/xy')) url, timestamp'2024-02-01' fetched_at")
+    for spelling in ("a.org/x", "a.org/x/", "http://a.org/x", "a.org:80/x", " HTTPS://u@A.org/x#top "):
+        listed = spark.createDataFrame([(spelling,)], "pattern string").selectExpr(
+            "pattern", "'block' action", "timestamp'2024-01-01' listed_at")
+        assert {r.url: r.allowed for r in judge_captures(captures, listed).collect()} == {
+            "https://a.org/x/y?z": False, "http://a.org/xy": True}, spelling
+
+
 def test_edited_counts_equal_full_encoding(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     count = lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)

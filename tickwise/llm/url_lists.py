@@ -38,11 +38,11 @@ def intervals(entries: DataFrame) -> DataFrame:
     Of entries for one pattern and moment, blocking wins over allowing, and that
     over dropping. Entries without a pattern, a date or a known action are left
     out. The next entry is sought within a month first, then among the months, so
-    a pattern with very many entries is spread over tasks. Hosts are compared in
-    lower case, paths as they are.
+    a pattern with very many entries is spread over tasks. Patterns are brought into
+    the form that URLs have (see :func:`patterns_of`), so ``http://A.org:80/x/``
+    lists the same as ``a.org/x``.
     """
-    pattern = F.trim("pattern")
-    pattern = F.concat(F.lower(F.regexp_extract(pattern, r"^[^/]*", 0)), F.regexp_extract(pattern, r"/[\s\S]*$", 0))
+    pattern = F.get(patterns_of(F.trim("pattern")), F.lit(0))
     rank = F.array_position(F.array(F.lit(DROP), F.lit(ALLOW), F.lit(BLOCK)), F.col("action"))
     states = (entries.select(pattern.alias("pattern"), rank.alias("rank"), "action",
                              F.col("listed_at").cast("timestamp").alias("since"))
