@@ -114,3 +114,33 @@ def test_stream_restart_equals_uninterrupted_stream(spark):
     restarted = sorted(clock_free(jobs.stream_restart(spark, tables, slice_s=300)).collect())
     straight = sorted(clock_free(jobs.sliding_vwap_stream(spark, tables)).collect())
     assert restarted == straight and len(straight) > 0
+
+
+def history_row(symbol, day, count, start=0):
+    """A made-up history row whose window starts ``start`` seconds after a fixed moment."""
+    return (f"SELECT '{symbol}' symbol, timestamp_seconds({1_700_000_000 + start}) window_start, "
+            f"timestamp_seconds({1_700_000_010 + start}) window_end, {count} rawDataCount, DATE'{day}' window_date")
+
+
+def history_table(spark, *rows):
+    df = spark.sql(" UNION ALL ".join(rows))
+    for column in history.HISTORY_SCHEMA.split(", "):
+        name, kind = column.split(" ", 1)
+        df = df.withColumn(name, F.col(name).cast(kind) if name in df.columns else F.lit(None).cast(kind))
+    return df.select(*history.HISTORY_COLUMNS)
+
+
+def test_merge_moves_windows_between_days_and_leaves_others_alone(spark, tmp_path):
+    path = str(tmp_path / "history")
+    history.write_history(history_table(
+        spark, history_row("A", "2024-01-01", 1), history_row("B", "2024-01-02", 5), history_row("C", "2024-01-03", 2),
+        history_row("C", "2024-01-03", 2, start=1)), path)
+    untouched = {f for f in spark.read.parquet(path).inputFiles() if "2024-01-02" in f}
+    incoming = history_table(spark, history_row("A", "2024-01-03", 9), history_row("B", "2024-01-02", 4),
+                             history_row("C", "2024-01-03", 3))
+    for _ in range(2):
+        history.merge_history(incoming, path)
+        stored = history.read_history(spark, path).select("symbol", F.col("window_date").cast("string"), "rawDataCount")
+        assert sorted(map(tuple, stored.collect())) == [
+            ("A", "2024-01-03", 9), ("B", "2024-01-02", 5), ("C", "2024-01-03", 2), ("C", "2024-01-03", 3)]
+    assert untouched <= set(spark.read.parquet(path).inputFiles())

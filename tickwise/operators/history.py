@@ -100,6 +100,32 @@ def write_history(rows: DataFrame, path: str, replace_partitions: bool = False)
     writer.parquet(path)
 
 
+def replace_days(rows: DataFrame, days: DataFrame, path: str) -> None:
+    """Make ``rows`` the whole content of the table's ``days`` (column ``window_date``); days without rows become empty."""
+    rows = materialize(rows.select(*HISTORY_COLUMNS), "replaced_days")
+    write_history(rows, path, replace_partitions=True)
+    emptied = days.distinct().join(rows.select("window_date").distinct(), "window_date", "left_anti")
+    for day in emptied.collect():
+        rows.limit(0).drop("window_date").write.mode("overwrite").parquet(f"{path}/window_date={day.window_date}")
+
+
+def merge_history(incoming: DataFrame, path: str) -> None:
+    """Keep only the latest revision of each window that ``incoming`` holds, old or new.
+
+    Only days that lose or gain a row are rewritten, also where a window's day changes.
+    """
+    stored = read_history(incoming.sparkSession, path)
+    rivals = stored.join(incoming.select("symbol", "window_start").distinct(), ["symbol", "window_start"], "left_semi")
+    rivals = materialize(rivals.select(*HISTORY_COLUMNS), "rivals")
+    latest = materialize(upsert(rivals, incoming), "latest")
+    changed = materialize(latest.exceptAll(rivals).select("symbol", "window_start", "window_date").unionByName(
+        rivals.exceptAll(latest).select("symbol", "window_start", "window_date")), "changed_windows")
+    days, windows = changed.select("window_date").distinct(), changed.select("symbol", "window_start").distinct()
+    kept = stored.join(days, "window_date", "left_semi").join(windows, ["symbol", "window_start"], "left_anti")
+    new = latest.join(windows, ["symbol", "window_start"], "left_semi")
+    replace_days(kept.select(*HISTORY_COLUMNS).unionByName(new.select(*HISTORY_COLUMNS)), days, path)
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
 
@@ -149,7 +175,7 @@ def corrections(streamed: DataFrame, complete: DataFrame) -> DataFrame:
 def correct_history(changes: DataFrame, complete: DataFrame, path: str, tz: str = STORE_TZ) -> None:
     """Apply :func:`corrections` to the history table at ``path``; only days with corrections are rewritten.
 
-    ``complete`` holds the full result rows. A day whose every window is to be removed is left as it is.
+    ``complete`` holds the full result rows.
     """
     spark = changes.sparkSession
     new = results_to_history(complete.join(changes.where("action <> 'remove'"), ["symbol", "window_start_ms"],
@@ -158,7 +184,7 @@ def correct_history(changes: DataFrame, complete: DataFrame, path: str, tz: str
                              local_date(spark, ms_to_ts(F.col("window_end_ms")), tz).alias("window_date"))
     kept = (read_history(spark, path).join(windows.select("window_date").distinct(), "window_date", "left_semi")
             .join(windows, ["symbol", "window_start"], "left_anti"))
-    write_history(materialize(kept.select(*HISTORY_COLUMNS).unionByName(new), "corrected"), path, replace_partitions=True)
+    replace_days(kept.select(*HISTORY_COLUMNS).unionByName(new), windows.select("window_date"), path)
 
 
 def vwap_series(history: DataFrame, symbol: str | None = None, start=None, end=None,

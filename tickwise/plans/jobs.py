@@ -303,18 +303,12 @@ def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge newly consumed results so each window keeps only its latest revision.
 
     The table is first loaded from the export (latest revision per window),
-    then only the days touched by new results are rewritten.
+    then only the days that new results change are rewritten.
     """
     path = f"{run_folder(spark, 'history')}/vwap_history"
     history.write_history(history.latest_per_window(stored_history(spark, tables_dir)), path,
                           replace_partitions=True)
-    incoming = topic_history_rows(spark, tables_dir)
-    current = history.read_history(spark, path)
-    days = incoming.select("window_date").distinct()
-    touched = current.join(days, "window_date", "left_semi")
-    history.write_history(history.upsert(touched, incoming), f"{path}_next", replace_partitions=True)
-    merged = history.read_history(spark, f"{path}_next")
-    history.write_history(merged, path, replace_partitions=True)
+    history.merge_history(materialize(topic_history_rows(spark, tables_dir), "incoming"), path)
     return history.read_history(spark, path)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.decimals import NOTIONAL, VOLUME
 from tickwise.functions.timecols import epoch_second, floor_div
 from tickwise.operators import arrival, results, trades, windows
-from tickwise.session import path_exists, rocksdb_state
+from tickwise.session import path_exists, remove_made, rocksdb_state
 from tickwise.sources.topic import read_topic, spread, write_topic
 
 PARTIAL_SCHEMA = (
@@ -69,7 +69,9 @@ class ExactVwapBatch:
 
     Windows of ``size_s`` seconds start every ``slide_s``. Windows below ``min_trades`` or ``min_volume`` are not emitted; ``scale``
     is the number of places of the VWAP. ``producer_options`` go to the
-    result topic's Kafka writer.
+    result topic's Kafka writer. Once a batch is committed, the open windows
+    stored before it are of no use: a running job deletes those it wrote itself,
+    so only the last ones of each run stay.
     """
 
     def __init__(self, work_dir: str, topic: str | None = None, size_s: int = arrival.SIZE_S,
@@ -84,6 +86,7 @@ class ExactVwapBatch:
         self.min_trades, self.min_volume, self.scale = min_trades, min_volume, scale
         self.producer_options = producer_options
         self.bad_counts: dict[int, int] = {}
+        self.written: dict[int, str] = {}  # this run's stored windows by batch
 
     def _state(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, int | None]:
         empty = spark.createDataFrame([], PARTIAL_SCHEMA)
@@ -141,6 +144,7 @@ class ExactVwapBatch:
         closed_cond = F.col("window_end_ms") + F.lit(self.delay_ms + self.lateness_ms) <= horizon
         state_path = f"{self.work_dir}/state/batch={batch_id}"
         merged.withColumn("closed", closed_cond).write.mode("overwrite").partitionBy("closed").parquet(state_path)
+        self.written[batch_id] = state_path
         closed = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{state_path}/closed=true") if path_exists(
             spark, f"{state_path}/closed=true") else spark.createDataFrame([], PARTIAL_SCHEMA)
         closed = closed.withColumn("sec_filled", windows.seconds_in(F.col("sec_mask")))
@@ -155,6 +159,9 @@ class ExactVwapBatch:
         # this batch skipped as bad.
         spark.createDataFrame([(new_mark, stats["bad"])], "high_water_ms bigint, bad_records bigint").write.mode(
             "overwrite").parquet(f"{self.work_dir}/mark/batch={batch_id}")
+        # this batch may run again and needs the state before it, but none that is older
+        for old in [b for b in self.written if b < batch_id - 1]:
+            remove_made(spark, self.written.pop(old))
 
 
 class LoggedVwapBatch(ExactVwapBatch):
