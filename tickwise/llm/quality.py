@@ -19,21 +19,18 @@ from pyspark.sql import functions as F
 from tickwise.llm.words import WHITE, let, text_or_empty, words_of
 
 SYMBOLS = "#*$%&|<>"
-SAMPLE_ROWS = 500  # texts on which cost and selectivity are measured
+SAMPLE_ROWS = 500  # texts on which cost and selectivity are measured,
+SAMPLE_CHARS = 50_000  # and their length at most; this bounds what the measurement holds
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A named condition over a text's counts (see :func:`counts_of`) that rejects the text."""
+    """A named condition over a text's counts (see :func:`with_counts`) that rejects the text."""
 
     name: str
     rejects: Callable[[Mapping[str, Column]], Column]
 
 
-def count_words(text: Column) -> Column:
-    return F.size(words_of(text)).cast("long")
-
-
 def count_word_chars(text: Column) -> Column:
     """Code points outside white space."""
     return F.char_length(F.translate(text, WHITE, "")).cast("long")
@@ -52,7 +49,7 @@ def count_duplicate_lines(text: Column) -> Column:
     return let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
 
-def count_repeated_words(text: Column) -> Column:
+def count_repeated_words(words: Column) -> Column:
     """Words inside a three-word window that occurs at least twice in the text, first occurrence included."""
     def windows(words: Column) -> Column:
         hashes = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
@@ -69,16 +66,19 @@ def count_repeated_words(text: Column) -> Column:
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(
             let(F.sort_array(marked), covered))
 
-    return let(let(words_of(text), windows), repeats).cast("long")
+    return let(windows(words), repeats).cast("long")
+
 
+def with_counts(text: Column, body: Callable[[Mapping[str, Column]], Column]) -> Column:
+    """``body`` over all counts of a text by name; a null text counts as empty.
 
-def counts_of(text: Column) -> dict[str, Column]:
-    """All counts of a text by name; a null text counts as empty. Spark computes only those that are used."""
+    The text is cut into words once, and only the counts that ``body`` comes to are computed.
+    """
     text = text_or_empty(text)
-    return {
-        "n_words": count_words(text), "word_chars": count_word_chars(text), "n_symbols": count_symbols(text),
+    return let(words_of(text), lambda words: body({
+        "n_words": F.size(words).cast("long"), "word_chars": count_word_chars(text), "n_symbols": count_symbols(text),
         "n_lines": F.size(_lines(text)).cast("long"), "n_dup_lines": count_duplicate_lines(text),
-        "n_repeat_words": count_repeated_words(text)}
+        "n_repeat_words": count_repeated_words(words)}))
 
 
 #: Rejected: short texts, repetitive texts, texts full of symbols, texts made of the same lines.
@@ -91,17 +91,27 @@ RULES = (
 
 
 def order_rules(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> list[Rule]:
-    """The rules by rejections per cost, both measured on ``SAMPLE_ROWS`` texts, best first."""
-    sample = docs.select(text_or_empty(F.col(text)).alias("text")).limit(SAMPLE_ROWS).persist()
+    """The rules by rejections per cost, both measured on up to ``SAMPLE_ROWS`` texts, best first.
+
+    A cost is the time that a rule adds to a job that does nothing, each job timed when it is warm.
+    """
+    content = text_or_empty(F.col(text)).alias("text")
+    # collected, because Spark then reads no more partitions than it needs
+    first = docs.select(content).where(F.char_length("text") <= SAMPLE_CHARS).limit(SAMPLE_ROWS).collect()
+    sample = docs.sparkSession.createDataFrame(first, "text string").coalesce(1).persist()
+
+    def measured(rejects: Callable[[Mapping[str, Column]], Column]) -> tuple[int, float]:
+        rejected = sample.where(with_counts(F.col("text"), rejects))
+        rejected.count()
+        began = time.perf_counter()
+        return rejected.count(), time.perf_counter() - began
+
     try:
-        rows = sample.count()
-        worth = {}
-        for rule in rules:
-            began = time.perf_counter()
-            rejected = sample.where(rule.rejects(counts_of(F.col("text")))).count()
-            worth[rule.name] = (rejected + 1) / (rows + 1) / (time.perf_counter() - began)
+        _, idle = measured(lambda counts: F.lit(False))
+        found = {rule.name: measured(rule.rejects) for rule in rules}
     finally:
         sample.unpersist()
+    worth = {name: (rejected + 1) / max(seconds - idle, 0.001) for name, (rejected, seconds) in found.items()}
     return sorted(rules, key=lambda rule: -worth[rule.name])
 
 
@@ -119,14 +129,15 @@ def good_documents(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...]
     A null text counts as empty and is rejected as too short. Rows are judged
     one by one, so repeated rows share their verdict.
     """
-    return docs.where(passes(counts_of(F.col(text)), order_rules(docs, text, rules)))
+    ordered = order_rules(docs, text, rules)
+    return docs.where(with_counts(F.col(text), lambda counts: passes(counts, ordered)))
 
 
 def quality_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Every document's counts and whether the rules keep it: ``doc_id``, the counts, ``kept``."""
     ordered = order_rules(docs, text, rules)
-    counts = F.struct(*(c.alias(name) for name, c in counts_of(F.col("text")).items()))
+    counts = with_counts(F.col("text"), lambda counts: F.struct(*(c.alias(name) for name, c in counts.items())))
     # inline() computes each count once, although the verdict and the output both use it
     counted = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).select(
         "doc_id", F.inline(F.array(counts)))
