@@ -26,7 +26,7 @@ TEXT_FIELDS = ("event_type", "symbol")  # taken as text, whatever their JSON typ
 _TYPES = ["string" if f in TEXT_FIELDS else "variant" for f in FRAME_FIELDS]
 _FRAME_SCHEMA = "x array<struct<" + ", ".join(f"`{k}`: {t}" for k, t in zip(FRAME_KEYS, _TYPES)) + f">>, {_CORRUPT} string"
 _RENAMED = "struct<x: array<struct<" + ", ".join(f"{f}: {t}" for f, t in zip(FRAME_FIELDS, _TYPES)) + ">>, corrupt: string>"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "false",
+JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "false",
                  "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 TRADE_COLUMNS = ["partition", "offset", "event_type", "event_time_ms", "symbol", "trade_id", "price",
@@ -38,7 +38,7 @@ BAD_REASONS = ["null_value", "json", "decimal", "no_symbol"]
 
 def decode_frame(text: Column) -> Column:
     """The frame as a struct: ``x``, an array with its fields, and ``corrupt``, set if it is malformed."""
-    return F.from_json(F.when(F.is_valid_utf8(text), one_json_value(text)), _FRAME_SCHEMA, _JSON_OPTIONS).cast(_RENAMED)
+    return F.from_json(F.when(F.is_valid_utf8(text), one_json_value(text)), _FRAME_SCHEMA, JSON_OPTIONS).cast(_RENAMED)
 
 
 def sole_frame(decoded: Column) -> Column:

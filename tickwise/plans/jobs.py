@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.timecols import floor_to
-from tickwise.operators import (analytics, archive, arrival, catalog, charts, downsampling, history, models, quality,
-                                ranges, results, summaries, trades, windows)
+from tickwise.operators import (analytics, archive, arrival, catalog, charts, downsampling, formats, history, indices, models,
+                                quality, ranges, results, summaries, trades, windows)
 from tickwise.session import materialize, run_folder
 from tickwise.sources.topic import read_topic, write_topic
 from tickwise.streaming import feeds, history_loader, relay, revisions, vwap_stream
@@ -455,6 +455,11 @@ def return_correlation_vs_reference(spark: SparkSession, tables_dir: str) -> Dat
     return charts.reference_correlation(parsed_trades(spark, tables_dir), table(spark, tables_dir, "reference_symbols"))
 
 
+def index_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Level of each listed index, second by second, from its legs' trades."""
+    return indices.index_levels(parsed_trades(spark, tables_dir), table(spark, tables_dir, "reference_symbols"))
+
+
 def activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct trades and active seconds per symbol and span, from stored one-minute summaries."""
     return summaries.activity_rollup(materialize(
@@ -468,6 +473,11 @@ def trade_markouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- quality ------------------------------------------------------------------------------
 
+def frame_format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON keys and value types of the raw topic's frames per event type, and since when they occur."""
+    return formats.frame_format_report(trade_topic(spark, tables_dir))
+
+
 def frame_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol: bad, unpriced, odd-quantity, time-fallback, replayed and non-canonical frames."""
     return quality.frame_quality_report(trade_topic(spark, tables_dir))

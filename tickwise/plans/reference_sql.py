@@ -359,6 +359,8 @@ def queries() -> dict[str, str]:
         "return_correlation_vs_reference": REFERENCE_CORRELATION,
         "lateness_what_if": LATENESS_WHAT_IF,
         "trade_archive": TRADE_ARCHIVE,
+        "frame_format_report": FRAME_FORMATS,
+        "index_levels": INDEX_LEVELS,
     }
 
 
@@ -502,3 +504,41 @@ SELECT * FROM t JOIN w USING (wait_s)"""
 
 TRADE_ARCHIVE = "WITH dedup AS (" + TRADE_DEDUP + """)
 SELECT *, CAST(timezone('Europe/Copenhagen', make_timestamptz(ts_ms * 1000)) AS DATE) AS trade_date FROM dedup"""
+
+FRAME_FORMATS = "WITH " + DECODED_FRAMES + """,
+entries AS (
+  SELECT DISTINCT ON (f."partition", f."offset", j.key) f."partition", f."offset", f."timestamp", j.key AS json_key, j.value AS v,
+         CASE json_type(j.value) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+              WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS value_type
+  FROM frames_obj f, json_each(CASE WHEN f.is_obj THEN f.txt END) j
+),
+typed AS (
+  SELECT f."partition", f."offset", e.v ->> '$' AS event_type
+  FROM frames_obj f LEFT JOIN entries e ON e."partition" = f."partition" AND e."offset" = f."offset"
+       AND e.json_key = 'e' AND e.value_type = 'string' WHERE f.is_obj
+),
+totals AS (SELECT event_type, count(*) AS n FROM typed GROUP BY ALL)
+SELECT t.event_type, json_key, value_type, count(*) AS frames, count(*) / any_value(n) AS share,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM entries JOIN typed t USING ("partition", "offset") JOIN totals s ON s.event_type IS NOT DISTINCT FROM t.event_type
+GROUP BY t.event_type, json_key, value_type"""
+
+INDEX_LEVELS = "WITH " + PARSED_TRADES_CTE + r""",
+seconds AS (
+  SELECT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS instrument, floor(ts_ms / 1000)::BIGINT AS second,
+         sum(price::DOUBLE * quantity::DOUBLE) / sum(quantity::DOUBLE) AS v
+  FROM trades WHERE price > 0 AND quantity > 0 AND abs(ts_ms - ingest_ms) <= 86400000 GROUP BY ALL
+),
+legs AS (
+  SELECT DISTINCT index_name, upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS instrument FROM reference_symbols
+  WHERE symbol IS NOT NULL
+),
+traded AS (SELECT index_name, instrument, min(second) AS first FROM legs JOIN seconds USING (instrument) GROUP BY ALL),
+bases AS (SELECT index_name, max(first) AS base, count(*) AS legs FROM traded GROUP BY ALL),
+due AS (SELECT index_name, second, any_value(base) AS base, any_value(legs) AS legs, count(*) AS trading
+        FROM traded JOIN seconds USING (instrument) JOIN bases USING (index_name) WHERE second >= base GROUP BY ALL),
+held AS (SELECT d.index_name, t.instrument, d.second, d.base FROM due d JOIN traded t USING (index_name)),
+valued AS (SELECT h.*, s.v FROM held h ASOF JOIN seconds s ON h.instrument = s.instrument AND h.second >= s.second),
+started AS (SELECT h.*, s.v AS base_v FROM valued h ASOF JOIN seconds s ON h.instrument = s.instrument AND h.base >= s.second)
+SELECT index_name, second, any_value(legs) AS legs, any_value(trading) AS trading, 100 * avg(v / base_v) AS level
+FROM started JOIN due USING (index_name, second) GROUP BY ALL"""

@@ -71,17 +71,22 @@ def remove_made(spark: SparkSession, path: str) -> None:
 
 
 @contextlib.contextmanager
-def rocksdb_state(spark: SparkSession):
-    """Streaming queries started inside keep their state in RocksDB: on disk, not on the executors' heap."""
-    name = "spark.sql.streaming.stateStore.providerClass"
+def setting(spark: SparkSession, name: str, value: str):
+    """Queries run or started inside see this session setting; afterwards it is as before."""
     before = spark.conf.get(name)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.set(name, before)
 
 
+def rocksdb_state(spark: SparkSession):
+    """Streaming queries started inside keep their state in RocksDB: on disk, not on the executors' heap."""
+    return setting(spark, "spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def materialize(df, name: str):
     """Write ``df`` once to a new folder under the shared checkpoint root and read it back.
 
