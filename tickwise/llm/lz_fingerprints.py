@@ -1,7 +1,7 @@
 """Fingerprints of texts from their Lempel-Ziv phrases.
 
 A text is parsed as a compressor would: each phrase is the shortest run of
-symbols that is not yet in the dictionary. Two texts that would compress well
+characters that is not yet in the dictionary. Two texts that would compress well
 together share many phrases. The phrases' hashes are dealt into bins, and the
 fingerprint holds the minimum of each bin, so the share of equal minima
 estimates how much of their phrases two texts have in common.
@@ -22,28 +22,32 @@ from tickwise.llm.words import let
 
 BINS = 128
 _EMPTY = "0000"
-_SYMBOL = re.compile(r"\s?\S{1,6}|\s")
+_WORD = re.compile(r"\s?\S+|\s")
 
 
 def phrases(text: str) -> list[str]:
     """The distinct phrases of a text's Lempel-Ziv (1978) parse, in order.
 
-    The symbols are pieces of up to six characters, each word starting a new one:
-    the parse takes fewer steps than over characters, and falls back into step
-    right after an edit.
+    No phrase reaches beyond its word, so the parse falls back into step right
+    after an edit. A word that gives no new phrase never will, and is passed over
+    from then on.
     """
     found: list[str] = []
+    known: set[str] = set()
     top: dict = {}
-    node, start, end = top, 0, 0
-    for symbol in _SYMBOL.findall(text):
-        end += len(symbol)
-        following = node.get(symbol)
-        if following is None:
-            node[symbol] = {}
-            found.append(text[start:end])
-            node, start = top, end
-        else:
-            node = following
+    for word in _WORD.findall(text):
+        if word in known:
+            continue
+        node, start, before = top, 0, len(found)
+        for end, character in enumerate(word, 1):
+            if character in node:
+                node = node[character]
+            else:
+                node[character] = {}
+                found.append(word[start:end])
+                node, start = top, end
+        if len(found) == before:
+            known.add(word)
     return found
 
 
