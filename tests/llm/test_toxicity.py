@@ -43,6 +43,16 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert score_documents(odd.where(F.lit(False)), network).count() == 0
 
 
+def test_learns_from_long_texts(spark):
+    """Made-up texts, every other one of 4,500 words."""
+    rng = random.Random(6)
+    rows = [(i, " ".join(["snarkwit"] * (i % 3 == 0) + [f"word{rng.randrange(50)}" for _ in range(4500 if i % 2 else 100)]),
+             "en", int(i % 3 == 0)) for i in range(600)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    got = score_documents(known, fit(known, known.select("doc_id", "toxic"))).collect()
+    assert sum((r.score >= OPERATING_POINT) == (r.doc_id % 3 == 0) for r in got) >= 590
+
+
 def test_fit_without_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int")
     docs = spark.createDataFrame([(1, "a b c", "en")], "doc_id long, text string, lang string")

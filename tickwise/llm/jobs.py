@@ -39,13 +39,16 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A toxicity score for every document; a quarter of the labels, by id, is held out of the training."""
+    """A toxicity score for every document; a quarter of the labels, by id, is held out of the training.
+
+    ``predicted`` compares the score with one value, ``toxic`` with the threshold of the document's language.
+    """
     docs = _table(spark, tables_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out")
     labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
     network = fit(docs, labels)
     return score_documents(docs, network).select(
-        "doc_id", held_out, "score", (F.col("score") >= OPERATING_POINT).cast("int").alias("predicted"))
+        "doc_id", held_out, "score", (F.col("score") >= OPERATING_POINT).cast("int").alias("predicted"), "toxic")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.words import lowered_words
+from tickwise.session import materialize
 
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 8
 BUCKETS = 1 << 17
 TRAINING_TEXTS = 12_000  # most labelled texts that are learned from
-TRAINING_WORDS = 4_000  # longer texts are scored whole but not learned from
+TRAINING_WORDS = 40_000_000  # most words that are learned from, over all these texts; they take four bytes each
 EPOCHS = 6
 LEAST_TEXTS = 10  # a word counts only if it occurs in so many training texts
 OPERATING_POINT = 0.3  # the score at which a text counts as toxic
@@ -135,6 +136,8 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
         lang: str | None = "lang") -> TextNetwork:
     """Learn from ``TRAINING_TEXTS`` labelled texts at most, drawn by a hash of their id; a quarter of them calibrates.
 
+    Texts of every length count. Should they hold more than ``TRAINING_WORDS`` words,
+    fewer of them are drawn, again by a hash, the last one going beyond that number at most.
     Rows without an id or a label are left out. With fewer than two kinds of label every score is near their mean.
     """
     drawn = (labels.select(F.col(doc_id).alias("__id"), F.col(label).cast("double").alias("label"))
@@ -143,7 +146,11 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
                         (F.col(lang) if lang else F.lit(None)).cast("string").alias("lang"))
             .join(F.broadcast(drawn), "__id").select("text", "label", "lang")  # as many rows as are learned from
             .mapInArrow(_hashed, "words binary, label double, lang string, draw long"))
-    sample = rows.limit(TRAINING_TEXTS).toPandas().sort_values(["draw", "label", "lang"], ignore_index=True)
+    rows = materialize(rows.limit(TRAINING_TEXTS), "labelled_texts")
+    sizes = rows.select("draw", (F.length("words") / 4).alias("size")).toPandas().sort_values("draw")
+    within = sizes.draw[sizes["size"].cumsum() - sizes["size"] < TRAINING_WORDS]
+    sample = rows.where(F.col("draw") <= int(within.max() if len(within) else 0)).toPandas().sort_values(
+        ["draw", "label", "lang"], ignore_index=True)
     texts = [np.frombuffer(w, np.int32) for w in sample.words]
     labels = sample.label.to_numpy(np.float32)
     check = np.arange(len(texts)) % 4 == 3
@@ -163,12 +170,11 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 def _hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = [word_buckets(t.as_py()) for t in batch.column("text")]
-        keep = np.array([len(w) <= TRAINING_WORDS for w in words], bool)
         data = [w.tobytes() for w in words]
         yield pa.RecordBatch.from_arrays(
             [pa.array(data, pa.binary()), batch.column("label"), batch.column("lang"),
              pa.array([xxhash.xxh3_64_intdigest(d) >> 1 for d in data], pa.int64())],
-            ["words", "label", "lang", "draw"]).filter(pa.array(keep))
+            ["words", "label", "lang", "draw"])
 
 
 def score_documents(docs: DataFrame, network: TextNetwork, doc_id: str = "doc_id", text: str = "text",
