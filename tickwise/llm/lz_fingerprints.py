@@ -32,23 +32,20 @@ def phrases(text: str) -> list[str]:
     after an edit. A word that gives no new phrase never will, and is passed over
     from then on.
     """
-    found: list[str] = []
+    found: dict[str, None] = {}
     known: set[str] = set()
-    top: dict = {}
     for word in _WORD.findall(text):
         if word in known:
             continue
-        node, start, before = top, 0, len(found)
-        for end, character in enumerate(word, 1):
-            if character in node:
-                node = node[character]
-            else:
-                node[character] = {}
-                found.append(word[start:end])
-                node, start = top, end
+        phrase, before = "", len(found)
+        for character in word:
+            phrase += character
+            if phrase not in found:
+                found[phrase] = None
+                phrase = ""
         if len(found) == before:
             known.add(word)
-    return found
+    return list(found)
 
 
 def fingerprint(text: str | None) -> str:
