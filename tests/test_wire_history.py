@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import B, records_df, trades_df
 from tickwise.operators import history, results, windows
+from tickwise.plans import jobs
 from tickwise.streaming.history_loader import HistoryLoadBatch, TooManyBrokenMessages, loaded_history
 
 ROWS = [("AAA", B + 100, 100, 1, B + 150), ("AAA", B + 900, 102, 3, B + 950),
@@ -71,3 +72,22 @@ def test_loader_fails_batch_over_limit(spark, tmp_path):
     recs = records_df(spark, ["broken"] * 4)
     with pytest.raises(TooManyBrokenMessages):
         HistoryLoadBatch(str(tmp_path / "h"), "t", max_broken=3)(recs, 0)
+
+
+def test_loader_judges_blocks_of_consecutive_messages(spark, tmp_path):
+    """Made-up broken messages: few in each block load in one batch, however many there are; a flood across two tasks fails."""
+    load = HistoryLoadBatch(str(tmp_path / "h"), "t", max_broken=3, block_messages=10)
+    few = records_df(spark, ["broken" if i % 10 < 3 else "{}" for i in range(100)])
+    load(few.coalesce(1), 0)
+    assert loaded_history(spark, str(tmp_path / "h")).count() == 70
+    flood = records_df(spark, ["{}"] * 4 + ["broken"] * 2).coalesce(1).union(records_df(spark, ["broken"] * 2).coalesce(1))
+    with pytest.raises(TooManyBrokenMessages):
+        load(flood, 1)
+
+
+def test_history_loads_take_many_blocks_in_a_batch(spark, tmp_path):
+    """Invented messages: a longer topic takes no more micro-batches."""
+    records_df(spark, ["{}"] * 20_000).coalesce(1).write.parquet(str(tmp_path / "result_records.parquet"))
+    loaded = jobs.history_load(spark, str(tmp_path))
+    assert loaded.count() == 20_000
+    assert len({path.split("batch=")[1].split("/")[0] for path in loaded.inputFiles() if "batch=" in path}) == 1

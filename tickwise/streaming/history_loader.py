@@ -1,10 +1,10 @@
 """Consume the result topic into the day-partitioned history table.
 
 Each micro-batch decodes its messages, skips broken ones and fails when more
-than ``max_broken`` of them are broken, so a flood of bad messages stops the load
-instead of silently thinning the history. The limit is meant for batches of bounded
-size, so the source should cap them (``maxOffsetsPerTrigger`` for Kafka,
-``max_files_per_batch`` for Parquet topics). Rows are written below
+than ``max_broken`` of any ``BLOCK_MESSAGES`` consecutive ones are broken, so a flood
+of bad messages stops the load instead of silently thinning the history. As the limit
+holds for blocks of fixed size, a micro-batch can take many of them at once, and a
+long topic needs few micro-batches. Rows are written below
 ``window_date=<day>/batch=<run>-<batch id>`` with dynamic partition
 overwrite: a batch that runs again after a restart replaces exactly its own
 files, so replays of a batch never duplicate rows, while replays present in
@@ -15,15 +15,35 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators import history, results
 from tickwise.sources.topic import read_topic, spread
 
 
+BLOCK_MESSAGES = 5000  # consecutive messages that are judged together
+
+
 class TooManyBrokenMessages(RuntimeError):
-    """A batch held more broken result messages than allowed."""
+    """A block of messages held more broken ones than allowed."""
+
+
+def numbered(messages: DataFrame) -> DataFrame:
+    """Add the task that reads each message (``_task``) and the message's place there, from 0 (``_place``)."""
+    task = F.spark_partition_id()
+    return messages.select("*", task.alias("_task"), (
+        F.monotonically_increasing_id() - F.shiftleft(task.cast("bigint"), 33)).alias("_place"))
+
+
+def most_broken(decoded: DataFrame, block_messages: int = BLOCK_MESSAGES) -> int:
+    """The largest number of broken messages in a block; blocks are cut in reading order, across tasks."""
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per reading task
+    starts = decoded.groupBy("_task").agg(F.count("*").alias("n")).select(
+        "_task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_start"))
+    block = F.floor((F.col("_start") + F.col("_place")) / block_messages)
+    return decoded.where("broken").join(F.broadcast(starts), "_task").groupBy(block).count().agg(F.max("count")).first()[0] or 0
 
 
 def store_batch(rows: DataFrame, table_path: str, batch: str) -> None:
@@ -35,22 +55,24 @@ def store_batch(rows: DataFrame, table_path: str, batch: str) -> None:
 class HistoryLoadBatch:
     """``foreachBatch`` handler appending decoded results to the history table."""
 
-    def __init__(self, table_path: str, run: str, max_broken: int = 100, tz: str = history.STORE_TZ):
+    def __init__(self, table_path: str, run: str, max_broken: int = 100, tz: str = history.STORE_TZ,
+                 block_messages: int = BLOCK_MESSAGES):
         self.table_path = table_path.rstrip("/")
         self.run = run
         self.max_broken = max_broken
         self.tz = tz
+        self.block_messages = block_messages
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Decoded once and kept for the broken count and the write; a lost
         # block is recomputed from the micro-batch's own input.
         decoded = results.decode_results(
-            spread(batch.select("key", "value", "partition", "offset", "timestamp"))).persist()
+            spread(numbered(batch.select("key", "value", "partition", "offset", "timestamp")))).persist()
         try:
-            broken = decoded.where("broken").count()
+            broken = most_broken(decoded, self.block_messages)
             if broken > self.max_broken:
                 raise TooManyBrokenMessages(
-                    f"batch {batch_id} holds {broken} broken messages (limit {self.max_broken})")
+                    f"batch {batch_id} holds {broken} broken messages among {self.block_messages} (limit {self.max_broken})")
             parsed = decoded.where(~F.col("broken")).select(
                 "partition", "offset", *results.parsed_result_columns())
             store_batch(history.history_rows(parsed, self.tz), self.table_path, f"{self.run}-{batch_id}")
