@@ -22,6 +22,11 @@ def test_flagship_decodes_once_and_stays_in_the_jvm(spark):
     assert "ObjectHashAggregate" not in plan
 
 
+def test_each_field_is_converted_once(spark):
+    plan = plan_text(jobs.parse_trades(spark, data_dir("sf0.001")))
+    assert plan.count("StructsToJson") == 7
+
+
 def test_offset_scan_reads_only_needed_columns(spark):
     plan = plan_text(jobs.offset_gaps(spark, data_dir("sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
