@@ -8,7 +8,8 @@ from pyspark.sql import Window
 from tests.conftest import data_dir
 from tickwise.operators import results, windows
 from tickwise.plans import jobs
-from tickwise.sources.topic import read_topic, write_topic
+from tickwise.session import setting
+from tickwise.sources.topic import BATCH_SPLITS_PER_CORE, read_topic, spread, write_topic
 
 
 def test_unkeyed_frames_read_back_in_sequence(spark, tmp_path):
@@ -85,3 +86,16 @@ def test_latest_stream_keeps_records_added_while_stopped(spark, tmp_path):
     run()
     got = spark.read.schema("value_text string").parquet(out)
     assert sorted(r[0] for r in got.collect()) == ["later", "while stopped"]
+
+
+def test_one_large_row_group_is_dealt_over_the_cluster(spark, tmp_path):
+    path = str(tmp_path / "capture")
+    spark.range(0, 40_000, 1, 1).select("id", F.sha2(F.col("id").cast("string"), 256).alias("value")).write.parquet(path)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "400k"):
+        read = spark.read.parquet(path)
+        cores = spark.sparkContext.defaultParallelism
+        # as many splits as cores, but a single one holds all rows
+        assert read.rdd.getNumPartitions() >= cores and read.select(F.spark_partition_id()).distinct().count() == 1
+        tasks = spread(read, BATCH_SPLITS_PER_CORE).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 40_000
+    assert max(t["count"] for t in tasks) < 40_000 / cores

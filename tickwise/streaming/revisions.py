@@ -24,7 +24,7 @@ from tickwise.functions.decimals import NOTIONAL, VOLUME
 from tickwise.functions.timecols import floor_div
 from tickwise.operators import arrival, results, trades, windows
 from tickwise.session import path_exists, rocksdb_state
-from tickwise.sources.topic import read_topic, spread, write_topic
+from tickwise.sources.topic import BATCH_SPLITS_PER_CORE, read_topic, spread, write_topic
 
 _SUMS = {"notional_sum": NOTIONAL, "qty_sum": VOLUME, "trade_count": "bigint", "event_min_ms": "bigint",
          "event_max_ms": "bigint", "ingest_min_ms": "bigint", "ingest_max_ms": "bigint", "sec_mask": "array<bigint>"}
@@ -57,7 +57,8 @@ class JudgeArrivals:
         before = None
         if batch_id:  # a missing mark stops the job: without it, late trades would count as punctual
             before = spark.read.parquet(f"{self.work_dir}/marks/batch={batch_id - 1}").first().mark_ms
-        parsed = trades.parse_trades(spread(batch.select("partition", "offset", "timestamp", "value"))).persist()
+        parsed = trades.parse_trades(spread(
+            batch.select("partition", "offset", "timestamp", "value"), BATCH_SPLITS_PER_CORE)).persist()
         try:
             marks = [m for m in (before, parsed.agg(F.max("ts_ms")).first()[0]) if m is not None]
             mark = F.lit(max(marks, default=None)).cast("bigint").alias("mark_ms")

@@ -26,7 +26,7 @@ from tickwise.functions.decimals import NOTIONAL, VOLUME
 from tickwise.functions.timecols import epoch_second, floor_div
 from tickwise.operators import arrival, results, trades, windows
 from tickwise.session import path_exists, remove_made, rocksdb_state
-from tickwise.sources.topic import read_topic, spread, write_topic
+from tickwise.sources.topic import BATCH_SPLITS_PER_CORE, read_topic, spread, write_topic
 
 PARTIAL_SCHEMA = (
     "symbol string, window_start_ms bigint, window_end_ms bigint, notional_sum decimal(38,16), "
@@ -102,9 +102,9 @@ class ExactVwapBatch:
         spark = batch.sparkSession
         # Decode the micro-batch once; the bad count, the batch's largest
         # event time and the windows all read this copy.
-        records = spread(batch.select("topic", "partition", "offset", "timestamp", "value"))
+        records = spread(batch.select("topic", "partition", "offset", "timestamp", "value"), BATCH_SPLITS_PER_CORE)
         decoded = trades.decode_records(records).select(
-            "topic", "partition", "offset", "reason", *trades.TRADE_COLUMNS[2:-1],
+            "topic", "partition", "offset", "reason", "symbol", "price", "quantity", "ts_ms",
             F.unix_millis("timestamp").alias("ingest_ms")).persist()
         try:
             self._process(spark, decoded, batch_id)
