@@ -53,3 +53,11 @@ def test_markouts_equal_direct_means(spark):
         assert got[key][0] == len(found)
         assert math.isclose(got[key][1], sum(m for m, _ in found) / len(found), abs_tol=1e-7)
         assert math.isclose(got[key][2], sum(m * w for m, w in found) / weight, abs_tol=1e-7)
+
+
+def test_markouts_order_one_row_per_millisecond_and_side(spark):
+    """However many trades share a millisecond, the running totals are taken over their sums."""
+    rows = [("X", B + k % 4, Decimal(k + 1), Decimal(1), B) for k in range(1000)] + [("X", B + 5000, Decimal(1), Decimal(1), B)]
+    df = trades_df(spark, rows).withColumn("is_buyer_maker", F.expr("offset % 3 = 0"))
+    ordered = spark.read.parquet(*ranges.trade_markouts(df, (1,)).inputFiles())
+    assert ordered.count() <= 2 * 5

@@ -3,6 +3,7 @@
 A range's sum is the difference of two running totals, so a range costs two look-ups
 whatever its length. Running totals are taken per minute and added to the total of all
 earlier minutes, so no task orders more than one minute of an instrument's trades.
+Markouts look ahead from every trade and take them over longer spans (:func:`trade_markouts`).
 Sums are exact decimals, which makes their differences exact too.
 """
 
@@ -74,21 +75,34 @@ def trade_markouts(trades: DataFrame, horizons_s: tuple[int, ...] = HORIZONS_S)
     percent; positive if a buyer bought before a rise or a seller sold before a fall. Trades
     count where their horizon holds another trade and ends within the data. ``trades`` holds
     each trade once; those without a positive price and quantity are ignored.
+
+    Trades of a symbol, millisecond and side share their horizons, so they are added up first.
+    Time is cut into spans as long as the longest horizon, and running totals are taken over a
+    span and the next one. So a task never orders more rows than two spans have milliseconds and
+    sides, however busy a symbol is.
     """
-    valid = materialize(trades.where("price > 0 and quantity > 0").select(
-        "symbol", "ts_ms", "price", "quantity", "is_buyer_maker"), "valid_trades")
-    last = F.lit(valid.agg(F.max("ts_ms")).first()[0])
-    sums = sums_by_time(valid)
-    started = with_totals_until(valid, sums, "ts_ms", "_from_")
-    horizon = F.explode(F.array(*map(F.lit, horizons_s)))
-    points = materialize(started.withColumn("horizon_s", horizon).withColumn(
-        "_until", F.col("ts_ms") + 1000 * F.col("horizon_s")).where(F.col("_until") <= last), "markout_points")
-    found = with_totals_until(points, sums, "_until", "_to_").where("_to_trade_count > _from_trade_count")
-    gathered = lambda s: (F.col(f"_to_{s}") - F.col(f"_from_{s}")).cast("double")
-    price, seller = F.col("price").cast("double"), F.coalesce("is_buyer_maker", F.lit(False))
-    move = 10_000 * (gathered("notional_sum") / gathered("qty_sum") - price) / price * F.when(seller, -1).otherwise(1)
-    moves = found.select("symbol", F.when(seller, "sell").otherwise("buy").alias("side"), "horizon_s",
-                         move.alias("move"), (price * F.col("quantity").cast("double")).alias("weight"))
-    return moves.groupBy("symbol", "side", "horizon_s").agg(
-        F.count("*").alias("trades"), F.avg("move").alias("mean_move"),
-        (F.sum(F.col("move") * F.col("weight")) / F.sum("weight")).alias("weighted_move"))
+    side = F.when(F.col("is_buyer_maker"), "sell").otherwise("buy").alias("side")
+    moments = materialize(trades.where("price > 0 and quantity > 0").groupBy("symbol", "ts_ms", side).agg(
+        F.sum(F.col("price") * F.col("quantity")).alias("notional_sum"), F.sum("quantity").alias("qty_sum"),
+        F.count("*").alias("trades"), F.sum(1 / F.col("price").cast("double")).alias("inverse_sum")), "markout_moments")
+    last = F.lit(moments.agg(F.max("ts_ms")).first()[0])
+    own_span = floor_div(F.col("ts_ms"), 1000 * max(horizons_s))
+    spans = moments.withColumn("_span", F.explode(F.array(own_span - 1, own_span)))
+    until = lambda horizon_s: Window.partitionBy("symbol", "_span").orderBy("ts_ms").rangeBetween(
+        Window.unboundedPreceding, 1000 * horizon_s)
+    running = spans.withColumn("_total", F.struct(*[
+        F.sum(s).over(until(0)).cast(SUMS[s]).alias(s) for s in ("notional_sum", "qty_sum")]))
+    totals = running.select("*", *[F.last("_total").over(until(h)).alias(f"_total_{h}") for h in horizons_s])
+    gathered = lambda s, horizon_s: (F.col(f"_total_{horizon_s}.{s}") - F.col(f"_total.{s}")).cast("double")
+    found = totals.where(F.col("_span") == own_span).select(
+        "symbol", "side", "ts_ms", "trades", "inverse_sum", F.col("qty_sum").cast("double").alias("volume"),
+        F.col("notional_sum").cast("double").alias("weight"), F.inline(F.array(*[F.struct(
+            F.lit(h).alias("horizon_s"), gathered("notional_sum", h).alias("_notional"), gathered("qty_sum", h).alias("_qty"))
+            for h in horizons_s]))).where((F.col("_qty") > 0) & (F.col("ts_ms") + 1000 * F.col("horizon_s") <= last))
+    vwap_after = F.col("_notional") / F.col("_qty")
+    scale = F.when(F.col("side") == "sell", -10_000).otherwise(10_000)
+    # sums of (vwap - price) / price over a row's trades, plain and weighted by price * quantity
+    return found.groupBy("symbol", "side", "horizon_s").agg(
+        F.sum("trades").alias("trades"),
+        (F.sum(scale * (vwap_after * F.col("inverse_sum") - F.col("trades"))) / F.sum("trades")).alias("mean_move"),
+        (F.sum(scale * (vwap_after * F.col("volume") - F.col("weight"))) / F.sum("weight")).alias("weighted_move"))
